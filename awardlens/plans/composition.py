@@ -238,34 +238,40 @@ def award_race_fill(comp: DataFrame) -> DataFrame:
     return filled.select(F.col("award_label").alias("Award"), "race", "var_total", "fill_start", "fill_end")
 
 
+def stem_facts(tables: Tables, years: Sequence[int] | None) -> DataFrame:
+    """Current STEM first-major facts of ``years`` (all if None), filtered before the revision shuffle."""
+    stem = stem_code_list(tables.stem_codes)
+    return current_facts(tables.completions, years=years, majornum=1, cip_codes=stem)
+
+
 def one_year(tables: Tables, year: int = DEFAULT_YEAR) -> DataFrame:
     """The internal composition of ``year`` from the stored tables."""
-    return composition(current_facts(tables.completions), tables.stem_codes, tables.frequencies, [year])
+    return composition(stem_facts(tables, [year]), tables.stem_codes, tables.frequencies, [year])
 
 
 def run_stem_long(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     t = load_tables(spark, folder)
-    return stem_long(current_facts(t.completions), t.stem_codes, year)
+    return stem_long(stem_facts(t, [year]), t.stem_codes, year)
 
 
 def run_total_awards(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     t = load_tables(spark, folder)
-    return total_awards(current_facts(t.completions), t.stem_codes, year)
+    return total_awards(stem_facts(t, [year]), t.stem_codes, year)
 
 
 def run_award_race_share(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     t = load_tables(spark, folder)
-    return award_race_share(current_facts(t.completions), t.stem_codes, t.frequencies, year)
+    return award_race_share(stem_facts(t, [year]), t.stem_codes, t.frequencies, year)
 
 
 def run_award_race_share_by_sex(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     t = load_tables(spark, folder)
-    return award_race_share_by_sex(current_facts(t.completions), t.stem_codes, t.frequencies, year)
+    return award_race_share_by_sex(stem_facts(t, [year]), t.stem_codes, t.frequencies, year)
 
 
 def run_award_race_share_all_years(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    return award_race_share_all_years(current_facts(t.completions), t.stem_codes, t.frequencies)
+    return award_race_share_all_years(stem_facts(t, None), t.stem_codes, t.frequencies)
 
 
 def run_award_totals(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -345,10 +351,10 @@ comp AS (
 )"""
 
 
-_ONE_YEAR = _composition_sql("year = 2022", race_total_columns())
+COMPOSITION_2022_CTE = _composition_sql("year = 2022", race_total_columns())
 
 AWARD_RACE_SHARE_SQL = (
-    _ONE_YEAR
+    COMPOSITION_2022_CTE
     + "\nSELECT award, variable, var_total, var_frac, award_label AS Award, award_order, race, sex, combined FROM comp"
 )
 
@@ -378,7 +384,7 @@ SELECT CAST(coalesce(sum({" + ".join(f"coalesce({c}, 0)" for c in race_total_col
 FROM facts"""
 
 AWARD_TOTALS_SQL = (
-    _ONE_YEAR
+    COMPOSITION_2022_CTE
     + """
 SELECT award_label AS Award, CAST(sum(var_total) AS BIGINT) AS total,
        CAST(row_number() OVER (ORDER BY sum(var_total) DESC NULLS LAST, award_label ASC NULLS LAST) AS INTEGER)
@@ -386,7 +392,7 @@ FROM comp GROUP BY award_label"""
 )
 
 AWARD_BARS_SQL = (
-    _ONE_YEAR
+    COMPOSITION_2022_CTE
     + f"""
 SELECT award_label AS Award, CAST(sum(var_total) AS BIGINT) AS length,
        CAST(nullif(coalesce(list_position({sql_list(BAR_ORDER)}, award_label), 0), 0) AS INTEGER) AS bar_order
@@ -394,7 +400,7 @@ FROM comp WHERE award_label IS NOT NULL AND award_label <> 'Doctor_other' GROUP
 )
 
 AWARD_RACE_STACK_SQL = (
-    _ONE_YEAR
+    COMPOSITION_2022_CTE
     + """,
 per AS (
   SELECT award_label, variable, min(race) AS race, CAST(sum(var_total) AS BIGINT) AS var_total
@@ -419,7 +425,7 @@ rt2 AS (
 )"""
 
 RACE_TOTALS_SQL = (
-    _ONE_YEAR
+    COMPOSITION_2022_CTE
     + _RACE_TOTALS_CTE
     + """
 SELECT race, val, race_order,
@@ -428,7 +434,7 @@ FROM rt2"""
 )
 
 RACE_CELLS_SQL = (
-    _ONE_YEAR
+    COMPOSITION_2022_CTE
     + _RACE_TOTALS_CTE
     + """,
 parts AS (
@@ -448,7 +454,7 @@ FROM parts3"""
 )
 
 AWARD_FRACTIONS_SQL = (
-    _ONE_YEAR
+    COMPOSITION_2022_CTE
     + """,
 ft AS (SELECT award_label, CAST(sum(var_total) AS BIGINT) AS Award_total FROM comp GROUP BY award_label)
 SELECT award_label AS Award, Award_total,
@@ -458,14 +464,14 @@ FROM ft"""
 )
 
 AWARD_TOTAL_SUMMARY_SQL = (
-    _ONE_YEAR
+    COMPOSITION_2022_CTE
     + """,
 ft AS (SELECT award_label, CAST(sum(var_total) AS DOUBLE) AS x FROM comp GROUP BY award_label)
 SELECT min(x), quantile_cont(x, 0.25), quantile_cont(x, 0.5), avg(x), quantile_cont(x, 0.75), max(x) FROM ft"""
 )
 
 ABUNDANCE_MATRIX_SQL = (
-    _ONE_YEAR
+    COMPOSITION_2022_CTE
     + "\nSELECT variable, "
     + ", ".join(
         f"CAST(sum(var_total) FILTER (WHERE award_label = '{a}') AS BIGINT) AS {AWARD_COLUMN_NAMES[a]}"
@@ -475,7 +481,7 @@ ABUNDANCE_MATRIX_SQL = (
 )
 
 ABUNDANCE_MARGINS_SQL = (
-    _ONE_YEAR
+    COMPOSITION_2022_CTE
     + f""",
 m AS (
   SELECT award_label AS Award, CAST(sum(var_total) AS BIGINT) AS total FROM comp
@@ -487,7 +493,7 @@ FROM levels l LEFT JOIN m ON l.Award = m.Award"""
 )
 
 AWARD_RACE_FILL_SQL = (
-    _ONE_YEAR
+    COMPOSITION_2022_CTE
     + f""",
 per AS (
   SELECT award_label, race, CAST(sum(var_total) AS BIGINT) AS var_total FROM comp

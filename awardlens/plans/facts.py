@@ -6,13 +6,17 @@ unpadded award codes, exact repeats and late revisions, and summing them directl
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from awardlens.functions.codes import canonical_award, canonical_cip
 from awardlens.functions.vocab import COUNT_COLUMNS, FLAG_COLUMNS, PANEL_FIRST_YEAR, PANEL_LAST_YEAR
 from awardlens.functions.vocab import race_total_columns
+from awardlens.operators.joins import keep_codes
 from awardlens.operators.revisions import latest_per_key
+from awardlens.plans.sql_common import CURRENT_FACTS_CTE
 from awardlens.sources.tables import load_tables
 
 # Natural key of a fact: institution, canonical field, major number, canonical award level, report year.
@@ -40,12 +44,28 @@ def with_canonical_codes(completions: DataFrame) -> DataFrame:
     )
 
 
-def current_facts(completions: DataFrame) -> DataFrame:
+def current_facts(
+    completions: DataFrame,
+    *,
+    years: Sequence[int] | None = None,
+    majornum: int | None = None,
+    cip_codes: DataFrame | None = None,
+) -> DataFrame:
     """One row per natural key from its latest extract, with every count column as stored.
 
+    ``years``, ``majornum`` and ``cip_codes`` (a one-column ``cip`` table of a bounded code domain) restrict
+    the result to those keys. They filter the raw rows before the revision shuffle, which is exact because
+    they only test key columns, and keeps rows that are dropped later out of the shuffle.
     Columns that the input lacks (an older layout without flags, say) are left out.
     """
-    latest = latest_per_key(with_canonical_codes(completions), FACT_KEY, REVISION_ORDER)
+    rows = with_canonical_codes(completions)
+    if years is not None:
+        rows = rows.where(F.col("year").isin(list(years)))
+    if majornum is not None:
+        rows = rows.where(F.col("MAJORNUM") == majornum)
+    if cip_codes is not None:
+        rows = keep_codes(rows, "cip", cip_codes)
+    latest = latest_per_key(rows, FACT_KEY, REVISION_ORDER)
     present = set(latest.columns)
     return latest.select(*[c for c in CURRENT_COLUMNS if c in present])
 
@@ -74,3 +94,10 @@ def run_year_range_facts(
     """Current facts of the report years ``first_year`` to ``last_year``, both included."""
     facts = current_facts(load_tables(spark, folder).completions)
     return facts_in_years(facts, first_year, last_year)
+
+
+COMPLETIONS_CURRENT_SQL = f"""WITH {CURRENT_FACTS_CTE}
+SELECT {", ".join(CURRENT_COLUMNS)} FROM current_facts"""
+
+YEAR_RANGE_FACTS_SQL = f"""WITH {CURRENT_FACTS_CTE}
+SELECT {", ".join(CURRENT_COLUMNS)} FROM current_facts WHERE year BETWEEN 2011 AND 2022"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from awardlens.functions.codes import award_label, canonical_award, canonical_cip, race_of, sex_of
 from awardlens.operators.reshape import COUNT_COLUMN_PATTERN, matching_columns
+from awardlens.plans.sql_common import AWARD_KEY_CTE, STEM_CTE, cip_sql
 from awardlens.sources.tables import load_tables
 
 
@@ -95,3 +96,14 @@ def run_demographic_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_cip_code_normalise(spark: SparkSession, folder: str) -> DataFrame:
     return cip_code_normalise(load_tables(spark, folder).completions)
+
+
+STEM_CODE_LIST_SQL = f"""WITH {STEM_CTE}
+SELECT cip, series FROM stem"""
+
+AWARD_KEY_SQL = f"""WITH {AWARD_KEY_CTE}
+SELECT year, codevalue, valuelabel, Award FROM award_key"""
+
+CIP_CODE_NORMALISE_SQL = f"""
+SELECT CIPCODE AS raw_cip, {cip_sql('CIPCODE')} AS cip, {cip_sql('CIPCODE')} IS NOT NULL AS valid, count(*) AS rows
+FROM completions GROUP BY CIPCODE"""
