@@ -23,7 +23,7 @@ from awardlens.plans.rarefaction import rarefied_composition, rarefied_counts
 from awardlens.plans.trends import stem_share_trend
 from awardlens.plans.sql_common import CURRENT_FACTS_CTE, cip_sql, pad2_sql
 from awardlens.session import run_folder
-from awardlens.sources.lines import classify_lines, file_year_tags, parsed_rows, quarantined_lines
+from awardlens.sources.lines import HEADLINE_COUNTS, classify_lines, file_year_tags, parsed_rows, quarantined_lines
 from awardlens.sources.store import YearlyStore, years_present
 from awardlens.sources.tables import Tables, load_tables
 
@@ -128,7 +128,7 @@ def one_year_composition_report(
 
 def run_extract_lines_parse(spark: SparkSession, folder: str) -> DataFrame:
     parsed, _ = load_extract_lines(load_tables(spark, folder).completion_lines, run_folder(spark, "extracts"))
-    return parsed.drop("source_file")
+    return parsed.select("line_id", "year", "UNITID", "CIPCODE", "MAJORNUM", "AWLEVEL", *HEADLINE_COUNTS)
 
 
 def run_bad_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
