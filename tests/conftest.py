@@ -16,7 +16,7 @@ TABLES = ["completions", "completion_lines", "frequencies", "census_shares", "st
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        raise RuntimeError("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1")
     return root
 
 
@@ -51,6 +51,18 @@ def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
+        os.path.join(data_root(), "odd")
+    ) else os.path.join(data_root(), "odd")
+
+
+@pytest.fixture()
+def scratch(tmp_path) -> str:
+    return str(tmp_path)
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
