@@ -90,3 +90,12 @@ def transpose_matrix(
         long = long.withColumn("_column", F.coalesce(mapping[F.col("_column")], F.col("_column")))
     out = long.groupBy(F.col("_column").alias(new_row)).pivot(row, list(new_columns)).agg(F.sum("_cell"))
     return out.select(new_row, *new_columns)
+
+
+def present_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The listed columns that ``df`` has, in list order (yearly layouts may lack some race groups)."""
+    have = set(df.columns)
+    out = [c for c in columns if c in have]
+    if not out:
+        raise ValueError(f"none of {list(columns)} among {df.columns}")
+    return out

@@ -33,7 +33,7 @@ from awardlens.functions.vocab import (
 )
 from awardlens.operators.aggregate import column_totals, share_within, six_number_summary, wide_sums
 from awardlens.operators.joins import keep_codes, lookup
-from awardlens.operators.reshape import to_long, to_matrix, transpose_matrix
+from awardlens.operators.reshape import present_columns, to_long, to_matrix, transpose_matrix
 from awardlens.operators.segments import allocate_cells, fill_segments, stack_segments
 from awardlens.plans.facts import current_facts
 from awardlens.plans.keys import award_key, award_labels_by_code, demographic_key, stem_code_list
@@ -64,14 +64,15 @@ def stem_first_majors(facts: DataFrame, stem_codes: DataFrame, years: Sequence[i
 def stem_long(facts: DataFrame, stem_codes: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """One row per STEM first-major fact of ``year`` and race count column (27), cells as stored."""
     f = stem_first_majors(facts, stem_codes, [year])
-    return to_long(f, ["UNITID", "cip", "award"], race_count_columns(), "variable", "values")
+    return to_long(f, ["UNITID", "cip", "award"], present_columns(f, race_count_columns()), "variable", "values")
 
 
 def total_awards(facts: DataFrame, stem_codes: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """One row: the sum of the nine race totals over the year's STEM first-major facts (0 if none)."""
     f = stem_first_majors(facts, stem_codes, [year])
-    sums = column_totals(f, race_total_columns())
-    total = sum((F.coalesce(F.col(c), F.lit(0)) for c in race_total_columns()), F.lit(0).cast("long"))
+    cols = present_columns(f, race_total_columns())
+    sums = column_totals(f, cols)
+    total = sum((F.coalesce(F.col(c), F.lit(0)) for c in cols), F.lit(0).cast("long"))
     return sums.select(total.cast("long").alias("awards"))
 
 
@@ -89,7 +90,7 @@ def composition(
     academic order, else NULL), award_order, race, sex, combined.
     """
     spark = facts.sparkSession
-    variables = list(variables or race_total_columns())
+    variables = present_columns(facts, variables or race_total_columns())
     sums = wide_sums(stem_first_majors(facts, stem_codes, years), ["year", "award"], variables)
     long = to_long(sums, ["year", "award"], variables, "variable", "var_total")
     shares = long.withColumn("var_frac", share_within("var_total", ["year", "award"]))

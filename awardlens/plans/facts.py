@@ -59,6 +59,9 @@ def current_facts(
     Columns that the input lacks (an older layout without flags, say) are left out.
     """
     rows = with_canonical_codes(completions)
+    for c in REVISION_ORDER:
+        if c not in rows.columns:
+            rows = rows.withColumn(c, F.lit(None).cast("timestamp" if c == "extracted_at" else "string"))
     if years is not None:
         rows = rows.where(F.col("year").isin(list(years)))
     if majornum is not None:

@@ -26,7 +26,7 @@ from awardlens.functions.vocab import (
 )
 from awardlens.operators.aggregate import wide_sums
 from awardlens.operators.joins import flag_codes, keep_codes, lookup
-from awardlens.operators.reshape import to_long
+from awardlens.operators.reshape import present_columns, to_long
 from awardlens.plans.facts import current_facts, facts_in_years
 from awardlens.plans.keys import award_key, demographic_key, stem_code_list
 from awardlens.plans.sql_common import (
@@ -63,7 +63,8 @@ def core_first_majors(facts: DataFrame) -> DataFrame:
 def yearly_long(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """One year's kept facts in long form over the 27 race count columns."""
     kept = core_first_majors(facts.where(F.col("year") == year))
-    return to_long(kept, ["UNITID", "cip", "award", "year"], race_count_columns(), "variable", "values")
+    cols = present_columns(kept, race_count_columns())
+    return to_long(kept, ["UNITID", "cip", "award", "year"], cols, "variable", "values")
 
 
 def panel_facts(
@@ -81,7 +82,8 @@ def degree_panel(
 ) -> DataFrame:
     """The multi-year long panel over the chosen measure columns."""
     kept = panel_facts(facts, first_year, last_year)
-    return to_long(kept, ["UNITID", "cip", "award", "year"], measure_columns(measures), "variable", "values")
+    cols = present_columns(kept, measure_columns(measures))
+    return to_long(kept, ["UNITID", "cip", "award", "year"], cols, "variable", "values")
 
 
 def trend_labels(frequencies: DataFrame) -> DataFrame:
@@ -96,6 +98,7 @@ def trend_labels(frequencies: DataFrame) -> DataFrame:
 
 def panel_shares(kept: DataFrame, measure_cols: Sequence[str]) -> DataFrame:
     """Per award, year and variable: ``TTl`` (sum, NULL cells skipped) and ``sum_frac`` of the award-year total."""
+    measure_cols = present_columns(kept, measure_cols)
     sums = wide_sums(kept, ["award", "year"], measure_cols)
     long = to_long(sums, ["award", "year"], measure_cols, "variable", "TTl")
     total = F.sum("TTl").over(Window.partitionBy("award", "year"))
@@ -158,7 +161,7 @@ def stem_share_trend(
 def stem_fraction_by_race(facts: DataFrame, stem_codes: DataFrame) -> DataFrame:
     """Per award, year and race total: all core awards, those in STEM fields, and the STEM fraction."""
     kept = flag_codes(core_first_majors(facts), "cip", stem_code_list(stem_codes), "_stem")
-    cols = race_total_columns()
+    cols = present_columns(kept, race_total_columns())
     sums = kept.groupBy("award", "year").agg(
         *[F.sum(c).alias(c) for c in cols],
         *[F.sum(F.when(F.col("_stem"), F.col(c))).alias(f"_s_{c}") for c in cols],
@@ -176,7 +179,7 @@ def stem_fraction_by_race(facts: DataFrame, stem_codes: DataFrame) -> DataFrame:
 def stem_total_awards_by_year(facts: DataFrame, stem_codes: DataFrame) -> DataFrame:
     """Per year present: total STEM first-major awards (nine race totals) and the number of facts."""
     stem = keep_codes(facts.where(F.col("MAJORNUM") == 1), "cip", stem_code_list(stem_codes))
-    cols = race_total_columns()
+    cols = present_columns(stem, race_total_columns())
     per_year = stem.groupBy("year").agg(
         F.count(F.lit(1)).alias("facts"), *[F.sum(c).alias(c) for c in cols]
     )
