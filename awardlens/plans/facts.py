@@ -49,11 +49,12 @@ def current_facts(
     *,
     years: Sequence[int] | None = None,
     majornum: int | None = None,
+    awards: Sequence[str] | None = None,
     cip_codes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per natural key from its latest extract, with every count column as stored.
 
-    ``years``, ``majornum`` and ``cip_codes`` (a one-column ``cip`` table of a bounded code domain) restrict
+    ``years``, ``majornum``, ``awards`` and ``cip_codes`` (a ``cip`` table of a bounded code domain) restrict
     the result to those keys. They filter the raw rows before the revision shuffle, which is exact because
     they only test key columns, and keeps rows that are dropped later out of the shuffle.
     Columns that the input lacks (an older layout without flags, say) are left out.
@@ -66,6 +67,8 @@ def current_facts(
         rows = rows.where(F.col("year").isin(list(years)))
     if majornum is not None:
         rows = rows.where(F.col("MAJORNUM") == majornum)
+    if awards is not None:
+        rows = rows.where(F.col("award").isin(list(awards)))
     if cip_codes is not None:
         rows = keep_codes(rows, "cip", cip_codes)
     latest = latest_per_key(rows, FACT_KEY, REVISION_ORDER)
@@ -73,17 +76,24 @@ def current_facts(
     return latest.select(*[c for c in CURRENT_COLUMNS if c in present])
 
 
-def facts_in_years(facts: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """Facts of an inclusive year range; raises ``ValueError`` if a year in the range has no rows.
+def require_years(rows: DataFrame, first_year: int, last_year: int) -> None:
+    """Raise ``ValueError`` if a year of the inclusive range has no rows in ``rows``.
 
-    The check reads only the ``year`` column of the range (a partition listing on a yearly store).
+    Pass raw rows filtered on key columns where possible: every key of the current facts has a raw row,
+    so the year set is the same, and the check is then a pruned scan with a partial aggregate.
     """
-    in_range = facts.where(F.col("year").between(first_year, last_year))
+    in_range = rows.where(F.col("year").between(first_year, last_year))
     present = {r[0] for r in in_range.select("year").distinct().collect()}
     missing = [y for y in range(first_year, last_year + 1) if y not in present]
     if missing:
         raise ValueError(f"no completion rows for years {missing}")
-    return in_range
+
+
+def facts_in_years(facts: DataFrame, first_year: int, last_year: int, check: bool = True) -> DataFrame:
+    """Facts of an inclusive year range; with ``check``, a year in the range without rows is an error."""
+    if check:
+        require_years(facts, first_year, last_year)
+    return facts.where(F.col("year").between(first_year, last_year))
 
 
 def run_completions_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,8 +105,10 @@ def run_year_range_facts(
     spark: SparkSession, folder: str, first_year: int = PANEL_FIRST_YEAR, last_year: int = PANEL_LAST_YEAR
 ) -> DataFrame:
     """Current facts of the report years ``first_year`` to ``last_year``, both included."""
-    facts = current_facts(load_tables(spark, folder).completions)
-    return facts_in_years(facts, first_year, last_year)
+    completions = load_tables(spark, folder).completions
+    require_years(completions, first_year, last_year)
+    facts = current_facts(completions, years=range(first_year, last_year + 1))
+    return facts_in_years(facts, first_year, last_year, check=False)
 
 
 COMPLETIONS_CURRENT_SQL = f"""WITH {CURRENT_FACTS_CTE}

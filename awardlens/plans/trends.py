@@ -27,7 +27,7 @@ from awardlens.functions.vocab import (
 from awardlens.operators.aggregate import wide_sums
 from awardlens.operators.joins import flag_codes, keep_codes, lookup
 from awardlens.operators.reshape import present_columns, to_long
-from awardlens.plans.facts import current_facts, facts_in_years
+from awardlens.plans.facts import current_facts, facts_in_years, require_years, with_canonical_codes
 from awardlens.plans.keys import award_key, demographic_key, stem_code_list
 from awardlens.plans.sql_common import (
     AWARD_KEY_CTE,
@@ -68,10 +68,19 @@ def yearly_long(facts: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 
 
 def panel_facts(
-    facts: DataFrame, first_year: int = PANEL_FIRST_YEAR, last_year: int = PANEL_LAST_YEAR
+    facts: DataFrame, first_year: int = PANEL_FIRST_YEAR, last_year: int = PANEL_LAST_YEAR, check: bool = True
 ) -> DataFrame:
-    """Kept facts of every year in the range; a year without kept rows is an error."""
-    return facts_in_years(core_first_majors(facts), first_year, last_year)
+    """Kept facts of every year in the range; with ``check``, a year without kept rows is an error."""
+    return facts_in_years(core_first_majors(facts), first_year, last_year, check)
+
+
+def panel_source(completions: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Current facts a panel keeps, filtered before the revision shuffle, after checking every year has
+    kept rows (a pruned scan of the raw rows, which have the same years)."""
+    require_years(core_first_majors(with_canonical_codes(completions)), first_year, last_year)
+    return current_facts(
+        completions, years=range(first_year, last_year + 1), majornum=1, awards=CORE_AWARD_CODES
+    )
 
 
 def degree_panel(
@@ -79,9 +88,10 @@ def degree_panel(
     first_year: int = PANEL_FIRST_YEAR,
     last_year: int = PANEL_LAST_YEAR,
     measures: str = "by_sex",
+    check: bool = True,
 ) -> DataFrame:
     """The multi-year long panel over the chosen measure columns."""
-    kept = panel_facts(facts, first_year, last_year)
+    kept = panel_facts(facts, first_year, last_year, check)
     cols = present_columns(kept, measure_columns(measures))
     return to_long(kept, ["UNITID", "cip", "award", "year"], cols, "variable", "values")
 
@@ -111,12 +121,13 @@ def share_trend(
     variables: Sequence[str] = ("CBKAAM", "CBKAAW"),
     first_year: int = PANEL_FIRST_YEAR,
     last_year: int = PANEL_LAST_YEAR,
+    check: bool = True,
 ) -> DataFrame:
     """Chosen variables' share of each award level and year over the all-fields sex-split panel.
 
     Shares are taken over all 18 sex-split variables before the chosen ones are kept.
     """
-    shares = panel_shares(panel_facts(facts, first_year, last_year), measure_columns("by_sex"))
+    shares = panel_shares(panel_facts(facts, first_year, last_year, check), measure_columns("by_sex"))
     chosen = shares.where(F.col("variable").isin(list(variables)))
     labelled = lookup(chosen, trend_labels(frequencies), ["year", "award"], ["year", "codevalue"])
     return labelled.select("award", "year", "variable", "TTl", "sum_frac", "valuelabel", "label_order")
@@ -128,10 +139,11 @@ def sex_split_trend(
     race: str = "BKAA",
     first_year: int = PANEL_FIRST_YEAR,
     last_year: int = PANEL_LAST_YEAR,
+    check: bool = True,
 ) -> DataFrame:
     """Men's and women's shares of each core award per year for one race, with women / men."""
     men, women = f"C{race}M", f"C{race}W"
-    trend = share_trend(facts, frequencies, [men, women], first_year, last_year)
+    trend = share_trend(facts, frequencies, [men, women], first_year, last_year, check)
     w = Window.partitionBy("award", "year")
     men_ttl = F.max(F.when(F.col("variable") == men, F.col("TTl"))).over(w)
     women_ttl = F.max(F.when(F.col("variable") == women, F.col("TTl"))).over(w)
@@ -147,9 +159,10 @@ def stem_share_trend(
     variable: str = "CBKAAT",
     first_year: int = PANEL_FIRST_YEAR,
     last_year: int = PANEL_LAST_YEAR,
+    check: bool = True,
 ) -> DataFrame:
     """One race total's share of STEM core awards per award level and year, with labels and decoding."""
-    kept = keep_codes(panel_facts(facts, first_year, last_year), "cip", stem_code_list(stem_codes))
+    kept = keep_codes(panel_facts(facts, first_year, last_year, check), "cip", stem_code_list(stem_codes))
     shares = panel_shares(kept, race_total_columns()).where(F.col("variable") == variable)
     labelled = lookup(shares, trend_labels(frequencies), ["year", "award"], ["year", "codevalue"])
     decoded = lookup(labelled, demographic_key(facts.sparkSession, [variable]), ["variable"], ["variable"])
@@ -176,15 +189,20 @@ def stem_fraction_by_race(facts: DataFrame, stem_codes: DataFrame) -> DataFrame:
     return long.withColumn("stem_frac", try_divide(F.col("stem_awards"), F.col("all_awards")))
 
 
-def stem_total_awards_by_year(facts: DataFrame, stem_codes: DataFrame) -> DataFrame:
-    """Per year present: total STEM first-major awards (nine race totals) and the number of facts."""
+def stem_total_awards_by_year(
+    facts: DataFrame, stem_codes: DataFrame, years: DataFrame | None = None
+) -> DataFrame:
+    """Per year present: total STEM first-major awards (nine race totals) and the number of facts.
+
+    ``years`` lists the years to report (default: those of ``facts``); years without STEM facts get 0.
+    """
     stem = keep_codes(facts.where(F.col("MAJORNUM") == 1), "cip", stem_code_list(stem_codes))
     cols = present_columns(stem, race_total_columns())
     per_year = stem.groupBy("year").agg(
         F.count(F.lit(1)).alias("facts"), *[F.sum(c).alias(c) for c in cols]
     )
     awards = sum((F.coalesce(F.col(c), F.lit(0)) for c in cols), F.lit(0).cast("long"))
-    years = facts.select("year").distinct()
+    years = (years if years is not None else facts).select("year").distinct()
     joined = years.join(per_year, "year", "left")
     return joined.select(
         "year",
@@ -194,7 +212,9 @@ def stem_total_awards_by_year(facts: DataFrame, stem_codes: DataFrame) -> DataFr
 
 
 def run_yearly_long(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return yearly_long(current_facts(load_tables(spark, folder).completions), year)
+    completions = load_tables(spark, folder).completions
+    facts = current_facts(completions, years=[year], majornum=1, awards=CORE_AWARD_CODES)
+    return yearly_long(facts, year)
 
 
 def run_degree_panel(
@@ -204,32 +224,39 @@ def run_degree_panel(
     last_year: int = PANEL_LAST_YEAR,
     measures: str = "by_sex",
 ) -> DataFrame:
-    return degree_panel(current_facts(load_tables(spark, folder).completions), first_year, last_year, measures)
+    completions = load_tables(spark, folder).completions
+    facts = panel_source(completions, first_year, last_year)
+    return degree_panel(facts, first_year, last_year, measures, check=False)
 
 
 def run_share_trend(spark: SparkSession, folder: str, variables: Sequence[str] = ("CBKAAM", "CBKAAW")) -> DataFrame:
     t = load_tables(spark, folder)
-    return share_trend(current_facts(t.completions), t.frequencies, variables)
+    facts = panel_source(t.completions, PANEL_FIRST_YEAR, PANEL_LAST_YEAR)
+    return share_trend(facts, t.frequencies, variables, check=False)
 
 
 def run_sex_split_trend(spark: SparkSession, folder: str, race: str = "BKAA") -> DataFrame:
     t = load_tables(spark, folder)
-    return sex_split_trend(current_facts(t.completions), t.frequencies, race)
+    facts = panel_source(t.completions, PANEL_FIRST_YEAR, PANEL_LAST_YEAR)
+    return sex_split_trend(facts, t.frequencies, race, check=False)
 
 
 def run_stem_share_trend(spark: SparkSession, folder: str, variable: str = "CBKAAT") -> DataFrame:
     t = load_tables(spark, folder)
-    return stem_share_trend(current_facts(t.completions), t.stem_codes, t.frequencies, variable)
+    facts = panel_source(t.completions, PANEL_FIRST_YEAR, PANEL_LAST_YEAR)
+    return stem_share_trend(facts, t.stem_codes, t.frequencies, variable, check=False)
 
 
 def run_stem_fraction_by_race(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    return stem_fraction_by_race(current_facts(t.completions), t.stem_codes)
+    facts = current_facts(t.completions, majornum=1, awards=CORE_AWARD_CODES)
+    return stem_fraction_by_race(facts, t.stem_codes)
 
 
 def run_stem_total_awards_by_year(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    return stem_total_awards_by_year(current_facts(t.completions), t.stem_codes)
+    facts = current_facts(t.completions, majornum=1, cip_codes=stem_code_list(t.stem_codes))
+    return stem_total_awards_by_year(facts, t.stem_codes, t.completions)
 
 
 # ---------------------------------------------------------------------------------------------------------

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-@dataclass(frozen=True)
+@dataclass
 class Tables:
     """Lazy handles on the input tables; nothing is read until a query runs.
 
@@ -21,9 +21,13 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    _handles: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.folder, f"{name}.parquet"))
+        """The table ``name``; its files are listed once per handle set."""
+        if name not in self._handles:
+            self._handles[name] = self.spark.read.parquet(os.path.join(self.folder, f"{name}.parquet"))
+        return self._handles[name]
 
     @property
     def completions(self) -> DataFrame:
