@@ -512,3 +512,19 @@ SELECT award_label AS Award, race, var_total,
        CASE WHEN bt <> 0 THEN (s + coalesce(var_total, 0)) / bt END AS fill_end
 FROM seg"""
 )
+
+ABUNDANCE_TRANSPOSE_SQL = (
+    COMPOSITION_2022_CTE
+    + f""",
+per AS (
+  SELECT award_label, """
+    + ", ".join(f"CAST(sum(var_total) FILTER (WHERE variable = '{v}') AS BIGINT) AS {v}" for v in race_total_columns())
+    + f"""
+  FROM comp WHERE award_label IN {sql_in(MATRIX_LEVELS)} GROUP BY award_label
+),
+levels AS (SELECT unnest({sql_list(MATRIX_LEVELS)}) AS Award)
+SELECT l.Award, """
+    + ", ".join(f"per.{v}" for v in race_total_columns())
+    + """
+FROM levels l LEFT JOIN per ON per.award_label = l.Award"""
+)

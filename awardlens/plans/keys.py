@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from awardlens.functions.codes import award_label, canonical_award, canonical_cip, race_of, sex_of
 from awardlens.operators.reshape import COUNT_COLUMN_PATTERN, matching_columns
-from awardlens.plans.sql_common import AWARD_KEY_CTE, STEM_CTE, cip_sql
+from awardlens.plans.sql_common import AWARD_KEY_CTE, STEM_CTE, cip_sql, race_sql, sex_sql
 from awardlens.sources.tables import load_tables
 
 
@@ -107,3 +107,9 @@ SELECT year, codevalue, valuelabel, Award FROM award_key"""
 CIP_CODE_NORMALISE_SQL = f"""
 SELECT CIPCODE AS raw_cip, {cip_sql('CIPCODE')} AS cip, {cip_sql('CIPCODE')} IS NOT NULL AS valid, count(*) AS rows
 FROM completions GROUP BY CIPCODE"""
+
+DEMOGRAPHIC_KEY_SQL = f"""
+SELECT variable, {race_sql('variable')} AS race, {sex_sql('variable')} AS sex,
+       {race_sql('variable')} || '_' || {sex_sql('variable')} AS combined
+FROM (SELECT column_name AS variable FROM (DESCRIBE completions))
+WHERE regexp_full_match(upper(trim(variable)), 'C[A-Z0-9]{{4}}[TMW]') AND NOT starts_with(upper(variable), 'CTOTAL')"""

@@ -8,11 +8,14 @@ import pytest
 
 from conftest import assert_matches_sql
 
+from awardlens.sources.tables import load_tables
+
 # (module, query): the module holds run_<query> and <QUERY>_SQL beside each other.
 CASES = [
     ("keys", "stem_code_list"),
     ("keys", "award_key"),
     ("keys", "cip_code_normalise"),
+    ("keys", "demographic_key"),
     ("facts", "completions_current"),
     ("facts", "year_range_facts"),
     ("composition", "stem_long"),
@@ -30,6 +33,7 @@ CASES = [
     ("composition", "award_total_summary"),
     ("composition", "abundance_matrix"),
     ("composition", "abundance_margins"),
+    ("composition", "abundance_transpose"),
     ("census", "census_baseline"),
     ("census", "composition_with_census"),
     ("census", "census_representation_gap"),
@@ -79,3 +83,40 @@ def test_one_year_report_returns_the_composition_and_writes_chart_tables(spark,
     assert_matches_sql(side, sf001, composition.AWARD_TOTALS_SQL)
     cells = spark.read.parquet(f"{scratch}/race_cells")
     assert sum(r.cells for r in cells.collect()) == 100
+
+
+@pytest.mark.parametrize("depth", [1000, 31382])
+def test_rarefied_counts_within_six_deviations(spark, sf01, depth):
+    import math
+
+    from awardlens.plans import rarefaction
+
+    drawn = {(r.Award, r.var): r.val for r in rarefaction.run_rarefied_counts(spark, sf01, depth=depth, seed=7).collect()}
+    comp = {}
+    for r in rarefaction.core_counts(rarefaction.one_year(load_tables(spark, sf01))).collect():
+        comp[(r.award_label, r.variable)] = r.n or 0
+    assert set(drawn) == set(comp)
+    for award in {a for a, _ in comp}:
+        counts = {v: n for (a, v), n in comp.items() if a == award}
+        total = sum(counts.values())
+        got = {v: drawn[(award, v)] for v in counts}
+        if total <= depth:
+            assert got == counts
+            continue
+        assert sum(got.values()) == depth
+        for v, n in counts.items():
+            assert 0 <= got[v] <= n
+            p = n / total
+            sd = math.sqrt(depth * p * (1 - p) * (total - depth) / (total - 1))
+            assert abs(got[v] - depth * p) <= 6 * sd + 1e-9
+
+
+def test_rarefied_composition_shares_sum_to_one(spark, sf01):
+    from awardlens.plans import rarefaction
+
+    rows = rarefaction.run_rarefied_composition(spark, sf01, depth=1000, seed=3).collect()
+    groups = {r.award_group for r in rows}
+    assert groups <= {"PhD", "Masters", "Bachelors", "Associates"}
+    for g in groups:
+        assert sum(r.share for r in rows if r.award_group == g) == pytest.approx(1.0)
+    assert not {r.race for r in rows} & {"MultiRacial", "PacificIslander", "UnknownRace"}
