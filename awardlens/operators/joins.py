@@ -64,10 +64,9 @@ def lookup(
 
     ``table`` must have at most one row per key, so facts are never multiplied.
     """
-    renamed = table
     tmp = [f"_lk{i}" for i in range(len(right_on))]
-    for r, t in zip(right_on, tmp):
-        renamed = renamed.withColumnRenamed(r, t)
+    names = dict(zip(right_on, tmp))
+    renamed = table.select(*[F.col(c).alias(names[c]) if c in names else F.col(c) for c in table.columns])
     side = F.broadcast(renamed) if broadcast else renamed
     cond = None
     for left, t in zip(left_on, tmp):

@@ -39,9 +39,7 @@ CURRENT_COLUMNS = (
 
 def with_canonical_codes(completions: DataFrame) -> DataFrame:
     """Raw rows plus ``cip`` (canonical field code, NULL if invalid) and ``award`` (two-digit level)."""
-    return completions.withColumn("cip", canonical_cip("CIPCODE")).withColumn(
-        "award", canonical_award("AWLEVEL")
-    )
+    return completions.withColumns({"cip": canonical_cip("CIPCODE"), "award": canonical_award("AWLEVEL")})
 
 
 def current_facts(
@@ -60,9 +58,13 @@ def current_facts(
     Columns that the input lacks (an older layout without flags, say) are left out.
     """
     rows = with_canonical_codes(completions)
-    for c in REVISION_ORDER:
-        if c not in rows.columns:
-            rows = rows.withColumn(c, F.lit(None).cast("timestamp" if c == "extracted_at" else "string"))
+    missing = {
+        c: F.lit(None).cast("timestamp" if c == "extracted_at" else "string")
+        for c in REVISION_ORDER
+        if c not in completions.columns
+    }
+    if missing:
+        rows = rows.withColumns(missing)
     if years is not None:
         rows = rows.where(F.col("year").isin(list(years)))
     if majornum is not None:

@@ -7,7 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from awardlens.functions.codes import award_label, canonical_award, canonical_cip, race_of, sex_of
+from awardlens.functions.codes import award_label, canonical_award, canonical_cip
+from awardlens.functions.vocab import RACE_NAMES, SEX_NAMES
 from awardlens.operators.reshape import COUNT_COLUMN_PATTERN, matching_columns
 from awardlens.plans.sql_common import AWARD_KEY_CTE, STEM_CTE, cip_sql, race_sql, sex_sql
 from awardlens.sources.tables import load_tables
@@ -57,13 +58,15 @@ def demographic_key(spark: SparkSession, columns: list[str]) -> DataFrame:
     The key is built from column names, so it costs no scan of the facts.
     """
     rx = re.compile(COUNT_COLUMN_PATTERN)
-    names = [c for c in columns if rx.match(c.strip().upper()) and not c.upper().startswith("CTOTAL")]
-    df = spark.createDataFrame([(n,) for n in names], "variable string")
-    return (
-        df.withColumn("race", race_of("variable"))
-        .withColumn("sex", sex_of("variable"))
-        .withColumn("combined", F.concat_ws("_", F.coalesce("race", F.lit("NA")), F.coalesce("sex", F.lit("NA"))))
-    )
+    rows = []
+    for name in columns:
+        norm = name.strip().upper()
+        if not rx.match(norm) or norm.startswith("CTOTAL"):
+            continue
+        race = RACE_NAMES.get(norm[1:5], name)
+        sex = SEX_NAMES.get(norm[-1], name)
+        rows.append((name, race, sex, f"{race}_{sex}"))
+    return spark.createDataFrame(rows, "variable string, race string, sex string, combined string")
 
 
 def demographic_key_of(df: DataFrame) -> DataFrame:
