@@ -8,15 +8,21 @@ never with the number of units.
 
 from __future__ import annotations
 
+import sys
 import zlib
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# This module's functions run inside Python workers; they are shipped by value, so executors need
+# only pandas and NumPy, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # NumPy's hypergeometric generators need populations below this size.
 _HYPERGEOMETRIC_LIMIT = 10**9
 

@@ -110,11 +110,15 @@ def run_year_range_facts(
     completions = load_tables(spark, folder).completions
     require_years(completions, first_year, last_year)
     facts = current_facts(completions, years=range(first_year, last_year + 1))
-    return facts_in_years(facts, first_year, last_year, check=False)
+    lead = FACT_KEY + ["CTOTALT", "CBKAAT"]
+    rest = [c for c in facts.columns if c not in lead]
+    return facts_in_years(facts, first_year, last_year, check=False).select(*lead, *rest)
 
 
 COMPLETIONS_CURRENT_SQL = f"""WITH {CURRENT_FACTS_CTE}
 SELECT {", ".join(CURRENT_COLUMNS)} FROM current_facts"""
 
+_RANGE_COLUMNS = FACT_KEY + ["CTOTALT", "CBKAAT"] + [c for c in CURRENT_COLUMNS if c not in FACT_KEY + ["CTOTALT", "CBKAAT"]]
+
 YEAR_RANGE_FACTS_SQL = f"""WITH {CURRENT_FACTS_CTE}
-SELECT {", ".join(CURRENT_COLUMNS)} FROM current_facts WHERE year BETWEEN 2011 AND 2022"""
+SELECT {", ".join(_RANGE_COLUMNS)} FROM current_facts WHERE year BETWEEN 2011 AND 2022"""

@@ -12,14 +12,20 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# This module's functions run inside Python workers; they are shipped by value, so executors need
+# only pandas and NumPy, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Member names of the yearly completions extracts, such as c2019_a.csv.
 MEMBER_PATTERN = r"(?i)^c[0-9]{4}_a.*\.csv$"
 
