@@ -56,6 +56,8 @@ CASES = [
     ("loads", "file_year_tags"),
     ("loads", "yearly_store_write"),
     ("loads", "new_year_load"),
+    ("fields", "stem_top_fields_by_race"),
+    ("fields", "field_sex_balance"),
 ]
 
 
