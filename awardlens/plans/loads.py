@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +36,13 @@ def load_extract_lines(lines: DataFrame, root: str) -> tuple[DataFrame, DataFram
     ``root/quarantine``; returns both tables as read back. Rerunning replaces both tables.
     """
     spark = lines.sparkSession
-    classified = classify_lines(lines)
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     parsed_path, quarantine_path = os.path.join(root, "parsed"), os.path.join(root, "quarantine")
-    parsed_rows(classified).write.mode("overwrite").parquet(parsed_path)
-    quarantined_lines(classified).write.mode("overwrite").parquet(quarantine_path)
+    try:
+        parsed_rows(classified).write.mode("overwrite").parquet(parsed_path)
+        quarantined_lines(classified).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        classified.unpersist()
     return spark.read.parquet(parsed_path), spark.read.parquet(quarantine_path)
 
 
