@@ -78,8 +78,9 @@ def facts_validation_report(completions: DataFrame) -> DataFrame:
     """Per report year: rows, exact repeats, superseded revisions, bad field codes, unpadded award
     codes, NULL race cells, and rows with inconsistent sex splits or all-races totals.
 
-    One shuffle on the natural key serves both the exact-repeat count (grouping on every column, which
-    the key partitioning already clusters) and the revision count (grouping on the key).
+    Exact repeats are counted by grouping on every column, which collapses repeats on the map side
+    before the shuffle, so a row repeated very often never lands whole in one task; the distinct rows
+    are then grouped on the natural key (again with partial aggregation) for the revision count.
     """
     rows = with_canonical_codes(completions)
     raw_cols = completions.columns
@@ -88,8 +89,7 @@ def facts_validation_report(completions: DataFrame) -> DataFrame:
     for r in RACE_CODES:
         sex_any = sex_any | F.coalesce(sex_split_broken(r), F.lit(False))
     distinct_rows = (
-        rows.repartition(*FACT_KEY)
-        .groupBy(*FACT_KEY, *[c for c in raw_cols if c not in FACT_KEY])
+        rows.groupBy(*FACT_KEY, *[c for c in raw_cols if c not in FACT_KEY])
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(
             *FACT_KEY,
