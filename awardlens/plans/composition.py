@@ -82,16 +82,19 @@ def composition(
     frequencies: DataFrame,
     years: Sequence[int] | None = (DEFAULT_YEAR,),
     variables: Sequence[str] | None = None,
+    skip_nulls: bool = True,
 ) -> DataFrame:
     """STEM first-major awards per year, award code and count variable, with shares and labels.
 
-    Columns: year, award, variable, var_total (sum, NULL cells skipped), var_frac (share of the award
-    code's total over ``variables``, NULL if that is 0), award_label (the year's short label if it is in
-    academic order, else NULL), award_order, race, sex, combined.
+    Columns: year, award, variable, var_total (sum; NULL cells are skipped, or with ``skip_nulls=False``
+    make the total NULL), var_frac (share of the award code's total over ``variables``, NULL if that is
+    0), award_label (the year's short label if it is in academic order, else NULL), award_order, race,
+    sex, combined.
     """
     spark = facts.sparkSession
     variables = present_columns(facts, variables or race_total_columns())
-    sums = wide_sums(stem_first_majors(facts, stem_codes, years), ["year", "award"], variables)
+    first_majors = stem_first_majors(facts, stem_codes, years)
+    sums = wide_sums(first_majors, ["year", "award"], variables, skip_nulls=skip_nulls)
     long = to_long(sums, ["year", "award"], variables, "variable", "var_total")
     shares = long.withColumn("var_frac", share_within("var_total", ["year", "award"]))
     key = award_key(frequencies)

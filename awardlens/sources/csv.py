@@ -27,20 +27,25 @@ COUNTS_TYPES: dict[str, T.DataType] = {"UNITID": T.LongType(), "MAJORNUM": T.Int
 def read_counts(spark: SparkSession, paths: Sequence[str], *, tag_year: bool = True) -> DataFrame:
     """Yearly completions CSV files stacked by column name, with declared types and ``year`` from the name.
 
-    Files are grouped by header layout (the first line of each file is read on its own, which suits a
-    folder of yearly files); each layout is then one CSV scan.
+    Files are grouped by header layout: one job reads the first line of every file (the first row of the
+    split that starts at offset 0); each layout is then one CSV scan.
     A column missing from a layout is NULL in its rows.
     """
-    listing = (
-        spark.read.format("binaryFile").load(list(paths)).select("path").collect()
-        if any(ch in p for p in paths for ch in "*?[")
-        else [{"path": p} for p in paths]
+    text = spark.read.text(list(paths)).select(
+        "value",
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_order"),
+    )
+    firsts = (
+        text.where(F.col("_start") == 0)
+        .groupBy("_path")
+        .agg(F.min_by("value", "_order").alias("_header"))
+        .collect()
     )
-    files = [r["path"] for r in listing]
     layouts: dict[str, list[str]] = {}
-    for file in files:
-        header = spark.read.text(file).first()
-        layouts.setdefault((header[0] if header else "").strip().lstrip("\ufeff"), []).append(file)
+    for row in sorted(firsts, key=lambda r: r["_path"]):
+        layouts.setdefault((row["_header"] or "").strip().lstrip("\ufeff"), []).append(row["_path"])
     parts = []
     for header, group in layouts.items():
         names = [h.strip().strip('"') for h in header.split(",")]

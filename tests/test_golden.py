@@ -110,3 +110,18 @@ def test_missing_year_in_panel_is_an_error(golden):
     facts, _, _ = golden
     with pytest.raises(ValueError):
         degree_panel(facts, 2018, 2020)
+
+
+def test_missing_cell_can_make_the_total_missing(golden, spark):
+    from pyspark.sql import functions as F
+
+    from awardlens.plans.composition import composition
+
+    facts, codes, book = golden
+    holed = facts.withColumn(
+        "CBKAAT", F.when((F.col("UNITID") == 2) & (F.col("cip") == "01.0901"), None).otherwise(F.col("CBKAAT"))
+    )
+    skip = {(r.award, r.variable): r.var_total for r in composition(holed, codes, book, [2019]).collect()}
+    keep = {(r.award, r.variable): r.var_total for r in composition(holed, codes, book, [2019], skip_nulls=False).collect()}
+    assert skip[("05", "CBKAAT")] == 14 and keep[("05", "CBKAAT")] is None
+    assert keep[("05", "CWHITT")] == 70
