@@ -325,7 +325,7 @@ def run_abundance_transpose(spark: SparkSession, folder: str, year: int = DEFAUL
 # ---------------------------------------------------------------------------------------------------------
 # DuckDB SQL stating the same results over the stored tables (defaults: year 2022).
 
-def _composition_sql(year_filter: str, variables: list[str]) -> str:
+def composition_sql(year_filter: str, variables: list[str]) -> str:
     cols = ", ".join(variables)
     academic = sql_in(ACADEMIC_ORDER)
     return f"""WITH {CURRENT_FACTS_CTE}, {STEM_CTE}, {AWARD_KEY_CTE},
@@ -355,7 +355,7 @@ comp AS (
 )"""
 
 
-COMPOSITION_2022_CTE = _composition_sql("year = 2022", race_total_columns())
+COMPOSITION_2022_CTE = composition_sql("year = 2022", race_total_columns())
 
 AWARD_RACE_SHARE_SQL = (
     COMPOSITION_2022_CTE
@@ -363,12 +363,12 @@ AWARD_RACE_SHARE_SQL = (
 )
 
 AWARD_RACE_SHARE_BY_SEX_SQL = (
-    _composition_sql("year = 2022", sex_split_columns())
+    composition_sql("year = 2022", sex_split_columns())
     + "\nSELECT award, variable, var_total, var_frac, award_label AS Award, award_order, race, sex FROM comp"
 )
 
 AWARD_RACE_SHARE_ALL_YEARS_SQL = (
-    _composition_sql("TRUE", race_total_columns())
+    composition_sql("TRUE", race_total_columns())
     + "\nSELECT year, award, variable, var_total, var_frac, award_label AS Award, award_order, race FROM comp"
 )
 

@@ -21,9 +21,10 @@ from awardlens.functions.vocab import (
 )
 from awardlens.operators.aggregate import share_within
 from awardlens.operators.joins import lookup
-from awardlens.operators.sampling import rarefy
-from awardlens.plans.composition import composition, one_year, stem_facts
+from awardlens.operators.sampling import rarefy, rarefy_by_hash
+from awardlens.plans.composition import composition, composition_sql, one_year, stem_facts
 from awardlens.plans.keys import demographic_key
+from awardlens.plans.sql_common import sql_in
 from awardlens.sources.tables import load_tables
 
 
@@ -44,6 +45,21 @@ def rarefied_counts(
     return drawn.select(*lead, F.col("award_label").alias("Award"), F.col("variable").alias("var"), "val")
 
 
+def hash_rarefied_counts(
+    comp: DataFrame, depth: int | None = RAREFACTION_DEPTH, seed: int = 0, by_year: bool = False
+) -> DataFrame:
+    """Each core award's race counts cut to ``depth`` awards in seeded hash order (``Award``, ``var``, ``val``).
+
+    The deterministic counterpart of ``rarefied_counts``: the same seed and counts always keep the same
+    awards, whatever the partitioning, so results can be compared exactly between runs and engines.
+    """
+    counts = core_counts(comp, by_year)
+    groups = (["year"] if by_year else []) + ["award_label"]
+    drawn = rarefy_by_hash(counts, groups, "variable", "n", depth, seed, "val")
+    lead = ["year"] if by_year else []
+    return drawn.select(*lead, F.col("award_label").alias("Award"), F.col("variable").alias("var"), "val")
+
+
 def rarefied_composition(rarefied: DataFrame, demo: DataFrame) -> DataFrame:
     """Race shares of the rarefied core awards without the omitted groups, rescaled to 1 per group."""
     grouped = (
@@ -80,9 +96,41 @@ def run_rarefied_composition(
     return rarefied_composition(rarefied_counts(comp, depth, seed), demographic_key(spark, race_total_columns()))
 
 
+def run_hash_rarefied_counts(
+    spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, depth: int | None = RAREFACTION_DEPTH, seed: int = 0
+) -> DataFrame:
+    return hash_rarefied_counts(one_year(load_tables(spark, folder), year), depth, seed)
+
+
 def run_rarefied_counts_by_year(
     spark: SparkSession, folder: str, depth: int | None = RAREFACTION_DEPTH, seed: int = 0
 ) -> DataFrame:
     t = load_tables(spark, folder)
     comp = composition(stem_facts(t, None), t.stem_codes, t.frequencies, None)
     return rarefied_counts(comp, depth, seed, by_year=True)
+
+
+def hash_rarefied_counts_sql(depth: int = RAREFACTION_DEPTH, seed: int = 0, year: int = DEFAULT_YEAR) -> str:
+    """DuckDB SQL of ``hash_rarefied_counts``: expand every unit, order each award's units by hash, keep the first."""
+    return (
+        composition_sql(f"year = {int(year)}", race_total_columns())
+        + f""",
+core AS (
+  SELECT award_label AS Award, variable AS var, CAST(coalesce(sum(var_total), 0) AS BIGINT) AS n
+  FROM comp WHERE award_label IN {sql_in(CORE_AWARDS)} GROUP BY award_label, variable
+),
+totals AS (SELECT Award, sum(n) AS total FROM core GROUP BY Award),
+units AS (SELECT Award, var, unnest(range(1, n + 1)) AS u FROM core WHERE n > 0),
+ranked AS (
+  SELECT Award, var, row_number() OVER (
+    PARTITION BY Award ORDER BY md5(concat_ws('|', '{int(seed)}', Award, var, CAST(u AS VARCHAR))), var, u) AS rk
+  FROM units
+),
+picked AS (SELECT Award, var, count(*) AS k FROM ranked WHERE rk <= {int(depth)} GROUP BY Award, var)
+SELECT c.Award, c.var,
+       CAST(CASE WHEN t.total <= {int(depth)} THEN c.n ELSE coalesce(p.k, 0) END AS BIGINT) AS val
+FROM core c JOIN totals t ON c.Award = t.Award LEFT JOIN picked p ON c.Award = p.Award AND c.var = p.var"""
+    )
+
+
+HASH_RAREFIED_COUNTS_SQL = hash_rarefied_counts_sql()

@@ -10,7 +10,7 @@ from awardlens.operators.aggregate import share_within, six_number_summary, tota
 from awardlens.operators.joins import keep_codes, lookup
 from awardlens.operators.reshape import matching_columns, to_long, to_matrix, transpose_matrix
 from awardlens.operators.revisions import latest_per_key
-from awardlens.operators.sampling import draw_without_replacement, rarefy
+from awardlens.operators.sampling import draw_without_replacement, rarefy, rarefy_by_hash
 from awardlens.operators.segments import allocate_cells, fill_segments, stack_segments
 
 
@@ -143,3 +143,45 @@ def test_rarefy_rejects_negative_counts():
     with pytest.raises(ValueError):
         draw_without_replacement(np.array([3, -1]), 1, np.random.default_rng(0))
 
+
+
+def _hash_order_brute_force(rows, depth, seed):
+    """Expand every unit, order each group's units by md5 of seed|group|category|unit, keep the first."""
+    import hashlib
+
+    by_group = {}
+    for g, c, n in rows:
+        by_group.setdefault(g, []).append((c, n or 0))
+    out = {}
+    for g, cats in by_group.items():
+        total = sum(n for _, n in cats)
+        if total <= depth:
+            out.update({(g, c): n for c, n in cats})
+            continue
+        units = [
+            (hashlib.md5(f"{seed}|{g}|{c}|{u}".encode()).hexdigest(), c, u) for c, n in cats for u in range(1, n + 1)
+        ]
+        kept = sorted(units)[:depth]
+        out.update({(g, c): sum(1 for _, k, _ in kept if k == c) for c, _ in cats})
+    return out
+
+
+@pytest.mark.parametrize("final_units,units_per_chunk", [(1 << 16, 1 << 20), (3, 7), (40, 1000)])
+def test_rarefy_by_hash_equals_one_sort_per_group(spark, final_units, units_per_chunk):
+    # Groups above and at the depth, a zero count, a NULL count and one category holding most units.
+    rows = [("a", "x", 5000), ("a", "y", 37), ("a", "z", 0), ("a", "w", None),
+            ("b", "x", 300), ("b", "y", 450), ("c", "x", 80), ("c", "y", 20)]
+    df = spark.createDataFrame(rows, "g string, c string, n long")
+    got = rarefy_by_hash(df, ["g"], "c", "n", 100, seed=11, final_units=final_units, units_per_chunk=units_per_chunk)
+    result = {(r.g, r.c): r.val for r in got.collect()}
+    assert result == _hash_order_brute_force(rows, 100, 11)
+    assert sum(v for (g, _), v in result.items() if g == "a") == 100
+
+
+def test_rarefy_by_hash_default_depth_and_seed(spark):
+    rows = [("a", "x", 60), ("a", "y", 40), ("b", "x", 10), ("b", "y", 25)]
+    df = spark.createDataFrame(rows, "g string, c string, n long")
+    first = {(r.g, r.c): r.val for r in rarefy_by_hash(df, ["g"], "c", "n", None, seed=5).collect()}
+    again = {(r.g, r.c): r.val for r in rarefy_by_hash(df.repartition(3), ["g"], "c", "n", None, seed=5).collect()}
+    assert first == again == _hash_order_brute_force(rows, 35, 5)
+    assert first[("b", "x")] == 10 and sum(v for (g, _), v in first.items() if g == "a") == 35

@@ -58,6 +58,7 @@ CASES = [
     ("loads", "new_year_load"),
     ("fields", "stem_top_fields_by_race"),
     ("fields", "field_sex_balance"),
+    ("rarefaction", "hash_rarefied_counts"),
 ]
 
 
@@ -113,6 +114,20 @@ def test_rarefied_counts_within_six_deviations(spark, sf01, depth):
             assert abs(got[v] - depth * p) <= 6 * sd + 1e-9
 
 
+def test_hash_rarefied_counts_below_the_group_totals(spark, sf01):
+    from awardlens.plans import rarefaction
+
+    df = rarefaction.run_hash_rarefied_counts(spark, sf01, depth=1000, seed=3)
+    assert_matches_sql(df, sf01, rarefaction.hash_rarefied_counts_sql(1000, 3))
+    kept, whole = {}, {}
+    for r in df.collect():
+        kept[r.Award] = kept.get(r.Award, 0) + r.val
+    for r in rarefaction.core_counts(rarefaction.one_year(load_tables(spark, sf01))).collect():
+        whole[r.award_label] = whole.get(r.award_label, 0) + (r.n or 0)
+    assert kept == {a: min(n, 1000) for a, n in whole.items()}
+    assert any(n > 1000 for n in whole.values())
+
+
 def test_rarefied_composition_shares_sum_to_one(spark, sf01):
     from awardlens.plans import rarefaction
 
