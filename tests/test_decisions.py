@@ -62,3 +62,33 @@ def test_shares_sum_to_one_whatever_the_partitioning(spark, rows, parts):
             assert all(s is None for s in shares)
         else:
             assert sum(shares) == pytest.approx(1.0)
+
+
+def test_institution_concentration_counts_ties_nulls_and_second_majors(spark):
+    from awardlens.plans.institutions import institution_share_concentration
+
+    # Made-up facts: two institutions tie at the cut, one reports only NULL, one row is a second major
+    # and one field is not STEM.
+    rows = [
+        (1, "14.0101", 1, "05", 2022, 6, 1),
+        (1, "14.0102", 1, "05", 2022, 4, None),
+        (2, "14.0101", 1, "05", 2022, 5, 0),
+        (3, "14.0101", 1, "07", 2022, 5, 0),
+        (4, "14.0101", 1, "05", 2022, None, None),
+        (5, "14.0101", 2, "05", 2022, 50, 50),
+        (6, "52.0201", 1, "05", 2022, 70, 70),
+    ]
+    facts = spark.createDataFrame(
+        rows, "UNITID long, cip string, MAJORNUM long, award string, year int, CBKAAT long, CWHITT long"
+    )
+    codes = spark.createDataFrame(
+        [("14.0101", 14, "a"), ("14.0102", 14, "b")], "CIP_Code string, CIP_Series int, CIP_description string"
+    )
+    out = {r.variable: r for r in institution_share_concentration(facts, codes, top=2).collect()}
+    black = out["CBKAAT"]
+    assert (black.institutions, black.awards, black.top_awards) == (3, 20, 15)
+    assert black.top_share == pytest.approx(0.75)
+    assert black.hhi == pytest.approx((10**2 + 5**2 + 5**2) / 20**2)
+    white = out["CWHITT"]
+    assert (white.institutions, white.awards, white.top_awards) == (1, 1, 1)
+    assert white.race == "White" and white.hhi == pytest.approx(1.0)

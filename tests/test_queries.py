@@ -59,6 +59,7 @@ CASES = [
     ("fields", "stem_top_fields_by_race"),
     ("fields", "field_sex_balance"),
     ("rarefaction", "hash_rarefied_counts"),
+    ("institutions", "institution_share_concentration"),
 ]
 
 
