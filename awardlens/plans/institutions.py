@@ -1,13 +1,20 @@
-"""How concentrated each race group's STEM awards are among institutions, per report year.
+"""Institutions behind each race group's STEM awards: how concentrated the awards are, and how the
+leading institutions of one group compare with all others.
 
-Per year and race total variable: how many institutions award any STEM first-major degree to the group,
-how many of the group's awards the ``top`` institutions hold and what share that is, and the
-Herfindahl index (sum of squared institution shares; 1 means a single institution holds every award).
+``institution_share_concentration``, per report year and race total variable: how many institutions
+award any STEM first-major degree to the group, how many of the group's awards the ``top`` institutions
+hold and what share that is, and the Herfindahl index (sum of squared institution shares; 1 means a
+single institution holds every award).
+
+``leading_institutions_composition``: the award-by-race composition of one year, computed separately for
+the ``top`` institutions with the most STEM awards to one race group and for all other institutions.
 
 Counts are summed per institution and year first (partial aggregation, so an institution with very many
 field rows never sits whole in one task). The ranking then keeps only the ``top`` rows of each group,
 and Spark applies that limit on the map side before the shuffle; the totals and the sum of squares are
-plain partial aggregates. Only the two small per-group results are joined.
+plain partial aggregates. Only the two small per-group results are joined. The leading institutions of
+one group are a global top-k (each task keeps its own ``top`` rows, so at most ``top`` rows per task
+move), and that list of at most ``top`` identifiers is what gets broadcast to split the facts.
 """
 
 from __future__ import annotations
@@ -16,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from awardlens.functions.codes import try_divide
-from awardlens.functions.vocab import race_total_columns
+from awardlens.functions.vocab import DEFAULT_YEAR, race_total_columns
 from awardlens.operators.aggregate import wide_sums
 from awardlens.operators.joins import lookup
 from awardlens.operators.reshape import present_columns, to_long
-from awardlens.plans.composition import stem_facts, stem_first_majors
+from awardlens.plans.composition import composition, composition_sql, stem_facts, stem_first_majors
 from awardlens.plans.keys import demographic_key
 from awardlens.plans.sql_common import CURRENT_FACTS_CTE, STEM_CTE, race_sql
 from awardlens.sources.tables import load_tables
@@ -64,6 +71,56 @@ def institution_share_concentration(facts: DataFrame, stem_codes: DataFrame, top
     )
 
 
+def leading_institutions(
+    facts: DataFrame, stem_codes: DataFrame, year: int, variable: str, top: int = TOP_INSTITUTIONS
+) -> DataFrame:
+    """``UNITID`` of the ``top`` institutions with the most STEM first-major awards in ``variable`` in ``year``.
+
+    Ties are broken by the smaller ``UNITID``; institutions whose awards are all NULL come last.
+    """
+    per = stem_first_majors(facts, stem_codes, [year]).groupBy("UNITID").agg(F.sum(variable).alias("_awards"))
+    return per.orderBy(F.col("_awards").desc_nulls_last(), F.col("UNITID")).limit(top).select("UNITID")
+
+
+def leading_institutions_composition(
+    facts: DataFrame,
+    stem_codes: DataFrame,
+    frequencies: DataFrame,
+    year: int = DEFAULT_YEAR,
+    variable: str = "CBKAAT",
+    top: int = TOP_INSTITUTIONS,
+) -> DataFrame:
+    """The year's award-by-race composition for the leading institutions of one race group, and for the rest.
+
+    Columns: institutions ('leading' or 'rest'), award, variable, var_total, var_frac (share of the award
+    code's total within the same institutions), award_label, award_order, race.
+    """
+    ids = F.broadcast(leading_institutions(facts, stem_codes, year, variable, top))
+    parts = {
+        "leading": facts.join(ids, "UNITID", "left_semi"),
+        "rest": facts.join(ids, "UNITID", "left_anti"),
+    }
+    out = None
+    for name, part in parts.items():
+        comp = composition(part, stem_codes, frequencies, [year]).select(
+            F.lit(name).alias("institutions"),
+            "award",
+            "variable",
+            "var_total",
+            "var_frac",
+            "award_label",
+            "award_order",
+            "race",
+        )
+        out = comp if out is None else out.union(comp)
+    return out
+
+
+def run_leading_institutions_composition(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    t = load_tables(spark, folder)
+    return leading_institutions_composition(stem_facts(t, [year]), t.stem_codes, t.frequencies, year)
+
+
 def run_institution_share_concentration(spark: SparkSession, folder: str, top: int = TOP_INSTITUTIONS) -> DataFrame:
     t = load_tables(spark, folder)
     return institution_share_concentration(stem_facts(t, None), t.stem_codes, top)
@@ -88,3 +145,29 @@ SELECT t.year, t.variable, {race_sql('t.variable')} AS race, t.institutions, t.a
        CASE WHEN t.awards <> 0 THEN l.top_awards / t.awards END AS top_share,
        CASE WHEN t.awards <> 0 THEN t.squares / (CAST(t.awards AS DOUBLE) * CAST(t.awards AS DOUBLE)) END AS hhi
 FROM totals t LEFT JOIN top_sums l ON t.year = l.year AND t.variable = l.variable"""
+
+
+def _leading_ids_sql(year: int, variable: str, top: int) -> str:
+    return f"""(SELECT UNITID FROM (
+    SELECT UNITID, sum({variable}) AS a FROM current_facts
+    WHERE MAJORNUM = 1 AND year = {int(year)} AND cip IN (SELECT cip FROM stem) GROUP BY UNITID
+    ORDER BY a DESC NULLS LAST, UNITID LIMIT {int(top)}))"""
+
+
+def leading_institutions_composition_sql(
+    year: int = DEFAULT_YEAR, variable: str = "CBKAAT", top: int = TOP_INSTITUTIONS
+) -> str:
+    """DuckDB SQL of ``leading_institutions_composition``."""
+    ids = _leading_ids_sql(year, variable, top)
+    parts = []
+    for name, test in (("leading", "IN"), ("rest", "NOT IN")):
+        cte = composition_sql(f"year = {int(year)} AND UNITID {test} {ids}", race_total_columns())
+        parts.append(
+            f"""SELECT * FROM ({cte}
+SELECT '{name}' AS institutions, award, variable, var_total, var_frac, award_label, award_order, race
+FROM comp)"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+LEADING_INSTITUTIONS_COMPOSITION_SQL = leading_institutions_composition_sql()

@@ -92,3 +92,15 @@ def test_institution_concentration_counts_ties_nulls_and_second_majors(spark):
     white = out["CWHITT"]
     assert (white.institutions, white.awards, white.top_awards) == (1, 1, 1)
     assert white.race == "White" and white.hhi == pytest.approx(1.0)
+
+
+def test_leading_institutions_break_ties_by_id_and_put_null_last(spark):
+    from awardlens.plans.institutions import leading_institutions
+
+    # Made-up facts: institutions 2 and 3 tie, institution 4 reports only NULL, 5 is a second major.
+    rows = [(1, "14.0101", 1, 2022, 9), (2, "14.0101", 1, 2022, 4), (3, "14.0101", 1, 2022, 4),
+            (4, "14.0101", 1, 2022, None), (5, "14.0101", 2, 2022, 99), (6, "14.0101", 1, 2021, 99)]
+    facts = spark.createDataFrame(rows, "UNITID long, cip string, MAJORNUM long, year int, CBKAAT long")
+    codes = spark.createDataFrame([("14.0101", 14, "a")], "CIP_Code string, CIP_Series int, CIP_description string")
+    assert [r.UNITID for r in leading_institutions(facts, codes, 2022, "CBKAAT", 2).collect()] == [1, 2]
+    assert sorted(r.UNITID for r in leading_institutions(facts, codes, 2022, "CBKAAT", 10).collect()) == [1, 2, 3, 4]

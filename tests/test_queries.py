@@ -60,6 +60,7 @@ CASES = [
     ("fields", "field_sex_balance"),
     ("rarefaction", "hash_rarefied_counts"),
     ("institutions", "institution_share_concentration"),
+    ("institutions", "leading_institutions_composition"),
 ]
 
 
