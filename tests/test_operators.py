@@ -185,3 +185,11 @@ def test_rarefy_by_hash_default_depth_and_seed(spark):
     again = {(r.g, r.c): r.val for r in rarefy_by_hash(df.repartition(3), ["g"], "c", "n", None, seed=5).collect()}
     assert first == again == _hash_order_brute_force(rows, 35, 5)
     assert first[("b", "x")] == 10 and sum(v for (g, _), v in first.items() if g == "a") == 35
+
+
+def test_rarefy_by_hash_narrows_twice_on_large_groups(spark):
+    # 210,000 units with at most 2 left per group to order: the cut is found in two narrowing steps.
+    rows = [("a", "x", 150_000), ("a", "y", 60_000), ("a", "z", 7), ("b", "x", 900), ("b", "y", 100)]
+    df = spark.createDataFrame(rows, "g string, c string, n long")
+    got = rarefy_by_hash(df, ["g"], "c", "n", 31_382, seed=2, final_units=2, units_per_chunk=40_000)
+    assert {(r.g, r.c): r.val for r in got.collect()} == _hash_order_brute_force(rows, 31_382, 2)
