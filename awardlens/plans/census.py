@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from awardlens.functions.codes import try_divide
-from awardlens.functions.vocab import CORE_AWARDS, DEFAULT_YEAR, GROUP_ORDER, US_POPULATION
+from awardlens.functions.vocab import CORE_AWARDS, DEFAULT_YEAR, GROUP_ORDER, US_POPULATION, race_total_columns
 from awardlens.operators.aggregate import share_within
-from awardlens.plans.composition import COMPOSITION_2022_CTE, one_year
+from awardlens.plans.composition import COMPOSITION_2022_CTE, composition, composition_sql, one_year, stem_facts
 from awardlens.plans.sql_common import sql_in
 from awardlens.sources.tables import load_tables
 
@@ -52,17 +52,19 @@ def composition_with_census(comp: DataFrame, baseline: DataFrame) -> DataFrame:
     )
 
 
-def census_representation_gap(comp: DataFrame, census_shares: DataFrame) -> DataFrame:
-    """Per core award and race total variable: award share minus census share."""
+def census_representation_gap(comp: DataFrame, census_shares: DataFrame, by_year: bool = False) -> DataFrame:
+    """Per core award and race total variable (and report year with ``by_year``): award share minus census share."""
+    lead = ["year"] if by_year else []
     per = (
         comp.where(F.col("award_label").isin(GROUP_ORDER))
-        .groupBy("award_label", "variable")
+        .groupBy(*lead, "award_label", "variable")
         .agg(F.sum("var_total").alias("_n"))
-        .withColumn("award_share", share_within("_n", ["award_label"]))
+        .withColumn("award_share", share_within("_n", [*lead, "award_label"]))
     )
     census = census_shares.select(F.col("census_variable").alias("_v"), F.col("value").alias("census_share"))
     joined = per.join(F.broadcast(census), per["variable"] == census["_v"], "left")
     return joined.select(
+        *lead,
         F.col("award_label").alias("Award"),
         "variable",
         "award_share",
@@ -85,6 +87,13 @@ def run_census_representation_gap(spark: SparkSession, folder: str, year: int =
     return census_representation_gap(one_year(t, year), t.census_shares)
 
 
+def run_census_representation_gap_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The representation gap of every report year, one composition over all years."""
+    t = load_tables(spark, folder)
+    comp = composition(stem_facts(t, None), t.stem_codes, t.frequencies, None)
+    return census_representation_gap(comp, t.census_shares, by_year=True)
+
+
 CENSUS_BASELINE_SQL = f"""
 SELECT 'Census' AS Award, census_variable AS variable, value * {float(US_POPULATION)} AS var_total,
        value AS var_frac,
@@ -121,3 +130,18 @@ sh AS (
 SELECT award_label AS Award, sh.variable, award_share, c.value AS census_share, award_share - c.value AS gap
 FROM sh LEFT JOIN census_shares c ON c.census_variable = sh.variable"""
 )
+
+CENSUS_REPRESENTATION_GAP_BY_YEAR_SQL = (
+    composition_sql("TRUE", race_total_columns())
+    + f""",
+per AS (
+  SELECT year, award_label, variable, sum(var_total) AS n FROM comp
+  WHERE award_label IN {sql_in(CORE_AWARDS)} GROUP BY year, award_label, variable
+),
+sh AS (
+  SELECT *, CASE WHEN sum(n) OVER (PARTITION BY year, award_label) <> 0
+                 THEN n / sum(n) OVER (PARTITION BY year, award_label) END AS award_share FROM per
+)
+SELECT year, award_label AS Award, sh.variable, award_share, c.value AS census_share, award_share - c.value AS gap
+FROM sh LEFT JOIN census_shares c ON c.census_variable = sh.variable"""
+)

@@ -1,5 +1,6 @@
-"""Field-level views of one year's STEM awards: the leading fields of each race group, and the balance of
-women and men within each field for one race group.
+"""Field-level views of one year's STEM awards: the leading fields of each race group, the balance of
+women and men within each field for one race group, and the race mix of each field family (the
+two-digit series of the field code, such as 14 for engineering or 11 for computer science).
 
 Both aggregate the year's current STEM first-major facts per field first (partial aggregation absorbs a
 field that holds a large share of all rows), so the ranking window and the shares run on at most one row
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from awardlens.functions.codes import try_divide
 from awardlens.functions.vocab import CORE_AWARD_CODES, DEFAULT_YEAR, race_total_columns
-from awardlens.operators.aggregate import wide_sums
+from awardlens.operators.aggregate import share_within, wide_sums
 from awardlens.operators.joins import lookup
 from awardlens.operators.reshape import present_columns, to_long
 from awardlens.plans.composition import stem_facts, stem_first_majors
@@ -52,6 +53,26 @@ def field_sex_balance(
     return sums.select("cip", "award", "men", "women", try_divide(F.col("women"), both).alias("women_share"))
 
 
+def stem_family_composition(facts: DataFrame, stem_codes: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per STEM field family (two-digit series of the field code) and race total variable in ``year``.
+
+    Columns: family, variable, race, awards (first-major awards summed over all award levels), share (of
+    the family's awards over the race total variables; NULL when that is 0).
+    """
+    f = stem_first_majors(facts, stem_codes, [year]).withColumn("family", F.substring("cip", 1, 2))
+    cols = present_columns(f, race_total_columns())
+    long = to_long(wide_sums(f, ["family"], cols), ["family"], cols, "variable", "awards")
+    demo = demographic_key(facts.sparkSession, cols).select("variable", "race")
+    return lookup(long, demo, ["variable"], ["variable"]).select(
+        "family", "variable", "race", "awards", share_within("awards", ["family"]).alias("share")
+    )
+
+
+def run_stem_family_composition(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    t = load_tables(spark, folder)
+    return stem_family_composition(stem_facts(t, [year]), t.stem_codes, year)
+
+
 def run_stem_top_fields_by_race(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     t = load_tables(spark, folder)
     return stem_top_fields_by_race(stem_facts(t, [year]), t.stem_codes, year)
@@ -91,3 +112,14 @@ SELECT cip, award, men, women,
        CASE WHEN coalesce(men, 0) + coalesce(women, 0) <> 0 THEN women / (coalesce(men, 0) + coalesce(women, 0)) END
 FROM sums"""
 )
+
+STEM_FAMILY_COMPOSITION_SQL = (
+    _STEM_2022
+    + f""",
+narrow AS (SELECT substr(cip, 1, 2) AS family, {", ".join(race_total_columns())} FROM facts),
+long AS (SELECT * FROM narrow UNPIVOT INCLUDE NULLS (v FOR variable IN ({", ".join(race_total_columns())}))),
+sums AS (SELECT family, variable, CAST(sum(v) AS BIGINT) AS awards FROM long GROUP BY family, variable)
+SELECT family, variable, {race_sql('variable')} AS race, awards,
+       CASE WHEN sum(awards) OVER (PARTITION BY family) <> 0 THEN awards / sum(awards) OVER (PARTITION BY family) END
+FROM sums"""
+)

@@ -61,6 +61,8 @@ CASES = [
     ("rarefaction", "hash_rarefied_counts"),
     ("institutions", "institution_share_concentration"),
     ("institutions", "leading_institutions_composition"),
+    ("census", "census_representation_gap_by_year"),
+    ("fields", "stem_family_composition"),
 ]
 
 
