@@ -83,20 +83,23 @@ def composition(
     years: Sequence[int] | None = (DEFAULT_YEAR,),
     variables: Sequence[str] | None = None,
     skip_nulls: bool = True,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """STEM first-major awards per year, award code and count variable, with shares and labels.
 
-    Columns: year, award, variable, var_total (sum; NULL cells are skipped, or with ``skip_nulls=False``
-    make the total NULL), var_frac (share of the award code's total over ``variables``, NULL if that is
-    0), award_label (the year's short label if it is in academic order, else NULL), award_order, race,
-    sex, combined.
+    Columns: the ``by`` columns (extra grouping keys of the facts, if any), year, award, variable,
+    var_total (sum; NULL cells are skipped, or with ``skip_nulls=False`` make the total NULL), var_frac
+    (share of the award code's total over ``variables`` within the same ``by`` values, NULL if that is 0),
+    award_label (the year's short label if it is in academic order, else NULL), award_order, race, sex,
+    combined.
     """
     spark = facts.sparkSession
     variables = present_columns(facts, variables or race_total_columns())
     first_majors = stem_first_majors(facts, stem_codes, years)
-    sums = wide_sums(first_majors, ["year", "award"], variables, skip_nulls=skip_nulls)
-    long = to_long(sums, ["year", "award"], variables, "variable", "var_total")
-    shares = long.withColumn("var_frac", share_within("var_total", ["year", "award"]))
+    keys = [*by, "year", "award"]
+    sums = wide_sums(first_majors, keys, variables, skip_nulls=skip_nulls)
+    long = to_long(sums, keys, variables, "variable", "var_total")
+    shares = long.withColumn("var_frac", share_within("var_total", keys))
     key = award_key(frequencies)
     if years is not None:
         key = key.where(F.col("year").isin(list(years)))

@@ -14,7 +14,8 @@ field rows never sits whole in one task). The ranking then keeps only the ``top`
 and Spark applies that limit on the map side before the shuffle; the totals and the sum of squares are
 plain partial aggregates. Only the two small per-group results are joined. The leading institutions of
 one group are a global top-k (each task keeps its own ``top`` rows, so at most ``top`` rows per task
-move), and that list of at most ``top`` identifiers is what gets broadcast to split the facts.
+move), and that list of at most ``top`` identifiers is what gets broadcast to tag the facts, which are
+then summed once with the tag as an extra grouping key.
 """
 
 from __future__ import annotations
@@ -95,25 +96,14 @@ def leading_institutions_composition(
     Columns: institutions ('leading' or 'rest'), award, variable, var_total, var_frac (share of the award
     code's total within the same institutions), award_label, award_order, race.
     """
-    ids = F.broadcast(leading_institutions(facts, stem_codes, year, variable, top))
-    parts = {
-        "leading": facts.join(ids, "UNITID", "left_semi"),
-        "rest": facts.join(ids, "UNITID", "left_anti"),
-    }
-    out = None
-    for name, part in parts.items():
-        comp = composition(part, stem_codes, frequencies, [year]).select(
-            F.lit(name).alias("institutions"),
-            "award",
-            "variable",
-            "var_total",
-            "var_frac",
-            "award_label",
-            "award_order",
-            "race",
-        )
-        out = comp if out is None else out.union(comp)
-    return out
+    ids = leading_institutions(facts, stem_codes, year, variable, top).withColumn("_leading", F.lit(True))
+    tagged = facts.join(F.broadcast(ids), "UNITID", "left").withColumn(
+        "institutions", F.when(F.col("_leading"), F.lit("leading")).otherwise(F.lit("rest"))
+    )
+    comp = composition(tagged, stem_codes, frequencies, [year], by=["institutions"])
+    return comp.select(
+        "institutions", "award", "variable", "var_total", "var_frac", "award_label", "award_order", "race"
+    )
 
 
 def run_leading_institutions_composition(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
