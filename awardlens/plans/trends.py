@@ -162,10 +162,27 @@ def stem_share_trend(
     check: bool = True,
 ) -> DataFrame:
     """One race total's share of STEM core awards per award level and year, with labels and decoding."""
+    return stem_share_panels(facts, stem_codes, frequencies, [variable], first_year, last_year, check)
+
+
+def stem_share_panels(
+    facts: DataFrame,
+    stem_codes: DataFrame,
+    frequencies: DataFrame,
+    variables: Sequence[str] | None = None,
+    first_year: int = PANEL_FIRST_YEAR,
+    last_year: int = PANEL_LAST_YEAR,
+    check: bool = True,
+) -> DataFrame:
+    """The STEM share trend of several race totals (all nine if None) at once: one panel per race group.
+
+    The panel is summed once for all variables; shares are always over all nine race totals.
+    """
+    variables = list(variables) if variables is not None else race_total_columns()
     kept = keep_codes(panel_facts(facts, first_year, last_year, check), "cip", stem_code_list(stem_codes))
-    shares = panel_shares(kept, race_total_columns()).where(F.col("variable") == variable)
+    shares = panel_shares(kept, race_total_columns()).where(F.col("variable").isin(variables))
     labelled = lookup(shares, trend_labels(frequencies), ["year", "award"], ["year", "codevalue"])
-    decoded = lookup(labelled, demographic_key(facts.sparkSession, [variable]), ["variable"], ["variable"])
+    decoded = lookup(labelled, demographic_key(facts.sparkSession, variables), ["variable"], ["variable"])
     return decoded.select(
         "award", "year", "variable", "TTl", "sum_frac", "valuelabel", "label_order", "race", "sex", "combined"
     )
@@ -247,6 +264,12 @@ def run_stem_share_trend(spark: SparkSession, folder: str, variable: str = "CBKA
     return stem_share_trend(facts, t.stem_codes, t.frequencies, variable, check=False)
 
 
+def run_stem_share_trend_by_race(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    facts = panel_source(t.completions, PANEL_FIRST_YEAR, PANEL_LAST_YEAR)
+    return stem_share_panels(facts, t.stem_codes, t.frequencies, None, check=False)
+
+
 def run_stem_fraction_by_race(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     facts = current_facts(t.completions, majornum=1, awards=CORE_AWARD_CODES)
@@ -313,13 +336,19 @@ SELECT s.award, s.year, s.variable, s.TTl, s.sum_frac,
        l.valuelabel
 FROM chosen s LEFT JOIN labels l ON l.year = s.year AND l.codevalue = s.award"""
 
-STEM_SHARE_TREND_SQL = f"""WITH {CURRENT_FACTS_CTE}, {AWARD_KEY_CTE}, {STEM_CTE}, {_KEPT}, {_LABELS},
+def _stem_share_trend_sql(variable_filter: str) -> str:
+    return f"""WITH {CURRENT_FACTS_CTE}, {AWARD_KEY_CTE}, {STEM_CTE}, {_KEPT}, {_LABELS},
 {_share_sql("kept WHERE year BETWEEN 2011 AND 2022 AND cip IN (SELECT cip FROM stem)", race_total_columns())}
 SELECT s.award, s.year, s.variable, s.TTl, s.sum_frac, l.valuelabel, l.label_order,
        {race_sql('s.variable')} AS race, {sex_sql('s.variable')} AS sex,
        {race_sql('s.variable')} || '_' || {sex_sql('s.variable')} AS combined
 FROM shares s LEFT JOIN labels l ON l.year = s.year AND l.codevalue = s.award
-WHERE s.variable = 'CBKAAT'"""
+{variable_filter}"""
+
+
+STEM_SHARE_TREND_SQL = _stem_share_trend_sql("WHERE s.variable = 'CBKAAT'")
+
+STEM_SHARE_TREND_BY_RACE_SQL = _stem_share_trend_sql("")
 
 STEM_FRACTION_BY_RACE_SQL = f"""WITH {CURRENT_FACTS_CTE}, {STEM_CTE}, {_KEPT},
 flagged AS (SELECT *, cip IN (SELECT cip FROM stem) AS is_stem FROM kept),

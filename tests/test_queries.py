@@ -63,6 +63,7 @@ CASES = [
     ("institutions", "leading_institutions_composition"),
     ("census", "census_representation_gap_by_year"),
     ("fields", "stem_family_composition"),
+    ("trends", "stem_share_trend_by_race"),
 ]
 
 
