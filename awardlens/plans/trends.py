@@ -74,12 +74,19 @@ def panel_facts(
     return facts_in_years(core_first_majors(facts), first_year, last_year, check)
 
 
-def panel_source(completions: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def panel_source(
+    completions: DataFrame, first_year: int, last_year: int, cip_codes: DataFrame | None = None
+) -> DataFrame:
     """Current facts a panel keeps, filtered before the revision shuffle, after checking every year has
-    kept rows (a pruned scan of the raw rows, which have the same years)."""
+    kept rows (a pruned scan of the raw rows, which have the same years). ``cip_codes`` (a ``cip`` table
+    of a bounded code domain, such as the STEM list) also restricts the fields before the shuffle."""
     require_years(core_first_majors(with_canonical_codes(completions)), first_year, last_year)
     return current_facts(
-        completions, years=range(first_year, last_year + 1), majornum=1, awards=CORE_AWARD_CODES
+        completions,
+        years=range(first_year, last_year + 1),
+        majornum=1,
+        awards=CORE_AWARD_CODES,
+        cip_codes=cip_codes,
     )
 
 
@@ -260,13 +267,13 @@ def run_sex_split_trend(spark: SparkSession, folder: str, race: str = "BKAA") ->
 
 def run_stem_share_trend(spark: SparkSession, folder: str, variable: str = "CBKAAT") -> DataFrame:
     t = load_tables(spark, folder)
-    facts = panel_source(t.completions, PANEL_FIRST_YEAR, PANEL_LAST_YEAR)
+    facts = panel_source(t.completions, PANEL_FIRST_YEAR, PANEL_LAST_YEAR, stem_code_list(t.stem_codes))
     return stem_share_trend(facts, t.stem_codes, t.frequencies, variable, check=False)
 
 
 def run_stem_share_trend_by_race(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    facts = panel_source(t.completions, PANEL_FIRST_YEAR, PANEL_LAST_YEAR)
+    facts = panel_source(t.completions, PANEL_FIRST_YEAR, PANEL_LAST_YEAR, stem_code_list(t.stem_codes))
     return stem_share_panels(facts, t.stem_codes, t.frequencies, None, check=False)
 
 
