@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from awardlens.functions.codes import position_in, try_divide
@@ -195,6 +195,26 @@ def stem_share_panels(
     )
 
 
+def stem_share_change(
+    panels: DataFrame, first_year: int = PANEL_FIRST_YEAR, last_year: int = PANEL_LAST_YEAR
+) -> DataFrame:
+    """Per award code and race total: STEM share in ``first_year`` and ``last_year`` and the change.
+
+    ``panels`` is the output of ``stem_share_panels``; the label is that of ``last_year``. Columns: award,
+    variable, race, valuelabel, first_share, last_share, change (NULL when either share is NULL).
+    """
+
+    def at(year: int, c: str) -> Column:
+        return F.max(F.when(F.col("year") == year, F.col(c)))
+
+    per = panels.groupBy("award", "variable", "race").agg(
+        at(last_year, "valuelabel").alias("valuelabel"),
+        at(first_year, "sum_frac").alias("first_share"),
+        at(last_year, "sum_frac").alias("last_share"),
+    )
+    return per.withColumn("change", F.col("last_share") - F.col("first_share"))
+
+
 def stem_fraction_by_race(facts: DataFrame, stem_codes: DataFrame) -> DataFrame:
     """Per award, year and race total: all core awards, those in STEM fields, and the STEM fraction."""
     kept = flag_codes(core_first_majors(facts), "cip", stem_code_list(stem_codes), "_stem")
@@ -277,6 +297,10 @@ def run_stem_share_trend_by_race(spark: SparkSession, folder: str) -> DataFrame:
     return stem_share_panels(facts, t.stem_codes, t.frequencies, None, check=False)
 
 
+def run_stem_share_change(spark: SparkSession, folder: str) -> DataFrame:
+    return stem_share_change(run_stem_share_trend_by_race(spark, folder))
+
+
 def run_stem_fraction_by_race(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     facts = current_facts(t.completions, majornum=1, awards=CORE_AWARD_CODES)
@@ -357,6 +381,13 @@ STEM_SHARE_TREND_SQL = _stem_share_trend_sql("WHERE s.variable = 'CBKAAT'")
 
 STEM_SHARE_TREND_BY_RACE_SQL = _stem_share_trend_sql("")
 
+STEM_SHARE_CHANGE_SQL = f"""
+SELECT award, variable, race, max(valuelabel) FILTER (WHERE year = 2022) AS valuelabel,
+       max(sum_frac) FILTER (WHERE year = 2011) AS first_share,
+       max(sum_frac) FILTER (WHERE year = 2022) AS last_share,
+       max(sum_frac) FILTER (WHERE year = 2022) - max(sum_frac) FILTER (WHERE year = 2011) AS change
+FROM ({STEM_SHARE_TREND_BY_RACE_SQL}) GROUP BY award, variable, race"""
+
 STEM_FRACTION_BY_RACE_SQL = f"""WITH {CURRENT_FACTS_CTE}, {STEM_CTE}, {_KEPT},
 flagged AS (SELECT *, cip IN (SELECT cip FROM stem) AS is_stem FROM kept),
 long AS ({_unpivot("flagged", "award, year, is_stem", race_total_columns())})

@@ -64,6 +64,7 @@ CASES = [
     ("census", "census_representation_gap_by_year"),
     ("fields", "stem_family_composition"),
     ("trends", "stem_share_trend_by_race"),
+    ("trends", "stem_share_change"),
 ]
 
 
