@@ -102,6 +102,14 @@ def run_hash_rarefied_counts(
     return hash_rarefied_counts(one_year(load_tables(spark, folder), year), depth, seed)
 
 
+def run_hash_rarefied_counts_by_year(
+    spark: SparkSession, folder: str, depth: int | None = RAREFACTION_DEPTH, seed: int = 0
+) -> DataFrame:
+    t = load_tables(spark, folder)
+    comp = composition(stem_facts(t, None), t.stem_codes, t.frequencies, None)
+    return hash_rarefied_counts(comp, depth, seed, by_year=True)
+
+
 def run_rarefied_counts_by_year(
     spark: SparkSession, folder: str, depth: int | None = RAREFACTION_DEPTH, seed: int = 0
 ) -> DataFrame:
@@ -110,27 +118,38 @@ def run_rarefied_counts_by_year(
     return rarefied_counts(comp, depth, seed, by_year=True)
 
 
-def hash_rarefied_counts_sql(depth: int = RAREFACTION_DEPTH, seed: int = 0, year: int = DEFAULT_YEAR) -> str:
-    """DuckDB SQL of ``hash_rarefied_counts``: expand every unit, order each award's units by hash, keep the first."""
+def hash_rarefied_counts_sql(
+    depth: int = RAREFACTION_DEPTH, seed: int = 0, year: int = DEFAULT_YEAR, by_year: bool = False
+) -> str:
+    """DuckDB SQL of ``hash_rarefied_counts``: expand every unit, order each award's units by hash, keep the first.
+
+    With ``by_year``, every report year is rarefied, each (year, award) being its own group.
+    """
+    g = "year, " if by_year else ""
+    gk = "CAST(year AS VARCHAR), " if by_year else ""
+    on = "c.year = {t}.year AND " if by_year else ""
     return (
-        composition_sql(f"year = {int(year)}", race_total_columns())
+        composition_sql("TRUE" if by_year else f"year = {int(year)}", race_total_columns())
         + f""",
 core AS (
-  SELECT award_label AS Award, variable AS var, CAST(coalesce(sum(var_total), 0) AS BIGINT) AS n
-  FROM comp WHERE award_label IN {sql_in(CORE_AWARDS)} GROUP BY award_label, variable
+  SELECT {g}award_label AS Award, variable AS var, CAST(coalesce(sum(var_total), 0) AS BIGINT) AS n
+  FROM comp WHERE award_label IN {sql_in(CORE_AWARDS)} GROUP BY {g}award_label, variable
 ),
-totals AS (SELECT Award, sum(n) AS total FROM core GROUP BY Award),
-units AS (SELECT Award, var, unnest(range(1, n + 1)) AS u FROM core WHERE n > 0),
+totals AS (SELECT {g}Award, sum(n) AS total FROM core GROUP BY {g}Award),
+units AS (SELECT {g}Award, var, unnest(range(1, n + 1)) AS u FROM core WHERE n > 0),
 ranked AS (
-  SELECT Award, var, row_number() OVER (
-    PARTITION BY Award ORDER BY md5(concat_ws('|', '{int(seed)}', Award, var, CAST(u AS VARCHAR))), var, u) AS rk
+  SELECT {g}Award, var, row_number() OVER (
+    PARTITION BY {g}Award ORDER BY md5(concat_ws('|', '{int(seed)}', {gk}Award, var, CAST(u AS VARCHAR))), var, u) AS rk
   FROM units
 ),
-picked AS (SELECT Award, var, count(*) AS k FROM ranked WHERE rk <= {int(depth)} GROUP BY Award, var)
-SELECT c.Award, c.var,
+picked AS (SELECT {g}Award, var, count(*) AS k FROM ranked WHERE rk <= {int(depth)} GROUP BY {g}Award, var)
+SELECT {"c.year, " if by_year else ""}c.Award, c.var,
        CAST(CASE WHEN t.total <= {int(depth)} THEN c.n ELSE coalesce(p.k, 0) END AS BIGINT) AS val
-FROM core c JOIN totals t ON c.Award = t.Award LEFT JOIN picked p ON c.Award = p.Award AND c.var = p.var"""
+FROM core c JOIN totals t ON {on.format(t="t")}c.Award = t.Award
+LEFT JOIN picked p ON {on.format(t="p")}c.Award = p.Award AND c.var = p.var"""
     )
 
 
 HASH_RAREFIED_COUNTS_SQL = hash_rarefied_counts_sql()
+
+HASH_RAREFIED_COUNTS_BY_YEAR_SQL = hash_rarefied_counts_sql(by_year=True)

@@ -65,6 +65,7 @@ CASES = [
     ("fields", "stem_family_composition"),
     ("trends", "stem_share_trend_by_race"),
     ("trends", "stem_share_change"),
+    ("rarefaction", "hash_rarefied_counts_by_year"),
 ]
 
 
@@ -134,6 +135,13 @@ def test_hash_rarefied_counts_below_the_group_totals(spark, sf01):
     assert any(n > 1000 for n in whole.values())
 
 
+def test_hash_rarefied_counts_by_year_below_the_group_totals(spark, sf01):
+    from awardlens.plans import rarefaction
+
+    df = rarefaction.run_hash_rarefied_counts_by_year(spark, sf01, depth=300, seed=4)
+    assert_matches_sql(df, sf01, rarefaction.hash_rarefied_counts_sql(300, 4, by_year=True))
+
+
 def test_rarefied_composition_shares_sum_to_one(spark, sf01):
     from awardlens.plans import rarefaction
 
