@@ -285,6 +285,13 @@ def run_sex_split_trend(spark: SparkSession, folder: str, race: str = "BKAA") ->
     return sex_split_trend(facts, t.frequencies, race, check=False)
 
 
+def run_stem_sex_split_trend(spark: SparkSession, folder: str, race: str = "BKAA") -> DataFrame:
+    """Men's and women's shares of STEM core awards per year for one race: the sex split on STEM fields only."""
+    t = load_tables(spark, folder)
+    facts = panel_source(t.completions, PANEL_FIRST_YEAR, PANEL_LAST_YEAR, stem_code_list(t.stem_codes))
+    return sex_split_trend(facts, t.frequencies, race, check=False)
+
+
 def run_stem_share_trend(spark: SparkSession, folder: str, variable: str = "CBKAAT") -> DataFrame:
     t = load_tables(spark, folder)
     facts = panel_source(t.completions, PANEL_FIRST_YEAR, PANEL_LAST_YEAR, stem_code_list(t.stem_codes))
@@ -357,8 +364,11 @@ SELECT s.award, s.year, s.variable, s.TTl, s.sum_frac, l.valuelabel, l.label_ord
 FROM shares s LEFT JOIN labels l ON l.year = s.year AND l.codevalue = s.award
 WHERE s.variable IN ('CBKAAM', 'CBKAAW')"""
 
-SEX_SPLIT_TREND_SQL = f"""WITH {CURRENT_FACTS_CTE}, {AWARD_KEY_CTE}, {_KEPT}, {_LABELS},
-{_share_sql("kept WHERE year BETWEEN 2011 AND 2022", sex_split_columns())},
+def _sex_split_trend_sql(stem_only: bool) -> str:
+    stem = f"{STEM_CTE}, " if stem_only else ""
+    source = "kept WHERE year BETWEEN 2011 AND 2022" + (" AND cip IN (SELECT cip FROM stem)" if stem_only else "")
+    return f"""WITH {CURRENT_FACTS_CTE}, {AWARD_KEY_CTE}, {stem}{_KEPT}, {_LABELS},
+{_share_sql(source, sex_split_columns())},
 chosen AS (SELECT * FROM shares WHERE variable IN ('CBKAAM', 'CBKAAW'))
 SELECT s.award, s.year, s.variable, s.TTl, s.sum_frac,
        CASE WHEN max(CASE WHEN variable = 'CBKAAM' THEN TTl END) OVER (PARTITION BY s.award, s.year) <> 0
@@ -367,6 +377,12 @@ SELECT s.award, s.year, s.variable, s.TTl, s.sum_frac,
        l.valuelabel
 FROM chosen s LEFT JOIN labels l ON l.year = s.year AND l.codevalue = s.award"""
 
+
+SEX_SPLIT_TREND_SQL = _sex_split_trend_sql(stem_only=False)
+
+STEM_SEX_SPLIT_TREND_SQL = _sex_split_trend_sql(stem_only=True)
+
+
 def _stem_share_trend_sql(variable_filter: str) -> str:
     return f"""WITH {CURRENT_FACTS_CTE}, {AWARD_KEY_CTE}, {STEM_CTE}, {_KEPT}, {_LABELS},
 {_share_sql("kept WHERE year BETWEEN 2011 AND 2022 AND cip IN (SELECT cip FROM stem)", race_total_columns())}

@@ -66,6 +66,7 @@ CASES = [
     ("trends", "stem_share_trend_by_race"),
     ("trends", "stem_share_change"),
     ("rarefaction", "hash_rarefied_counts_by_year"),
+    ("trends", "stem_sex_split_trend"),
 ]
 
 
