@@ -150,12 +150,14 @@ def rarefy_by_hash(
     (partial aggregates of at most 65,536 buckets a group), the bucket holding the ``depth``-th unit is
     found from running totals, and only that bucket's units are narrowed further, until few enough are
     left to order one by one. A group whose total is at most ``depth`` comes back unchanged; NULL counts
-    count as 0; ``depth=None`` uses the smallest group total. Work grows with the number of units.
+    count as 0 and a negative count raises ``ValueError``; ``depth=None`` uses the smallest group total. Work grows with the number of units.
     """
     shared_root(counts.sparkSession)
     groups = list(groups)
     rows = counts.select(*groups, category, F.coalesce(F.col(count), F.lit(0)).cast("long").alias("_n"))
-    totals = rows.groupBy(*groups).agg(F.sum("_n").alias("_total")).checkpoint()
+    totals = rows.groupBy(*groups).agg(F.sum("_n").alias("_total"), F.min("_n").alias("_least")).checkpoint()
+    if (totals.agg(F.min("_least")).first()[0] or 0) < 0:
+        raise ValueError("rarefaction counts must be non-negative")
     if depth is None:
         depth = int(totals.agg(F.min("_total")).first()[0] or 0)
     depth = int(depth)
@@ -185,7 +187,7 @@ def rarefy_by_hash(
             picked = picked.unionByName(part)
         drawn = picked.groupBy(*groups, category).agg(F.sum("_k").alias("_drawn"))
 
-    result = rows.join(small_side(totals), groups)
+    result = rows.join(small_side(totals.drop("_least")), groups)
     if drawn is not None:
         result = result.join(drawn, [*groups, category], "left")
     else:

@@ -193,3 +193,9 @@ def test_rarefy_by_hash_narrows_twice_on_large_groups(spark):
     df = spark.createDataFrame(rows, "g string, c string, n long")
     got = rarefy_by_hash(df, ["g"], "c", "n", 31_382, seed=2, final_units=2, units_per_chunk=40_000)
     assert {(r.g, r.c): r.val for r in got.collect()} == _hash_order_brute_force(rows, 31_382, 2)
+
+
+def test_rarefy_by_hash_rejects_negative_counts(spark):
+    df = spark.createDataFrame([("a", "x", 5), ("a", "y", -1)], "g string, c string, n long")
+    with pytest.raises(ValueError):
+        rarefy_by_hash(df, ["g"], "c", "n", 3)
