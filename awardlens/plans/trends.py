@@ -215,6 +215,33 @@ def stem_share_change(
     return per.withColumn("change", F.col("last_share") - F.col("first_share"))
 
 
+def family_share_trend(
+    facts: DataFrame,
+    stem_codes: DataFrame,
+    variable: str = "CBKAAT",
+    first_year: int = PANEL_FIRST_YEAR,
+    last_year: int = PANEL_LAST_YEAR,
+    check: bool = True,
+) -> DataFrame:
+    """One race total's share of STEM core awards per field family (two-digit series) and year.
+
+    Columns: family, year, variable, awards (the variable's sum), total (sum over the nine race totals),
+    share (NULL when total is 0). The panel is summed once per family and year with partial aggregation.
+    """
+    kept = keep_codes(panel_facts(facts, first_year, last_year, check), "cip", stem_code_list(stem_codes))
+    cols = present_columns(kept, race_total_columns())
+    sums = wide_sums(kept.withColumn("family", F.substring("cip", 1, 2)), ["family", "year"], cols)
+    total = sum((F.coalesce(F.col(c), F.lit(0)) for c in cols), F.lit(0).cast("long"))
+    return sums.select(
+        "family",
+        "year",
+        F.lit(variable).alias("variable"),
+        F.col(variable).alias("awards"),
+        total.alias("total"),
+        try_divide(F.col(variable), total).alias("share"),
+    )
+
+
 def stem_fraction_by_race(facts: DataFrame, stem_codes: DataFrame) -> DataFrame:
     """Per award, year and race total: all core awards, those in STEM fields, and the STEM fraction."""
     kept = flag_codes(core_first_majors(facts), "cip", stem_code_list(stem_codes), "_stem")
@@ -308,6 +335,12 @@ def run_stem_share_change(spark: SparkSession, folder: str) -> DataFrame:
     return stem_share_change(run_stem_share_trend_by_race(spark, folder))
 
 
+def run_family_share_trend(spark: SparkSession, folder: str, variable: str = "CBKAAT") -> DataFrame:
+    t = load_tables(spark, folder)
+    facts = panel_source(t.completions, PANEL_FIRST_YEAR, PANEL_LAST_YEAR, stem_code_list(t.stem_codes))
+    return family_share_trend(facts, t.stem_codes, variable, check=False)
+
+
 def run_stem_fraction_by_race(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     facts = current_facts(t.completions, majornum=1, awards=CORE_AWARD_CODES)
@@ -404,6 +437,15 @@ SELECT award, variable, race, max(valuelabel) FILTER (WHERE year = 2022) AS valu
        max(sum_frac) FILTER (WHERE year = 2022) - max(sum_frac) FILTER (WHERE year = 2011) AS change
 FROM ({STEM_SHARE_TREND_BY_RACE_SQL}) GROUP BY award, variable, race"""
 
+FAMILY_SHARE_TREND_SQL = f"""WITH {CURRENT_FACTS_CTE}, {STEM_CTE}, {_KEPT},
+fam AS (
+  SELECT substr(cip, 1, 2) AS family, year, CAST(sum(CBKAAT) AS BIGINT) AS awards,
+         CAST(sum({" + ".join(f"coalesce({c}, 0)" for c in race_total_columns())}) AS BIGINT) AS total
+  FROM kept WHERE year BETWEEN 2011 AND 2022 AND cip IN (SELECT cip FROM stem) GROUP BY substr(cip, 1, 2), year
+)
+SELECT family, year, 'CBKAAT' AS variable, awards, total, CASE WHEN total <> 0 THEN awards / total END AS share
+FROM fam"""
+
 STEM_FRACTION_BY_RACE_SQL = f"""WITH {CURRENT_FACTS_CTE}, {STEM_CTE}, {_KEPT},
 flagged AS (SELECT *, cip IN (SELECT cip FROM stem) AS is_stem FROM kept),
 long AS ({_unpivot("flagged", "award, year, is_stem", race_total_columns())})

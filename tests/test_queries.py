@@ -67,6 +67,7 @@ CASES = [
     ("trends", "stem_share_change"),
     ("rarefaction", "hash_rarefied_counts_by_year"),
     ("trends", "stem_sex_split_trend"),
+    ("trends", "family_share_trend"),
 ]
 
 
