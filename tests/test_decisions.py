@@ -104,3 +104,24 @@ def test_leading_institutions_break_ties_by_id_and_put_null_last(spark):
     codes = spark.createDataFrame([("14.0101", 14, "a")], "CIP_Code string, CIP_Series int, CIP_description string")
     assert [r.UNITID for r in leading_institutions(facts, codes, 2022, "CBKAAT", 2).collect()] == [1, 2]
     assert sorted(r.UNITID for r in leading_institutions(facts, codes, 2022, "CBKAAT", 10).collect()) == [1, 2, 3, 4]
+
+
+def test_share_change_needs_both_years_and_takes_the_last_label(spark):
+    from awardlens.plans.trends import stem_share_change
+
+    rows = [
+        ("05", 2011, "CBKAAT", "Black", "Bachelor's", 0.10),
+        ("05", 2016, "CBKAAT", "Black", "Bachelor's", 0.50),
+        ("05", 2022, "CBKAAT", "Black", "Bachelor's degree", 0.12),
+        ("07", 2022, "CBKAAT", "Black", "Master's degree", 0.20),
+        ("17", 2011, "CBKAAT", "Black", "Doctor's", None),
+        ("17", 2022, "CBKAAT", "Black", "PhD", 0.30),
+    ]
+    panels = spark.createDataFrame(
+        rows, "award string, year int, variable string, race string, valuelabel string, sum_frac double"
+    )
+    out = {r.award: r for r in stem_share_change(panels, 2011, 2022).collect()}
+    assert out["05"].valuelabel == "Bachelor's degree"
+    assert out["05"].change == pytest.approx(0.02)
+    assert out["07"].first_share is None and out["07"].change is None
+    assert out["17"].first_share is None and out["17"].last_share == pytest.approx(0.30) and out["17"].change is None
