@@ -125,3 +125,34 @@ def test_share_change_needs_both_years_and_takes_the_last_label(spark):
     assert out["05"].change == pytest.approx(0.02)
     assert out["07"].first_share is None and out["07"].change is None
     assert out["17"].first_share is None and out["17"].last_share == pytest.approx(0.30) and out["17"].change is None
+
+
+def test_family_share_counts_core_stem_first_majors_and_skips_null_cells(spark):
+    from awardlens.functions.vocab import race_total_columns
+    from awardlens.plans.trends import family_share_trend
+
+    cols = race_total_columns()
+    base = {c: 0 for c in cols}
+
+    def fact(cip, major, award, black, white):
+        counts = dict(base, CBKAAT=black, CWHITT=white)
+        return (1, cip, major, award, 2022, *[counts[c] for c in cols])
+
+    rows = [
+        fact("14.0101", 1, "05", 3, 7),
+        fact("14.0901", 1, "07", None, 10),
+        fact("14.0101", 2, "05", 50, 50),
+        fact("14.0101", 1, "02", 50, 50),
+        fact("11.0701", 1, "05", None, None),
+        fact("52.0201", 1, "05", 40, 0),
+    ]
+    schema = "UNITID long, cip string, MAJORNUM long, award string, year int, " + ", ".join(f"{c} long" for c in cols)
+    facts = spark.createDataFrame(rows, schema)
+    codes = spark.createDataFrame(
+        [("14.0101", 14, "a"), ("14.0901", 14, "b"), ("11.0701", 11, "c")],
+        "CIP_Code string, CIP_Series int, CIP_description string",
+    )
+    out = {r.family: r for r in family_share_trend(facts, codes, "CBKAAT", 2022, 2022, check=False).collect()}
+    assert set(out) == {"14", "11"}
+    assert (out["14"].awards, out["14"].total) == (3, 20) and out["14"].share == pytest.approx(0.15)
+    assert out["11"].awards is None and out["11"].total == 0 and out["11"].share is None
