@@ -13,12 +13,12 @@ from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from awardlens.llm.common import read_table, stage, text_or_empty
-from awardlens.llm.tokens import END_ID, Encoder, read_vocabulary
+from awardlens.llm.tokens import END_ID, shared_encoder
 
 SEQUENCE_TOKENS = 1024
 OPEN_WINDOWS = 32
@@ -92,14 +92,13 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _ARROW)], schema=_ARROW)
 
 
-def _pack(vocabulary: str, size: int, windows: int, shortest: int) -> callable:
+def _pack(encoder: Broadcast, size: int, windows: int, shortest: int) -> callable:
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = None, WindowPacker(size, windows, shortest)
+        packer = WindowPacker(size, windows, shortest)
         number, rows = TaskContext.get().partitionId() << 32, []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                encoder = encoder or Encoder(vocabulary)
-                ids = encoder.encode(text) + struct.pack("<I", END_ID)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.value.encode(batch.column(1).to_pylist())):
+                ids += struct.pack("<I", END_ID)
                 for sequence in packer.place(doc_id, 0, len(ids) // 4, ids):
                     rows += _rows(sequence, number, False)
                     number += 1
@@ -152,7 +151,7 @@ def pack_documents(
     text counts as empty; repeated rows are packed as often as they come; an empty table gives no rows.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_or_empty(text_column).alias("_text"))
-    pack = _pack(read_vocabulary(vocabulary), size, windows, shortest)
+    pack = _pack(shared_encoder(docs.sparkSession, vocabulary), size, windows, shortest)
     placed = stage(rows.mapInArrow(pack, f"{_PIECE}, open boolean"), "packed", compression="zstd")
     group = F.shiftright("sequence_id", 32).cast("long") / MERGED_PARTITIONS
     merged = (

@@ -21,11 +21,12 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyarrow import fs
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from awardlens.llm.common import read_table, stage, text_or_empty
-from awardlens.llm.tokens import END_ID, Encoder, read_vocabulary
+from awardlens.llm.tokens import END_ID, shared_encoder
 from awardlens.session import run_folder
 
 FRAME_TOKENS = 1 << 16
@@ -134,10 +135,10 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-def _writer(folder: str, vocabulary: str, frame_tokens: int, file_tokens: int) -> callable:
+def _writer(folder: str, encoder: Broadcast, frame_tokens: int, file_tokens: int) -> callable:
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open(folder)
-        encoder, writer, out, manifest = None, None, None, []
+        writer, out, manifest = None, None, []
 
         def close() -> None:
             writer.finish()
@@ -145,17 +146,17 @@ def _writer(folder: str, vocabulary: str, frame_tokens: int, file_tokens: int) -
             manifest[-1] |= {"documents": len(writer.docs), "tokens": writer.tokens}
 
         for batch in batches:
-            for order, doc_id, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            orders, doc_ids, texts = (batch.column(i).to_pylist() for i in range(3))
+            for order, doc_id, ids in zip(orders, doc_ids, encoder.value.encode(texts)):
                 if writer is None or writer.tokens >= file_tokens:
                     if writer is not None:
                         close()
-                    encoder = encoder or Encoder(vocabulary)
                     # Each attempt of a task writes files of its own; the manifest names those that count.
                     name = f"{uuid.uuid4().hex}.tokens.zst"
                     out = system.open_output_stream(f"{root}/{name}", compression=None)
                     writer = TokenFileWriter(out, frame_tokens)
                     manifest.append({"file": f"{folder}/{name}", "first": order})
-                writer.add(doc_id, encoder.encode(text) + struct.pack("<I", END_ID))
+                writer.add(doc_id, ids + struct.pack("<I", END_ID))
         if writer is not None:
             close()
             yield pa.RecordBatch.from_pylist(
@@ -192,7 +193,7 @@ def write_token_files(
         .sortWithinPartitions("_id", "_tie")
         .select(F.spark_partition_id().alias("_part"), "_id", "_text")
     )
-    write = _writer(folder, read_vocabulary(vocabulary), frame_tokens, file_tokens)
+    write = _writer(folder, shared_encoder(docs.sparkSession, vocabulary), frame_tokens, file_tokens)
     schema = "part int, file string, first int, documents long, tokens long"
     manifest = stage(ordered.mapInArrow(write, schema), "token-manifest")
     earlier = Window.orderBy("first", "part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file

@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -28,15 +31,18 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
+# Characters of text that are split into words at a time.
+_CHUNK = 1 << 20
+
+
 class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit bytes, the same as encoding each text whole.
 
     Most words of a corpus recur, so each distinct word is encoded once and remembered. The memory is
-    bounded: it holds two generations of at most ``remembered`` words, and words in use move to the newer.
+    bounded: it holds two generations of about ``remembered`` words, and words in use move to the newer.
     """
 
-    def __init__(self, vocabulary: str, remembered: int = 250_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
+    def __init__(self, vocabulary: str, remembered: int = 500_000):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remembered = remembered
@@ -44,26 +50,36 @@ class Encoder:
         self.old: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task for each core
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``; a text that spells a special token is encoded in one go."""
-        if any(s in text for s in self.special):
-            return self._encode([text])[0]
-        pieces = _PIECES.findall(text)
-        new, old = self.new, self.old
-        missing = [p for p in set(pieces) if p not in new]
-        if missing:
-            unknown = []
-            for p in missing:
-                if p in old:
-                    new[p] = old[p]
-                else:
-                    unknown.append(p)
-            if unknown:
-                new.update(zip(unknown, self._encode(unknown)))
-        ids = b"".join([new[p] for p in pieces])
-        if len(new) > self.remembered:
-            self.old, self.new = new, {}
-        return ids
+    def _learn(self, words: set[str]) -> None:
+        words -= self.new.keys()
+        for word in words & self.old.keys():
+            self.new[word] = self.old[word]
+        unknown = list(words - self.old.keys())
+        if unknown:
+            self.new.update(zip(unknown, self._encode(unknown)))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text in turn. A text that spells a special token is encoded in one go."""
+        start = 0
+        while start < len(texts):
+            end, characters = start, 0
+            while end < len(texts) and (end == start or characters + len(texts[end]) <= _CHUNK):
+                characters += len(texts[end])
+                end += 1
+            split = [None if any(s in t for s in self.special) else _PIECES.findall(t) for t in texts[start:end]]
+            self._learn(set().union(*filter(None, split)))
+            known = self.new.__getitem__
+            for text, pieces in zip(texts[start:end], split):
+                yield self._encode([text])[0] if pieces is None else b"".join(map(known, pieces))
+            if len(self.new) > self.remembered:
+                self.old, self.new = self.new, {}
+            start = end
+
+
+def shared_encoder(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """An encoder for tasks. Every worker process unpacks it once and keeps what it has learnt for later tasks."""
+    return spark.sparkContext.broadcast(Encoder(read_vocabulary(path)))

@@ -32,13 +32,13 @@ def encoder():
 @settings(max_examples=400, deadline=None)
 @given(text=st.text(alphabet=st.sampled_from("ab1,.'s \n\t\r\x0b\x1c\x85\xa0 　é漢🙂<|>")) | st.text())
 def test_words_encode_like_whole_texts(encoder, plain, text):
-    ids = encoder.encode(text)
+    (ids,) = encoder.encode([text])
     assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == plain(text)
 
 
 def test_special_token_in_a_text(encoder, plain):
     text = "one  <|endoftext|> two"
-    assert encoder.encode(text) == struct.pack(f"<{len(plain(text))}I", *plain(text))
+    assert next(encoder.encode([text])) == struct.pack(f"<{len(plain(text))}I", *plain(text))
 
 
 def test_files_round_trip(make_docs, odd_rows, plain, tmp_path):
