@@ -9,7 +9,9 @@ more than once starts over at its beginning.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -165,11 +167,35 @@ def count_taken(documents: DataFrame, pieces: DataFrame) -> DataFrame:
     return documents.join(taken, "_row", "left").drop("_row").withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 
-def cut_words(text: Column, start: Column, words: Column) -> Column:
+def cut_words(text: str, start: int, words: int) -> str:
     """``words`` words of ``text`` after the first ``start``, with the white space between them."""
-    skipped = F.concat(F.lit(r"^[\x20\x09-\x0D]*(?:"), F.lit(WORD), F.lit(r"[\x20\x09-\x0D]*){"), start, F.lit("}"))
-    taken = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*"), F.lit(WORD), F.lit("){"), words, F.lit("}"))
-    return F.regexp_substr(F.regexp_replace(text, skipped, F.lit("")), taken)
+    found = islice(re.finditer(WORD, text), start, start + words)
+    first = last = next(found)
+    for last in found:
+        pass
+    return text[first.start() : last.end()]
+
+
+def mixed_documents(docs: DataFrame, text_column: str = "text", **options) -> DataFrame:
+    """The documents of the mix, with the columns of ``docs``: each as often as the mix takes it.
+
+    Where a source's target ends within a document, only the words up to there are kept; a column ``n_chars``
+    is then set to the new length. ``options`` are those of ``mix_sources``.
+    """
+    keyed = stage(docs.withColumn("_key", F.monotonically_increasing_id()), "mix-documents")
+    documents, pieces = mix_sources(keyed, id_column="_key", text_column=text_column, **options)
+    runs = pieces.groupBy("_row", "repeat").agg(F.min("start").alias("_start"), F.sum("words").alias("_words"))
+    runs = runs.join(documents, "_row").select("_key", "_start", "_words", (F.col("_words") == F.col("size")).alias("_whole"))
+    taken = keyed.join(runs, "_key")
+
+    @F.pandas_udf("string")
+    def cut(text: pd.Series, start: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([cut_words(*x) for x in zip(text, start, words)])
+
+    part = taken.where("NOT _whole").withColumn(text_column, cut(text_column, "_start", "_words"))
+    if "n_chars" in docs.columns:
+        part = part.withColumn("n_chars", F.length(text_column).cast(docs.schema["n_chars"].dataType))
+    return taken.where("_whole").select(*docs.columns).unionByName(part.select(*docs.columns))
 
 
 def run_mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
