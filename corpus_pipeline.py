@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from awardlens.llm import exact_dedup, mixing, near_text, packing, quality
+from awardlens.llm import exact_dedup, mixing, near_text, packing, text_quality
 from awardlens.llm.common import read_table, stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the stored labels, does not reject."""
-    return quality.keep_good(docs, quality.fit_stored_labels(spark, folder))
+    return text_quality.keep_good(docs, text_quality.fit_stored_labels(spark, folder))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from awardlens.llm import language, language_model, quality
+from awardlens.llm import language, language_model, text_quality
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +46,7 @@ def test_held_out_languages_of_stored_documents(spark, sf01):
 
 def test_quality_of_stored_documents(spark, sf01):
     labels = spark.read.parquet(os.path.join(sf01, "labels.parquet"))
-    rows = quality.run_quality(spark, sf01).join(labels, "doc_id").collect()
+    rows = text_quality.run_quality(spark, sf01).join(labels, "doc_id").collect()
     clean = [r.kept for r in rows if r.quality == 1 and r.toxic == 0]
     assert sum(clean) > 0.97 * len(clean)
     assert sum(r.kept for r in rows if r.quality == 0) < 0.1 * sum(r.quality == 0 for r in rows)
@@ -54,10 +54,10 @@ def test_quality_of_stored_documents(spark, sf01):
 
 def test_quality_without_labels_and_with_odd_rows(make_docs, odd_rows):
     docs = make_docs(odd_rows, extra="_site_name")
-    model = quality.fit_quality(docs.limit(0), "text", F.lit(True))
-    assert quality.keep_good(docs, model, least=0.0).count() == len(odd_rows)
-    assert quality.keep_good(docs, model, least=0.0).columns == docs.columns
-    assert quality.keep_good(docs.limit(0), model).count() == 0
+    model = text_quality.fit_quality(docs.limit(0), "text", F.lit(True))
+    assert text_quality.keep_good(docs, model, least=0.0).count() == len(odd_rows)
+    assert text_quality.keep_good(docs, model, least=0.0).columns == docs.columns
+    assert text_quality.keep_good(docs.limit(0), model).count() == 0
 
 
 def test_sparse_sites_lean_on_the_corpus(spark):
@@ -70,7 +70,7 @@ def test_sparse_sites_lean_on_the_corpus(spark):
     rows = [("good", f"h{i}", "p") for i in range(10) for _ in range(300)]
     rows += [("bad", f"b{i}", "p") for i in range(10) for _ in range(300)] + [("bad", "few", "p"), ("bad", "b0", "new")]
     docs = spark.createDataFrame(rows, "text string, host string, path string")
-    got = quality.score_quality(docs, Fixed(), "text", F.col("host"), F.col("path"), ["host", "path"])
+    got = text_quality.score_quality(docs, Fixed(), "text", F.col("host"), F.col("path"), ["host", "path"])
     site = {(r.host, r.path): r._site for r in got.distinct().collect()}
     assert site["h0", "p"] > 0.85 and site["b0", "p"] < 0.15
     assert site["b0", "p"] < site["few", "p"] < 0.5 and site["b0", "new"] < site["few", "p"]
