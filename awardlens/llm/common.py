@@ -41,6 +41,16 @@ def word_count(column: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(column), F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def lowest_hashes(df: DataFrame, column: str, most: int, rows: int) -> DataFrame:
+    """At most ``most`` of the ``rows`` rows of ``df``: those whose values of ``column`` have the lowest hashes.
+
+    Only hashes in the part of their range that holds about twice as many rows are sorted.
+    """
+    order = F.xxhash64(column)
+    part = min(1.0, (2 * most + 100) / max(1, rows))
+    return df.where(order / F.lit(2.0**64) + 0.5 <= part).orderBy(order).limit(most)
+
+
 def spread(order: Column, buckets: int) -> Column:
     """Bucket number (0 to ``buckets`` - 1) of a uniform 64-bit hash; buckets keep the order of the hashes."""
     return F.least(F.floor((order / F.lit(2.0**64) + 0.5) * buckets), F.lit(buckets - 1)).cast("long")

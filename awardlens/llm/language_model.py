@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from awardlens.llm.common import read_table, stage, text_or_empty
+from awardlens.llm.common import lowest_hashes, read_table, stage, text_or_empty
 from awardlens.llm.language import fold
 
 FREQUENT_WORDS = 90
@@ -200,6 +200,9 @@ def score_documents(network: Network, documents: list[np.ndarray], width: int =
     found = np.zeros(len(documents) + 1)
     starts = np.vstack([np.ones((1, before.shape[1]), bool), owner[1:] != owner[:-1]])
     for t in range(0, len(before), WINDOW):
+        live = owner[t] >= 0
+        if not live.all():  # lanes that have ended drop out
+            before, after, owner, starts, state = (x[:, live] for x in (before, after, owner, starts, state))
         part = slice(t, t + WINDOW)
         states = _run_with_starts(network, before[part], state, starts[part])
         state = states[-1]
@@ -336,7 +339,7 @@ def fit_language_model(docs: DataFrame, text_column: str = "text") -> LanguageMo
         class_tokens[r["class"]], class_types[r["class"]] = r["n"], r["v"]
     network = Network.new(class_tokens)
     if class_tokens.sum():
-        first = texts.orderBy(F.xxhash64("text")).limit(FIRST_DOCS).collect()
+        first = lowest_hashes(texts, "text", FIRST_DOCS, int(class_tokens[0])).collect()
         network = train(network, [_classified(classes, words_of(r["text"])) for r in first], 0.01, epochs=3)
         learnt = texts.mapInArrow(_continue(network, classes, 0.002), "place int, weight double, tokens long")
         mean = learnt.groupBy("place").agg((F.sum("weight") / F.sum("tokens")).alias("weight")).toPandas()

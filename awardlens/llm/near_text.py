@@ -6,9 +6,9 @@ candidate pair is verified batch by batch of its signatures: as soon as the post
 similarity reaches the threshold is below a chosen miss probability, it is dropped. What survives is
 compared on the full sets.
 
-Candidates are taken in two steps so that a large group of copies never yields all its pairs. First each
-class is compared with the one class of its bands that looks most similar. Then only candidates that are
-still in different components are compared.
+A large group of copies never yields all its pairs. In each round a class is compared with just one class
+of another component, and the links found join components. When a round finds none, the candidates still in
+different components are compared.
 """
 
 from __future__ import annotations
@@ -192,7 +192,7 @@ def near_copies(
             F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.substring("_sig", i * width + 1, F.lit(width)))
         ).alias("_band", "_part"),
     ).select("_rep", F.xxhash64("_band", "_part").alias("_key"))
-    shared = banded.groupBy("_key").agg(F.min("_rep").alias("_first"), F.count(F.lit(1)).alias("_held")).where("_held > 1")
+    shared = banded.groupBy("_key").agg(F.count(F.lit(1)).alias("_held")).where("_held > 1")
     buckets = stage(banded.join(shared.drop("_held"), "_key"), "shared-bands")
 
     side = lambda x: classes.select(F.col("_rep").alias(x), F.col("_n").alias(f"_n{x}"), F.col("_sig").alias(f"_s{x}"))
@@ -214,15 +214,30 @@ def near_copies(
             f"{name}-links",
         )
 
-    stars = buckets.where("_rep <> _first").select(F.col("_first").alias("a"), F.col("_rep").alias("b")).distinct()
-    closest = survivors(stars).groupBy("b").agg(F.max_by("a", F.struct("_matches", -F.col("a"))).alias("a"))
-    links = linked(closest, "closest-pairs")
-
-    known = components(links).withColumnsRenamed({"node": "_rep", "component": "_component"})
-    parts = stage(
-        buckets.join(known, "_rep", "left").select("_key", "_rep", F.coalesce("_component", "_rep").alias("_component")),
-        "open-bands",
-    )
+    links, parts = None, buckets.withColumn("_component", F.col("_rep"))
+    while True:
+        # Every class is compared with one other: the first class of the lowest component in a band, and of
+        # those the one it shares most bands with. Links found join components, until none is found.
+        lowest = parts.groupBy("_key").agg(F.min(F.struct("_component", "_rep")).alias("_low"))
+        closest = (
+            parts.join(lowest, "_key")
+            .where("_component <> _low._component")
+            .groupBy(F.col("_rep").alias("b"), F.col("_low._rep").alias("a"))
+            .agg(F.count(F.lit(1)).alias("_shared"))
+            .groupBy("b")
+            .agg(F.max_by("a", F.struct("_shared", -F.col("a"))).alias("a"))
+        )
+        found = linked(survivors(closest).select("a", "b"), "closest-pairs")
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        known = components(links).withColumnsRenamed({"node": "_rep", "component": "_component"})
+        parts = stage(
+            buckets.join(known, "_rep", "left").select(
+                "_key", "_rep", F.coalesce("_component", "_rep").alias("_component")
+            ),
+            "open-bands",
+        )
     mixed = parts.groupBy("_key").agg(F.min("_component").alias("_x"), F.max("_component").alias("_y")).where("_x < _y")
     apart = parts.join(mixed.select("_key"), "_key")
     others = (
@@ -232,7 +247,8 @@ def near_copies(
         .select("a", "b")
         .distinct()
     )
-    links = links.unionByName(linked(survivors(others).select("a", "b"), "other-pairs"))
+    others = linked(survivors(others).select("a", "b"), "other-pairs")
+    links = others if links is None else links.unionByName(others)
 
     known = components(links).withColumnsRenamed({"node": "_rep", "component": "_component"})
     named = classes.select("_set", "_rep").join(known, "_rep", "left")

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from awardlens.llm.common import read_table, stage
+from awardlens.llm.common import lowest_hashes, read_table, stage
 
 # Bound of the sample of labelled documents that the text model is fitted on.
 TRAINING_DOCS = 20_000
@@ -104,13 +104,8 @@ def fit_quality(labelled: DataFrame, text_column: str, good: Column, most: int =
     ``good`` tells which documents are acceptable; rows where it is NULL are ignored. With no labelled
     document, or only one kind, every text gets the same probability.
     """
-    sample = stage(
-        labelled.select(F.col(text_column).alias("_text"), good.cast("int").alias("_good"))
-        .where("_good IS NOT NULL")
-        .orderBy(F.xxhash64("_text"), "_good")
-        .limit(most),
-        "quality-sample",
-    )
+    known = labelled.select(F.col(text_column).alias("_text"), good.cast("int").alias("_good")).where("_good IS NOT NULL")
+    sample = stage(lowest_hashes(known, "_text", most, known.count()), "quality-sample")
     rows, positive = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("_good"), F.lit(0))).first()
     base = (positive + 0.5) / (rows + 1)
     if positive in (0, rows):
