@@ -123,7 +123,7 @@ def year_from_name(name: str | Column, *, strict: bool = True) -> Column:
 
 def strip_one_cr(c: str | Column) -> Column:
     """The text with one trailing carriage return removed."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def strip_quotes(c: str | Column) -> Column:

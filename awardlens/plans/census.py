@@ -44,7 +44,7 @@ def composition_with_census(comp: DataFrame, baseline: DataFrame) -> DataFrame:
     bar_total = F.sum("var_total").over(Window.partitionBy("_bar"))
     return stacked.select(
         F.col("_code").alias("award"),
-        F.col("_bar").alias("Award"),
+        F.col("_bar").alias("award_label"),
         "variable",
         "var_total",
         "var_frac",
@@ -110,7 +110,7 @@ stacked AS (
   SELECT NULL AS acode, 'Census' AS alabel, census_variable AS variable,
          value * {float(US_POPULATION)} AS var_total, value AS var_frac FROM census_shares
 )
-SELECT acode AS award, alabel AS Award, variable, var_total, var_frac,
+SELECT acode AS award, alabel AS award_label, variable, var_total, var_frac,
        CASE WHEN alabel IS NOT NULL AND sum(var_total) OVER (PARTITION BY alabel) <> 0
             THEN var_total / sum(var_total) OVER (PARTITION BY alabel) END AS fill_share
 FROM stacked"""

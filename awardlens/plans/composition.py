@@ -8,7 +8,7 @@ or joined after the fact scan, so the plan's cost is one pass over the year's fa
 shuffle of ``current_facts``.
 
 Internally the short award label is ``award_label``; the public outputs name it ``Award`` next to the
-two-digit code ``award``.
+two-digit code ``award`` unless both are there: column names ignore case, so the label then stays ``award_label``.
 """
 
 from __future__ import annotations
@@ -120,7 +120,7 @@ def award_race_share(
     comp = composition(facts, stem_codes, frequencies, [year])
     return comp.select(
         "award", "variable", "var_total", "var_frac",
-        F.col("award_label").alias("Award"), "award_order", "race", "sex", "combined",
+        "award_label", "award_order", "race", "sex", "combined",
     )
 
 
@@ -221,7 +221,7 @@ def award_race_share_by_sex(
     comp = composition(facts, stem_codes, frequencies, [year], sex_split_columns())
     return comp.select(
         "award", "variable", "var_total", "var_frac",
-        F.col("award_label").alias("Award"), "award_order", "race", "sex",
+        "award_label", "award_order", "race", "sex",
     )
 
 
@@ -230,7 +230,7 @@ def award_race_share_all_years(facts: DataFrame, stem_codes: DataFrame, frequenc
     comp = composition(facts, stem_codes, frequencies, None)
     return comp.select(
         "year", "award", "variable", "var_total", "var_frac",
-        F.col("award_label").alias("Award"), "award_order", "race",
+        "award_label", "award_order", "race",
     )
 
 
@@ -362,17 +362,17 @@ COMPOSITION_2022_CTE = composition_sql("year = 2022", race_total_columns())
 
 AWARD_RACE_SHARE_SQL = (
     COMPOSITION_2022_CTE
-    + "\nSELECT award, variable, var_total, var_frac, award_label AS Award, award_order, race, sex, combined FROM comp"
+    + "\nSELECT award, variable, var_total, var_frac, award_label, award_order, race, sex, combined FROM comp"
 )
 
 AWARD_RACE_SHARE_BY_SEX_SQL = (
     composition_sql("year = 2022", sex_split_columns())
-    + "\nSELECT award, variable, var_total, var_frac, award_label AS Award, award_order, race, sex FROM comp"
+    + "\nSELECT award, variable, var_total, var_frac, award_label, award_order, race, sex FROM comp"
 )
 
 AWARD_RACE_SHARE_ALL_YEARS_SQL = (
     composition_sql("TRUE", race_total_columns())
-    + "\nSELECT year, award, variable, var_total, var_frac, award_label AS Award, award_order, race FROM comp"
+    + "\nSELECT year, award, variable, var_total, var_frac, award_label, award_order, race FROM comp"
 )
 
 STEM_LONG_SQL = f"""WITH {CURRENT_FACTS_CTE}, {STEM_CTE},

@@ -17,8 +17,8 @@ from awardlens.functions.vocab import race_total_columns
 from awardlens.operators.joins import keep_codes
 from awardlens.operators.revisions import latest_per_key
 from awardlens.plans.sql_common import CURRENT_FACTS_CTE
-from awardlens.session import run_folder
-from awardlens.sources.store import YearlyStore, years_present
+from awardlens.session import job_folder
+from awardlens.sources.store import YearlyStore, source_marks
 from awardlens.sources.tables import load_tables
 
 # Natural key of a fact: institution, canonical field, major number, canonical award level, report year.
@@ -103,11 +103,14 @@ def facts_in_years(facts: DataFrame, first_year: int, last_year: int, check: boo
 def run_completions_current(spark: SparkSession, folder: str) -> DataFrame:
     """Current facts of every year, written as one partition per year and read back from there.
 
-    Each run writes a new store and replaces every year it holds, so reruns never duplicate rows.
+    A rerun finds the store of the last run and replaces the years whose source rows have changed.
     """
     completions = load_tables(spark, folder).completions
-    store = YearlyStore(spark, run_folder(spark, "completions_current"))
-    store.write_years(current_facts(completions), years_present(completions))
+    store = YearlyStore(spark, job_folder(spark, "completions_current", folder))
+    marks = source_marks(completions)
+    stale = store.stale_years(marks)
+    if stale:
+        store.write_years(current_facts(completions, years=stale), stale, marks)
     stored = store.read().withColumn("year", F.col("year").cast("int"))
     return stored.select(*[c for c in CURRENT_COLUMNS if c in stored.columns])
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,26 +22,23 @@ from awardlens.plans.keys import demographic_key
 from awardlens.plans.rarefaction import rarefied_composition, rarefied_counts
 from awardlens.plans.trends import stem_share_trend
 from awardlens.plans.sql_common import CURRENT_FACTS_CTE, cip_sql, pad2_sql
-from awardlens.session import run_folder
+from awardlens.session import job_folder, run_folder
 from awardlens.sources.lines import HEADLINE_COUNTS, classify_lines, file_year_tags, parsed_rows, quarantined_lines
-from awardlens.sources.store import YearlyStore, years_present
+from awardlens.sources.store import YearlyStore, source_marks, years_present
 from awardlens.sources.tables import Tables, load_tables
 
 NEW_YEARS_LAST = 2024
 
 
 def load_extract_lines(lines: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Parse raw extract lines once, writing valid rows to ``root/parsed`` and bad lines to
+    """Parse raw extract lines, writing valid rows to ``root/parsed`` and bad lines to
     ``root/quarantine``; returns both tables as read back. Rerunning replaces both tables.
     """
     spark = lines.sparkSession
-    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_lines(lines)
     parsed_path, quarantine_path = os.path.join(root, "parsed"), os.path.join(root, "quarantine")
-    try:
-        parsed_rows(classified).write.mode("overwrite").parquet(parsed_path)
-        quarantined_lines(classified).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
+    parsed_rows(classified).write.mode("overwrite").parquet(parsed_path)
+    quarantined_lines(classified).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(parsed_path), spark.read.parquet(quarantine_path)
 
 
@@ -57,10 +53,11 @@ def parsed_as_facts(parsed: DataFrame) -> DataFrame:
 
 
 def yearly_store_write(completions: DataFrame, store: YearlyStore) -> DataFrame:
-    """Write current facts as one partition per year, skipping years already recorded; per-year summary."""
-    pending = [y for y in years_present(completions) if y not in store.recorded_years()]
+    """Write current facts as one partition per year, skipping years stored from the same rows; per-year summary."""
+    marks = source_marks(completions)
+    pending = store.stale_years(marks)
     if pending:
-        store.write_years(current_facts(completions, years=pending), pending)
+        store.write_years(current_facts(completions, years=pending), pending, marks)
     return store.year_summary()
 
 
@@ -145,19 +142,19 @@ def run_file_year_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_yearly_store_write(spark: SparkSession, folder: str) -> DataFrame:
-    store = YearlyStore(spark, run_folder(spark, "yearly_store"))
+    store = YearlyStore(spark, job_folder(spark, "yearly_store", folder))
     return yearly_store_write(load_tables(spark, folder).completions, store)
 
 
 def run_new_year_load(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
-    root = run_folder(spark, "new_year_load")
+    root = job_folder(spark, "new_year_load", folder)
     store = YearlyStore(spark, os.path.join(root, "store"))
     return new_year_load(t.completions, t.completion_lines, store, os.path.join(root, "extracts"))
 
 
 def run_stem_trend_report(spark: SparkSession, folder: str) -> DataFrame:
-    return stem_trend_report(load_tables(spark, folder), run_folder(spark, "stem_trend_report"))
+    return stem_trend_report(load_tables(spark, folder), job_folder(spark, "stem_trend_report", folder))
 
 
 def run_one_year_composition_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +164,7 @@ def run_one_year_composition_report(spark: SparkSession, folder: str) -> DataFra
 # ---------------------------------------------------------------------------------------------------------
 # DuckDB SQL stating the parse of the raw extract lines.
 
-_LINES_CTE = r"""l AS (SELECT *, regexp_replace(line, '\r$', '') AS text FROM completion_lines),
+_LINES_CTE = r"""l AS (SELECT *, regexp_replace(line, '\r\z', '') AS text FROM completion_lines),
 h AS (
   SELECT file_name, list_transform(string_split(text, ','), lambda x: trim(regexp_replace(x, '^"(.*)"$', '\1'))) AS hdr
   FROM l WHERE line_number = 1
@@ -217,7 +214,7 @@ BAD_LINE_QUARANTINE_SQL = (
 FILE_YEAR_TAGS_SQL = r"""
 SELECT file_name, CAST(regexp_extract(lower(file_name), '^c([0-9]{4})', 1) AS INTEGER) AS year,
        count(*) AS lines,
-       count(*) FILTER (WHERE line_number > 1 AND regexp_replace(line, '\r$', '') <> '') AS data_lines
+       count(*) FILTER (WHERE line_number > 1 AND regexp_replace(line, '\r\z', '') <> '') AS data_lines
 FROM completion_lines GROUP BY file_name"""
 
 YEARLY_STORE_WRITE_SQL = f"""WITH {CURRENT_FACTS_CTE}

@@ -177,7 +177,7 @@ def code_book_coverage(completions: DataFrame, frequencies: DataFrame) -> DataFr
         "year",
         "award",
         F.coalesce(F.col("_hit"), F.lit(False)).alias("labelled"),
-        F.col("_label").alias("Award"),
+        F.col("_label").alias("award_label"),
         "rows",
     )
 
@@ -188,7 +188,7 @@ def award_levels_present(completions: DataFrame, frequencies: DataFrame) -> Data
         "year", "codevalue", "valuelabel", F.col("Award").alias("_label")
     )
     joined = lookup(_awards_in_completions(completions), labels, ["year", "award"], ["year", "codevalue"])
-    return joined.select("year", "award", "valuelabel", F.col("_label").alias("Award"), "first_major_rows")
+    return joined.select("year", "award", "valuelabel", F.col("_label").alias("award_label"), "first_major_rows")
 
 
 def run_sex_split_mismatches(spark: SparkSession, folder: str) -> DataFrame:

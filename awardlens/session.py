@@ -7,6 +7,7 @@ recomputed from them. Only a local session without that setting gets a fresh tem
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -32,6 +33,33 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "awardlens", job, uuid.uuid4().hex)
 
 
+def job_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of ``job`` over the tables in ``source``: the same in every run, so a rerun finds the last one."""
+    return os.path.join(shared_root(spark), "awardlens", job, hashlib.sha256(source.encode()).hexdigest()[:16])
+
+
+def continued_batch(spark: SparkSession, root: str, batches: str, batch_id: int) -> int:
+    """Number of a micro-batch over the whole life of the tables under ``root``.
+
+    A streaming query whose progress starts anew counts its batches from 0 again. Each query (told apart by
+    its id, which its progress folder keeps) is therefore given the first number after those already stored
+    in ``batches`` (folders ``batch_id=<n>``), noted as a folder name under ``root/queries``.
+    """
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    jvm = spark.sparkContext._jvm
+    queries, stored = (jvm.org.apache.hadoop.fs.Path(p) for p in (os.path.join(root, "queries"), batches))
+    fs = queries.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = lambda path: [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    for name in names(queries):
+        first, _, of = name.partition("_")
+        if of == query:
+            return int(first) + int(batch_id)
+    numbers = [int(n.partition("=")[2]) for n in names(stored) if n.startswith("batch_id=")]
+    first = max(numbers, default=-1) + 1
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(queries, f"{first}_{query}"))
+    return first + int(batch_id)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -2,8 +2,9 @@
 
 A write replaces whole year partitions (dynamic partition overwrite), so rewriting one year never
 touches the others and a rerun never duplicates rows. After the data of a set of years is committed, a
-small ledger records them (year, rows, awards). A run that stops part-way is resumed by writing only the
-years the ledger lacks; a year whose data was committed but not yet recorded is simply written again,
+small ledger records them (year, rows, awards and a mark of the source rows they were made of). A run that
+stops part-way is resumed by writing only the years the ledger lacks; a year whose source rows have changed
+since is written again. A year whose data was committed but not yet recorded is simply written again,
 which replaces it with the same rows.
 """
 
@@ -22,6 +23,7 @@ LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("rows", T.LongType()),
         T.StructField("awards", T.LongType()),
+        T.StructField("mark", T.StringType()),
         T.StructField("year", T.IntegerType()),
     ]
 )
@@ -36,19 +38,32 @@ class YearlyStore:
         self.facts_path = os.path.join(root, "facts")
         self.ledger_path = os.path.join(root, "ledger")
 
-    def recorded_years(self) -> set[int]:
-        """Years whose partitions were written completely (the ledger has at most one row per year)."""
+    def recorded_marks(self) -> dict[int, str | None]:
+        """Years whose partitions were written completely, with the marks of their source rows."""
         if not path_exists(self.spark, self.ledger_path):
-            return set()
+            return {}
         ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        return {r[0] for r in ledger.select("year").distinct().collect()}
+        return {r[0]: r[1] for r in ledger.select("year", "mark").collect()}
+
+    def recorded_years(self) -> set[int]:
+        """Years whose partitions were written completely (the ledger has at most one row per year)."""
+        return set(self.recorded_marks())
 
-    def write_years(self, facts: DataFrame, years: Iterable[int]) -> None:
+    def stale_years(self, marks: dict[int, str]) -> list[int]:
+        """Years of ``marks`` that are not stored yet, or were made of other source rows.
+
+        A year recorded without a mark was not made from this source and is left as it is.
+        """
+        recorded = self.recorded_marks()
+        return sorted(y for y, mark in marks.items() if recorded.get(y, "") not in (mark, None))
+
+    def write_years(self, facts: DataFrame, years: Iterable[int], marks: dict[int, str] | None = None) -> None:
         """Replace the partitions of ``years`` with the rows of ``facts`` in those years, then record them."""
         years = sorted(set(int(y) for y in years))
         if not years:
             return
-        rows = facts.where(F.col("year").isin(years))
+        # Rows of a year are brought together, and large years split, so files follow the size of the data.
+        rows = facts.where(F.col("year").isin(years)).hint("rebalance", "year")
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -62,10 +77,13 @@ class YearlyStore:
         present = {r[0] for r in summary.select("year").collect()}
         empty = [y for y in years if y not in present]
         if empty:
-            fill = self.spark.createDataFrame([(0, None, y) for y in empty], LEDGER_SCHEMA)
+            fill = self.spark.createDataFrame([(0, None, None, y) for y in empty], LEDGER_SCHEMA).drop("mark")
             summary = summary.select("rows", "awards", "year").unionByName(fill)
+        noted = self.spark.createDataFrame([(y, (marks or {}).get(y)) for y in years], "year int, mark string")
         (
-            summary.select("rows", "awards", F.col("year").cast("int"))
+            summary.withColumn("year", F.col("year").cast("int"))
+            .join(noted, "year")
+            .select("rows", "awards", "mark", "year")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year")
@@ -87,6 +105,13 @@ class YearlyStore:
         )
 
 
+def source_marks(df: DataFrame) -> dict[int, str]:
+    """A mark for each report year of ``df``: the number of its rows and the sum of their hashes."""
+    row_hash = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    marks = df.where("year IS NOT NULL").groupBy("year").agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("h"))
+    return {int(r["year"]): f"{r['n']}:{r['h']}" for r in marks.collect()}
+
+
 def years_present(df: DataFrame) -> list[int]:
     """Distinct report years of ``df`` (reads only the year column)."""
     return sorted(int(r[0]) for r in df.select("year").distinct().collect() if r[0] is not None)

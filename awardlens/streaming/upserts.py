@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from awardlens.operators.revisions import latest_per_key
 from awardlens.plans.facts import CURRENT_COLUMNS, FACT_KEY, REVISION_ORDER, with_canonical_codes
-from awardlens.session import path_exists
+from awardlens.session import continued_batch, path_exists
 
 # Raw code columns are kept so that rows extracted at the same instant order the same way as in batch.
 STORED_COLUMNS = CURRENT_COLUMNS + ["CIPCODE", "AWLEVEL"]
@@ -39,7 +39,8 @@ class UpsertStore:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the table; safe to run again for the same batch id."""
         spark = batch.sparkSession
-        staged = os.path.join(self.root, "staging", f"batch_id={int(batch_id)}")
+        staging = os.path.join(self.root, "staging")
+        staged = os.path.join(staging, f"batch_id={continued_batch(spark, self.root, staging, batch_id)}")
         if not path_exists(spark, os.path.join(staged, "_SUCCESS")):
             rows = with_canonical_codes(batch)
             present = set(rows.columns)

@@ -79,7 +79,7 @@ def test_one_year_composition(golden):
     assert got[("05", "CWHITT")] == (70, pytest.approx(0.7))
     assert got[("17", "CWHITT")] == (8, pytest.approx(0.8))
     assert got[("03", "C2MORT")] == (0, None)
-    labels = {r.award: r.Award for r in award_race_share(facts, codes, book, 2019).collect()}
+    labels = {r.award: r.award_label for r in award_race_share(facts, codes, book, 2019).collect()}
     assert labels["05"] == "Bachelors" and labels["17"] == "PhD"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 
-from conftest import rows_of
+from result_checks import rows_of
 
 from awardlens.plans.composition import composition, stem_facts
 from awardlens.plans.facts import current_facts

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from awardlens.plans.facts import current_facts
 from awardlens.plans.loads import load_extract_lines, new_year_load, parsed_as_facts, yearly_store_write
 from awardlens.sources.lines import classify_lines, parse_extract_lines
-from awardlens.sources.store import YearlyStore
+from awardlens.sources.store import YearlyStore, source_marks
 
 HEADER_A = "UNITID,CIPCODE,MAJORNUM,AWLEVEL,XCTOTALT,CTOTALT,CBKAAT,CBKAAM,CBKAAW"
 HEADER_B = "UNITID,CIPCODE,AWLEVEL,MAJORNUM,CTOTALT,XCTOTALT,CBKAAW,CBKAAM,CBKAAT"
@@ -102,3 +102,25 @@ def test_new_year_load_is_idempotent(spark, scratch, lines):
     second = sorted(new_year_load(completions, lines, store, os.path.join(scratch, "work")).collect())
     assert first == second
     assert {r.year: r.rows for r in first} == {2020: 1, 2021: 1, 2022: 1, 2023: 1, 2024: 1}
+
+
+def test_a_newer_revision_rewrites_its_year_only(spark, scratch):
+    key = (1, "11.0701", 1, "05")
+    rows = [(*key, 2020, "2021-01-01", 5, "a.csv"), (*key, 2021, "2022-01-01", 7, "b.csv")]
+    schema = "UNITID long, CIPCODE string, MAJORNUM int, AWLEVEL string, year int, at string, CTOTALT long, source_file string"
+    table = lambda rows: spark.createDataFrame(rows, schema).selectExpr("*", "timestamp(at) AS extracted_at").drop("at")
+    store = YearlyStore(spark, os.path.join(scratch, "revised"))
+    yearly_store_write(table(rows), store)
+    newer = table([*rows, (*key, 2020, "2021-06-01", 57, "a_rv.csv")])
+    assert store.stale_years(source_marks(newer)) == [2020]
+    summary = yearly_store_write(newer, store).collect()
+    assert sorted((r.year, r.rows, r.awards) for r in summary) == [(2020, 1, 57), (2021, 1, 7)]
+    assert store.stale_years(source_marks(newer)) == []
+
+
+def test_only_one_carriage_return_is_dropped(spark):
+    header = "UNITID,CIPCODE,MAJORNUM,AWLEVEL,CTOTALT"
+    lines = [(1, "c2023_a.csv", 1, header), (2, "c2023_a.csv", 2, "1,11.0701,1,05,3\r"), (3, "c2023_a.csv", 3, "1,11.0701,1,05,3\r\r")]
+    df = spark.createDataFrame(lines, "line_id long, file_name string, line_number int, line string")
+    reasons = {r.line_id: r.reason for r in classify_lines(df).collect()}
+    assert reasons == {2: None, 3: "bad_count"}

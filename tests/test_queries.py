@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import importlib
+import os
 
 import pytest
 
-from conftest import assert_matches_sql
+from result_checks import assert_matches_sql
 
+from awardlens.plans import census, composition, loads, quality
 from awardlens.sources.tables import load_tables
 
 # (module, query): the module holds run_<query> and <QUERY>_SQL beside each other.
@@ -153,3 +155,22 @@ def test_rarefied_composition_shares_sum_to_one(spark, sf01):
     for g in groups:
         assert sum(r.share for r in rows if r.award_group == g) == pytest.approx(1.0)
     assert not {r.race for r in rows} & {"MultiRacial", "PacificIslander", "UnknownRace"}
+
+
+@pytest.mark.parametrize(
+    "run",
+    [
+        composition.run_award_race_share,
+        composition.run_award_race_share_by_sex,
+        composition.run_award_race_share_all_years,
+        census.run_composition_with_census,
+        quality.run_code_book_coverage,
+        quality.run_award_levels_present,
+        loads.run_one_year_composition_report,
+    ],
+)
+def test_labelled_results_can_be_stored(spark, sf001, scratch, run):
+    path = os.path.join(scratch, "stored")
+    result = run(spark, sf001)
+    result.write.parquet(path)
+    assert spark.read.parquet(path).columns == result.columns

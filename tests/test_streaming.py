@@ -61,3 +61,21 @@ def test_upserts_keep_the_latest_revision_in_any_order(spark, scratch):
     got = sorted((r.UNITID, r.cip, r.CTOTALT) for r in store.table().collect())
     want = sorted((r.UNITID, r.cip, r.CTOTALT) for r in current_facts(rows).collect())
     assert got == want == [(1, "11.0701", 6), (2, "14.0901", 4)]
+
+
+def test_nothing_is_lost_when_progress_starts_anew_over_the_same_tables(spark, scratch):
+    rows = _rows(spark)
+    landing, again, root = (os.path.join(scratch, p) for p in ("landing", "again", "store"))
+    rows.where("CTOTALT IN (5, 3)").coalesce(1).write.parquet(landing)
+    upsert_completions(completions_stream(spark, landing, rows.schema), root, os.path.join(scratch, "first"), buckets=4)
+    rows.where("CTOTALT IN (6, 4)").coalesce(1).write.parquet(again)
+    store = upsert_completions(completions_stream(spark, again, rows.schema), root, os.path.join(scratch, "second"), 4)
+    assert sorted((r.UNITID, r.CTOTALT) for r in store.table().collect()) == [(1, 6), (2, 4)]
+
+    lines = _lines(spark)
+    landing, again, root = (os.path.join(scratch, p) for p in ("lines", "more", "ingest"))
+    lines.where("line_id < 20").coalesce(1).write.parquet(landing)
+    ingest_lines(line_stream(spark, landing), root, os.path.join(scratch, "third"))
+    lines.where("line_id >= 20").coalesce(1).write.parquet(again)
+    ingest = ingest_lines(line_stream(spark, again), root, os.path.join(scratch, "fourth"))
+    assert sorted(r.line_id for r in ingest.parsed().collect()) == [*range(2, 9), 22]
