@@ -214,7 +214,13 @@ def near_copies(
             f"{name}-links",
         )
 
-    links, parts = None, buckets.withColumn("_component", F.col("_rep"))
+    def joined(known: DataFrame | None, found: DataFrame) -> DataFrame:
+        """The components once the links ``found`` join those already known."""
+        if known is not None:
+            found = found.unionByName(known.select(F.col("_component").alias("a"), F.col("_rep").alias("b")))
+        return components(found).withColumnsRenamed({"node": "_rep", "component": "_component"})
+
+    known, parts = None, buckets.withColumn("_component", F.col("_rep"))
     while True:
         # Every class is compared with one other: the first class of the lowest component in a band, and of
         # those the one it shares most bands with. Links found join components, until none is found.
@@ -230,8 +236,7 @@ def near_copies(
         found = linked(survivors(closest).select("a", "b"), "closest-pairs")
         if found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        known = components(links).withColumnsRenamed({"node": "_rep", "component": "_component"})
+        known = joined(known, found)
         parts = stage(
             buckets.join(known, "_rep", "left").select(
                 "_key", "_rep", F.coalesce("_component", "_rep").alias("_component")
@@ -248,9 +253,8 @@ def near_copies(
         .distinct()
     )
     others = linked(survivors(others).select("a", "b"), "other-pairs")
-    links = others if links is None else links.unionByName(others)
-
-    known = components(links).withColumnsRenamed({"node": "_rep", "component": "_component"})
+    if known is None or not others.isEmpty():
+        known = joined(known, others)
     named = classes.select("_set", "_rep").join(known, "_rep", "left")
     return (
         signed.join(named, "_set", "left")
