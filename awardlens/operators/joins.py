@@ -1,9 +1,8 @@
 """Lookup and membership joins between fact tables and small code tables.
 
-A code table is broadcast only when its size is bounded: either by its code domain (canonical field codes
-are ``NN.NNNN``, so at most a million values; award codes per year are a few dozen) or by a row count
-checked at run time. Beyond the bound the join falls back to a shuffle join, where adaptive execution
-splits skewed partitions.
+A code table is broadcast only when its code domain bounds its size (canonical field codes are ``NN.NNNN``, so
+at most a million values; award codes per year are a few dozen). For any other table Spark chooses the join by
+its size in bytes.
 """
 
 from __future__ import annotations
@@ -13,19 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast after a run-time count.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check runs one count job over ``df``, so use it on sides that are cheap to count (a filtered,
-    pruned scan or an aggregate), not on raw facts.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def keep_codes(df: DataFrame, column: str, codes: DataFrame, code_column: str | None = None) -> DataFrame:
     """Rows of ``df`` whose ``column`` equals one of the codes (a semi join: rows are never repeated).
 

@@ -4,7 +4,7 @@ Groups of different size become comparable when each is subsampled to one depth.
 
 - ``rarefy`` (random draw): the counts are aggregated in Spark first (partial aggregation, one small
   shuffle); the draw then runs once per group in ``applyInPandas`` on that group's few category rows, so
-  its cost grows with the number of categories, never with the number of units.
+  its cost grows with the depth, never with the number of units in the group.
 - ``rarefy_by_hash`` (seeded hash order): every unit gets a hash and each group keeps its first units in
   hash order. Its result is exact and can be stated in SQL; its cost grows with the number of units,
   which are expanded and counted in parallel, never sorted whole within a group.
@@ -12,6 +12,7 @@ Groups of different size become comparable when each is subsampled to one depth.
 
 from __future__ import annotations
 
+import random
 import sys
 import zlib
 from collections.abc import Sequence
@@ -23,25 +24,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from awardlens.operators.joins import small_side
-from awardlens.session import shared_root
+from awardlens.session import stored
 
 # This module's functions run inside Python workers; they are shipped by value, so executors need
 # only pandas and NumPy, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# NumPy's hypergeometric generators need populations below this size.
-_HYPERGEOMETRIC_LIMIT = 10**9
-
-
 def _group_seed(seed: int, key: tuple) -> list[int]:
     return [int(seed) & 0xFFFFFFFF, zlib.crc32(repr(tuple(str(k) for k in key)).encode("utf-8"))]
 
 
 def draw_without_replacement(counts: np.ndarray, depth: int, rng: np.random.Generator) -> np.ndarray:
-    """Multivariate hypergeometric draw of ``depth`` units from categories holding ``counts`` units.
+    """How many of ``depth`` units drawn without replacement fall into each category of ``counts`` units.
 
-    A population no larger than ``depth`` is returned unchanged.
+    Distinct unit numbers are drawn and mapped to their categories, so time and memory follow ``depth``,
+    whatever the population. A population no larger than ``depth`` is returned unchanged.
     """
     counts = np.asarray(counts, dtype=np.int64)
     if (counts < 0).any():
@@ -49,10 +46,8 @@ def draw_without_replacement(counts: np.ndarray, depth: int, rng: np.random.Gene
     n = int(counts.sum())
     if n <= depth:
         return counts.copy()
-    if n < _HYPERGEOMETRIC_LIMIT:
-        return rng.multivariate_hypergeometric(counts, depth, method="marginals").astype(np.int64)
-    # Larger populations: pick unit numbers directly and map them to their categories.
-    picked = rng.choice(n, size=depth, replace=False)
+    units = random.Random(int(rng.integers(2**63))).sample(range(n), depth)
+    picked = np.fromiter(units, dtype=np.int64, count=depth)
     bins = np.searchsorted(np.cumsum(counts), picked, side="right")
     return np.bincount(bins, minlength=len(counts)).astype(np.int64)
 
@@ -152,10 +147,11 @@ def rarefy_by_hash(
     left to order one by one. A group whose total is at most ``depth`` comes back unchanged; NULL counts
     count as 0 and a negative count raises ``ValueError``; ``depth=None`` uses the smallest group total. Work grows with the number of units.
     """
-    shared_root(counts.sparkSession)
     groups = list(groups)
     rows = counts.select(*groups, category, F.coalesce(F.col(count), F.lit(0)).cast("long").alias("_n"))
-    totals = rows.groupBy(*groups).agg(F.sum("_n").alias("_total"), F.min("_n").alias("_least")).checkpoint()
+    totals = stored(
+        rows.groupBy(*groups).agg(F.sum("_n").alias("_total"), F.min("_n").alias("_least")), "rarefaction-totals"
+    )
     if (totals.agg(F.min("_least")).first()[0] or 0) < 0:
         raise ValueError("rarefaction counts must be non-negative")
     if depth is None:
@@ -175,7 +171,7 @@ def rarefy_by_hash(
             expected //= 16**DIGITS_PER_STEP
             state, before = _narrow(units, state, groups, category, width)
             taken.append(before)
-        candidates = units.join(small_side(state), groups).where(F.col("_h").startswith(F.col("_prefix")))
+        candidates = units.join(state, groups).where(F.col("_h").startswith(F.col("_prefix")))
         rank = F.row_number().over(Window.partitionBy(*groups).orderBy("_h", category, "_unit"))
         picked = (
             candidates.withColumn("_rank", rank)
@@ -187,7 +183,7 @@ def rarefy_by_hash(
             picked = picked.unionByName(part)
         drawn = picked.groupBy(*groups, category).agg(F.sum("_k").alias("_drawn"))
 
-    result = rows.join(small_side(totals.drop("_least")), groups)
+    result = rows.join(totals.drop("_least"), groups)
     if drawn is not None:
         result = result.join(drawn, [*groups, category], "left")
     else:
@@ -203,20 +199,17 @@ def _narrow(
 
     Returns the new state (the ``width``-digit bucket holding the ``_need``-th unit, and how many units
     are still needed from it) and the per-category counts of the buckets before it, which are all kept.
-    Both are small (one row per group, and per group and category) and are checkpointed, so later steps
+    Both are small (one row per group, and per group and category) and are stored, so later steps
     do not recompute this one.
     """
-    candidates = units.join(small_side(state), groups).where(F.col("_h").startswith(F.col("_prefix")))
-    per = (
-        candidates.groupBy(*groups, category, F.substring("_h", 1, width).alias("_bucket"))
-        .agg(F.count(F.lit(1)).alias("_k"))
-        .checkpoint()
-    )
+    candidates = units.join(state, groups).where(F.col("_h").startswith(F.col("_prefix")))
+    buckets_of = [*groups, category, F.substring("_h", 1, width).alias("_bucket")]
+    per = stored(candidates.groupBy(*buckets_of).agg(F.count(F.lit(1)).alias("_k")), "rarefaction-buckets")
     running = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     buckets = (
         per.groupBy(*groups, "_bucket")
         .agg(F.sum("_k").alias("_bk"))
-        .join(small_side(state.select(*groups, "_need")), groups)
+        .join(state.select(*groups, "_need"), groups)
         .withColumn("_cum", F.sum("_bk").over(running))
     )
     left = (F.col("_need") - F.col("_cum") + F.col("_bk")).alias("_left")
@@ -225,13 +218,12 @@ def _narrow(
         .groupBy(*groups)
         .agg(F.min_by(F.struct("_bucket", left), "_bucket").alias("_c"))
         .select(*groups, F.col("_c._bucket").alias("_prefix"), F.col("_c._left").alias("_need"))
-        .checkpoint()
     )
+    cut = stored(cut, "rarefaction-cuts")
     before = (
-        per.join(small_side(cut.select(*groups, F.col("_prefix").alias("_cut"))), groups)
+        per.join(cut.select(*groups, F.col("_prefix").alias("_cut")), groups)
         .where(F.col("_bucket") < F.col("_cut"))
         .groupBy(*groups, category)
         .agg(F.sum("_k").alias("_k"))
-        .checkpoint()
     )
-    return cut, before
+    return cut, stored(before, "rarefaction-taken")

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,6 +33,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "awardlens", job, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back.
+
+    Later steps start from the stored rows, and Spark knows their size in bytes when it chooses a join.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """The folder of ``job`` over the tables in ``source``: the same in every run, so a rerun finds the last one."""
     return os.path.join(shared_root(spark), "awardlens", job, hashlib.sha256(source.encode()).hexdigest()[:16])

@@ -10,8 +10,9 @@ text and cast to declared types, never inferred.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,49 +28,29 @@ COUNTS_TYPES: dict[str, T.DataType] = {"UNITID": T.LongType(), "MAJORNUM": T.Int
 def read_counts(spark: SparkSession, paths: Sequence[str], *, tag_year: bool = True) -> DataFrame:
     """Yearly completions CSV files stacked by column name, with declared types and ``year`` from the name.
 
-    Files are grouped by header layout: one job reads the first line of every file (the first row of the
-    split that starts at offset 0); each layout is then one CSV scan.
-    A column missing from a layout is NULL in its rows.
+    Each path is a file or a folder of part files that share a header. Only first lines are read to find the
+    headers; paths with the same one are then one CSV scan. A column missing from a layout is NULL in its rows,
+    and so is an empty cell. Text stays as written, blanks included.
     """
-    text = spark.read.text(list(paths)).select(
-        "value",
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_order"),
-    )
-    firsts = (
-        text.where(F.col("_start") == 0)
-        .groupBy("_path")
-        .agg(F.min_by("value", "_order").alias("_header"))
-        .collect()
-    )
-    layouts: dict[str, list[str]] = {}
-    for row in sorted(firsts, key=lambda r: r["_path"]):
-        layouts.setdefault((row["_header"] or "").strip().lstrip("\ufeff"), []).append(row["_path"])
+    if not paths:
+        raise ValueError("no files to read")
+    reader = lambda: spark.read.option("header", True).option("escape", '"')
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        layouts.setdefault(tuple(reader().csv(path).columns), []).append(path)
+
+    def typed(name: str) -> Column:
+        cell, clean = F.nullif(F.col(f"`{name}`"), F.lit("")), name.lstrip("\ufeff").strip()
+        return (cell.try_cast(COUNTS_TYPES[clean]) if clean in COUNTS_TYPES else cell).alias(clean)
+
     parts = []
-    for header, group in layouts.items():
-        names = [h.strip().strip('"') for h in header.split(",")]
+    for names, group in layouts.items():
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .csv(group)
-            .withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
-        )
-        df = df.select(
-            *[F.col(n).try_cast(COUNTS_TYPES[n]).alias(n) if n in COUNTS_TYPES else F.col(n) for n in names],
-            "source_file",
-        )
-        parts.append(df)
-    if not parts:
-        raise ValueError(f"no files among {list(paths)}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    if tag_year:
-        out = out.withColumn("year", year_from_name("source_file"))
-    return out
+        rows = reader().schema(schema).option("enforceSchema", False).csv(group)
+        source = F.regexp_extract("_metadata.file_path", r"([^/]+)(/part-[^/]+)?$", 1).alias("source_file")
+        parts.append(rows.select(*[typed(n) for n in names], source))
+    out = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+    return out.withColumn("year", year_from_name("source_file")) if tag_year else out
 
 
 def read_code_list(spark: SparkSession, path: str) -> DataFrame:

@@ -17,6 +17,7 @@ class Tables:
     frequencies: the code book (year, varname, codevalue, valuelabel, frequency).
     census_shares: population fraction per race total column.
     stem_codes: the damaged STEM field code list.
+    institution_attributes: name, sector and Carnegie class of institutions.
     """
 
     spark: SparkSession
@@ -49,6 +50,10 @@ class Tables:
     def stem_codes(self) -> DataFrame:
         return self.table("stem_codes")
 
+    @property
+    def institution_attributes(self) -> DataFrame:
+        return self.table("institution_attributes")
+
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:
     """Handles on the tables stored as ``<folder>/<name>.parquet``."""

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["completions", "completion_lines", "frequencies", "census_shares", "stem_codes"]
+TABLES = ["completions", "completion_lines", "frequencies", "census_shares", "stem_codes", "institution_attributes"]
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:

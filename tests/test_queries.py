@@ -70,6 +70,10 @@ CASES = [
     ("rarefaction", "hash_rarefied_counts_by_year"),
     ("trends", "stem_sex_split_trend"),
     ("trends", "family_share_trend"),
+    ("institution_types", "institution_type_composition"),
+    ("institution_types", "institution_peer_comparison"),
+    ("institution_types", "standardised_stem_rate"),
+    ("moved_fields", "moved_field_series"),
 ]
 
 
