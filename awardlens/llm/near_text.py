@@ -6,9 +6,9 @@ candidate pair is verified batch by batch of its signatures: as soon as the post
 similarity reaches the threshold is below a chosen miss probability, it is dropped. What survives is
 compared on the full sets.
 
-A large group of copies never yields all its pairs. In each round a class is compared with just one class
-of another component, and the links found join components. When a round finds none, the candidates still in
-different components are compared.
+A large group of copies never yields all its pairs. First every class is compared with just one other, and
+the links found join most of a group. Candidates still in different components then meet in blocks of bounded
+size: a task compares the classes of its block in memory and returns only the links that join components.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ BAND_HASHES = 6
 MISS_PROBABILITY = 1e-6
 # Minimum hashes that are compared at a time.
 BATCH_HASHES = 20
+# A shared band with more texts or shingles than this is compared in several blocks.
+BLOCK_TEXTS = 1024
+BLOCK_SHINGLES = 4_000_000
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype="uint64")
 
@@ -112,26 +115,118 @@ def _sign(size: int, bands: int, band_hashes: int) -> callable:
     return sign
 
 
-def _verify_signatures(similarity: float, miss: float, hashes: int, batch_hashes: int) -> callable:
-    """Keeps pairs whose signatures agree enough after every batch; adds the number of matches."""
-    steps = [(end, least_matches(end, similarity, miss)) for end in range(batch_hashes, hashes + 1, batch_hashes)]
+class _Verifier:
+    """Tells which pairs of signatures agree enough after every batch of their hashes."""
 
+    def __init__(self, similarity: float, miss: float, hashes: int, batch_hashes: int):
+        self.similarity, self.hashes = similarity, hashes
+        ends = range(batch_hashes, hashes + 1, batch_hashes)
+        self.steps = [(end, least_matches(end, similarity, miss)) for end in ends]
+
+    def sizes_fit(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes can be similar enough."""
+        return np.minimum(a, b) >= (self.similarity - 1e-9) * np.maximum(a, b)
+
+    def matrix(self, signatures: Iterable[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(signatures), dtype="<u4").reshape(-1, self.hashes)
+
+    def agreeing(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Numbers of the rows in which the signatures ``a`` and ``b`` agree enough."""
+        left, matches, start = np.arange(len(b)), np.zeros(len(b), dtype="int64"), 0
+        for end, least in self.steps:
+            matches[left] += (a[left, start:end] == b[left, start:end]).sum(axis=1)
+            left, start = left[matches[left] >= least], end
+        return left
+
+
+def _verify_pairs(verifier: _Verifier) -> callable:
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pairs in batches:
-            small, large = np.minimum(pairs["_na"], pairs["_nb"]), np.maximum(pairs["_na"], pairs["_nb"])
-            pairs = pairs[small >= (similarity - 1e-9) * large]
-            if not len(pairs):
-                continue
-            a, b = (np.frombuffer(b"".join(pairs[c]), dtype="<u4").reshape(-1, hashes) for c in ("_sa", "_sb"))
-            left, matches, start = np.arange(len(pairs)), np.zeros(len(pairs), dtype="int64"), 0
-            for end, least in steps:
-                matches[left] += (a[left, start:end] == b[left, start:end]).sum(axis=1)
-                left, start = left[matches[left] >= least], end
-            yield pd.DataFrame({"a": pairs["a"].to_numpy()[left], "b": pairs["b"].to_numpy()[left], "_matches": matches[left]})
+            pairs = pairs[verifier.sizes_fit(pairs["_na"], pairs["_nb"])]
+            if len(pairs):
+                yield pairs[["a", "b"]].iloc[verifier.agreeing(*(verifier.matrix(pairs[c]) for c in ("_sa", "_sb")))]
+
+    return verify
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of one block at a time. The first three columns name the block, and its rows come together."""
+    held = None
+    for batch in batches:
+        rows = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        if held:
+            rows = [np.concatenate(parts) for parts in zip(held, rows)]
+        names = np.stack(rows[:3])
+        cuts = [0, *(np.flatnonzero((names[:, 1:] != names[:, :-1]).any(axis=0)) + 1)]
+        for start, end in zip(cuts, cuts[1:]):
+            yield [column[start:end] for column in rows]
+        held = [column[cuts[-1] :] for column in rows]
+    if held and len(held[0]):
+        yield held
+
+
+_OPEN = pa.schema(
+    [("_key", "int64"), ("_i", "int64"), ("_j", "int64"), ("_rep", "int64"), ("_component", "int64")]
+    + [("_others", pa.list_(pa.int64()))]
+)
+
+
+def _verify_blocks(verifier: _Verifier) -> callable:
+    """Texts of a block that agree enough with one of another component, each with those that follow it.
+
+    A pair counts only in the first band that it shares.
+    """
+
+    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, i, j, own, rep, component, size, signatures in _blocks(batches):
+            signatures, others = verifier.matrix(signatures), {}
+            bands = signatures.reshape(len(rep), BANDS, BAND_HASHES)
+            for a in range(len(rep) - 1):
+                apart = (component[a + 1 :] != component[a]) & verifier.sizes_fit(size[a + 1 :], size[a])
+                if i[0] != j[0]:
+                    apart &= own[a + 1 :] != own[a]
+                b = np.flatnonzero(apart) + a + 1
+                b = b[verifier.agreeing(np.broadcast_to(signatures[a], (len(b), verifier.hashes)), signatures[b])]
+                b = b[(bands[b] == bands[a]).all(axis=2).argmax(axis=1) == key[0] & 31]
+                if len(b):
+                    others.setdefault(a, []).extend(rep[b].tolist())
+                    for x in b.tolist():
+                        others.setdefault(x, [])
+            if others:
+                at = np.fromiter(others, dtype="int64")
+                columns = [column[at] for column in (key, i, j, rep, component)] + [list(others.values())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _OPEN)], schema=_OPEN)
 
     return verify
 
 
+def _link_blocks(percent: int) -> callable:
+    """Links of similar sets within a block, as many as join its components."""
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, _, rep, component, others, sets in _blocks(batches):
+            sizes = np.array([len(s) // 8 for s in sets])
+            distinct, numbers = np.unique(np.frombuffer(b"".join(sets), dtype="uint64"), return_inverse=True)
+            sets, component, links = np.split(numbers, np.cumsum(sizes)[:-1]), component.copy(), []
+            held = np.zeros(len(distinct), dtype=bool)
+            for a in range(len(rep)):
+                b = np.flatnonzero((component != component[a]) & np.isin(rep, others[a])) if len(others[a]) else ()
+                if not len(b):
+                    continue
+                held[sets[a]] = True
+                starts = np.cumsum(sizes[b]) - sizes[b]
+                both = np.add.reduceat(held[np.concatenate([sets[x] for x in b])], starts, dtype="int64")
+                held[sets[a]] = False
+                for x in b[100 * both >= percent * (sizes[a] + sizes[b] - both)]:
+                    if component[x] != component[a]:
+                        links.append((rep[a], rep[x]))
+                        component[component == component[x]] = component[a]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c, "int64") for c in zip(*links)], names=["a", "b"])
+
+    return link
+
+
 def _sets(size: int) -> callable:
     def make(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
@@ -186,75 +281,76 @@ def near_copies(
         "text-classes",
     )
     width = 4 * BAND_HASHES
+    # The lowest five bits of a key tell the band.
     banded = classes.select(
         "_rep",
+        "_n",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.substring("_sig", i * width + 1, F.lit(width)))
         ).alias("_band", "_part"),
-    ).select("_rep", F.xxhash64("_band", "_part").alias("_key"))
+    ).select("_rep", "_n", F.shiftleft(F.xxhash64("_part"), 5).bitwiseOR(F.col("_band").cast("long")).alias("_key"))
     shared = banded.groupBy("_key").agg(F.count(F.lit(1)).alias("_held")).where("_held > 1")
     buckets = stage(banded.join(shared.drop("_held"), "_key"), "shared-bands")
 
+    verifier = _Verifier(similarity, miss, hashes, BATCH_HASHES)
+
+    def sets_of(ids: DataFrame, name: str) -> DataFrame:
+        """The full shingle sets of the texts with these ids."""
+        return stage(rows.join(ids.distinct(), "_id").mapInArrow(_sets(shingle_words), "_id long, _shingles binary"), name)
+
+    # Every class is compared with one other: of the first classes of its bands, the one it shares most bands with.
+    lowest = buckets.groupBy("_key").agg(F.min("_rep").alias("a"))
+    closest = (
+        buckets.join(lowest, "_key")
+        .where("_rep <> a")
+        .groupBy(F.col("_rep").alias("b"), "a")
+        .agg(F.count(F.lit(1)).alias("_shared"))
+        .groupBy("b")
+        .agg(F.max_by("a", F.struct("_shared", -F.col("a"))).alias("a"))
+    )
     side = lambda x: classes.select(F.col("_rep").alias(x), F.col("_n").alias(f"_n{x}"), F.col("_sig").alias(f"_s{x}"))
-    verify = _verify_signatures(similarity, miss, hashes, BATCH_HASHES)
-
-    def survivors(pairs: DataFrame) -> DataFrame:
-        return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(verify, "a long, b long, _matches long")
-
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs whose full sets are similar enough."""
-        pairs = stage(pairs, name)
-        used = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
-        sets = stage(
-            rows.join(used, "_id").mapInArrow(_sets(shingle_words), "_id long, _shingles binary"), f"{name}-sets"
-        )
-        shingles = lambda x: sets.select(F.col("_id").alias(x), F.col("_shingles").alias(f"_x{x}"))
-        return stage(
-            pairs.join(shingles("a"), "a").join(shingles("b"), "b").mapInPandas(_compare_sets(percent), "a long, b long"),
-            f"{name}-links",
-        )
-
-    def joined(known: DataFrame | None, found: DataFrame) -> DataFrame:
-        """The components once the links ``found`` join those already known."""
-        if known is not None:
-            found = found.unionByName(known.select(F.col("_component").alias("a"), F.col("_rep").alias("b")))
-        return components(found).withColumnsRenamed({"node": "_rep", "component": "_component"})
-
-    known, parts = None, buckets.withColumn("_component", F.col("_rep"))
-    while True:
-        # Every class is compared with one other: the first class of the lowest component in a band, and of
-        # those the one it shares most bands with. Links found join components, until none is found.
-        lowest = parts.groupBy("_key").agg(F.min(F.struct("_component", "_rep")).alias("_low"))
-        closest = (
-            parts.join(lowest, "_key")
-            .where("_component <> _low._component")
-            .groupBy(F.col("_rep").alias("b"), F.col("_low._rep").alias("a"))
-            .agg(F.count(F.lit(1)).alias("_shared"))
-            .groupBy("b")
-            .agg(F.max_by("a", F.struct("_shared", -F.col("a"))).alias("a"))
-        )
-        found = linked(survivors(closest).select("a", "b"), "closest-pairs")
-        if found.isEmpty():
-            break
-        known = joined(known, found)
-        parts = stage(
-            buckets.join(known, "_rep", "left").select(
-                "_key", "_rep", F.coalesce("_component", "_rep").alias("_component")
-            ),
-            "open-bands",
-        )
-    mixed = parts.groupBy("_key").agg(F.min("_component").alias("_x"), F.max("_component").alias("_y")).where("_x < _y")
-    apart = parts.join(mixed.select("_key"), "_key")
-    others = (
-        apart.select("_key", F.col("_rep").alias("a"), F.col("_component").alias("_ca"))
-        .join(apart.select("_key", F.col("_rep").alias("b"), F.col("_component").alias("_cb")), "_key")
-        .where("_ca < _cb")
-        .select("a", "b")
-        .distinct()
+    closest = stage(
+        closest.join(side("a"), "a").join(side("b"), "b").mapInPandas(_verify_pairs(verifier), "a long, b long"),
+        "closest-pairs",
+    )
+    sets = sets_of(closest.select(F.explode(F.array("a", "b")).alias("_id")), "closest-sets")
+    shingles = lambda x: sets.select(F.col("_id").alias(x), F.col("_shingles").alias(f"_x{x}"))
+    links = closest.join(shingles("a"), "a").join(shingles("b"), "b").mapInPandas(_compare_sets(percent), "a long, b long")
+    known = components(links).withColumnsRenamed({"node": "_rep", "component": "_component"})
+
+    # Bands that still hold several components are compared in blocks; a large one is cut into several.
+    parts = stage(
+        buckets.join(known, "_rep", "left").withColumn("_component", F.coalesce("_component", "_rep")), "open-bands"
+    )
+    cuts = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("_n") / BLOCK_SHINGLES))
+    mixed = (
+        parts.groupBy("_key")
+        .agg(F.min("_component").alias("_x"), F.max("_component").alias("_y"), cuts.alias("_cuts"))
+        .where("_x < _y")
+        .select("_key", "_cuts")
+    )
+    block = ["_key", "_i", "_j"]
+    in_blocks = lambda df: df.repartition(*block).sortWithinPartitions(*block)
+    apart = (
+        parts.join(mixed, "_key")
+        .withColumn("_own", F.pmod(F.xxhash64("_rep"), "_cuts"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_cuts") - 1)))
+        .withColumns({"_i": F.least("_own", "_other"), "_j": F.greatest("_own", "_other")})
+        .join(classes.select("_rep", "_sig"), "_rep")
+        .select(*block, "_own", "_rep", "_component", "_n", "_sig")
+    )
+    near = stage(
+        in_blocks(apart).mapInArrow(
+            _verify_blocks(verifier), "_key long, _i long, _j long, _rep long, _component long, _others array<long>"
+        ),
+        "near-texts",
     )
-    others = linked(survivors(others).select("a", "b"), "other-pairs")
-    if known is None or not others.isEmpty():
-        known = joined(known, others)
+    sets = sets_of(near.select(F.col("_rep").alias("_id")), "near-sets").withColumnRenamed("_id", "_rep")
+    compared = near.join(sets, "_rep").select(*block, "_rep", "_component", "_others", "_shingles")
+    links = stage(in_blocks(compared).mapInArrow(_link_blocks(percent), "a long, b long"), "near-links")
+    if not links.isEmpty():
+        links = links.unionByName(known.select(F.col("_component").alias("a"), F.col("_rep").alias("b")))
+        known = components(links).withColumnsRenamed({"node": "_rep", "component": "_component"})
     named = classes.select("_set", "_rep").join(known, "_rep", "left")
     return (
         signed.join(named, "_set", "left")
