@@ -43,7 +43,7 @@ def _edited(rng, words, edits):
     return " ".join(words)
 
 
-def test_near_copies_of_texts(make_docs, odd_rows):
+def test_near_copies_of_texts(make_docs, odd_rows, monkeypatch):
     rng = random.Random(11)
     rows = [r for r in odd_rows if r[0] is not None and r[0] != 205]
     for group in range(12):
@@ -65,6 +65,7 @@ def test_near_copies_of_texts(make_docs, odd_rows):
     roots = _roots(ids, links)
     got = near_text.near_copies(make_docs(rows, extra="component_id"), shingle_words=3, similarity=0.85)
     assert sorted(map(tuple, got.collect())) == [(i, len(sets[i]), roots[i], roots[i] == i) for i in ids]
+    monkeypatch.setattr(near_text, "BLOCK_TEXTS", 5)  # the larger bands are then cut into several blocks
     kept = near_text.drop_near_copies(make_docs(rows), shingle_words=3, similarity=0.85)
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in ids if roots[i] == i]
 
