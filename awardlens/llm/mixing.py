@@ -107,8 +107,9 @@ def mix_sources(
     """The mix of ``docs`` as two tables: documents and the pieces that the mix takes of them.
 
     Documents: the id, ``size`` (words), ``source_size``, ``target`` (of the source) and ``_row``, the
-    document's own key. Pieces: ``_row``, ``slot`` (place in the mix), ``repeat`` (0 the first time round),
-    ``start`` and ``words``. Sources are weighted in the order of their names' code points, NULL last. A NULL
+    document's own key. Pieces: ``_row``, ``slot`` (place in the mix), ``at`` (the source's words before the
+    piece, repeats counted: the order within a slot), ``repeat`` (0 the first time round), ``start`` and
+    ``words``. Sources are weighted in the order of their names' code points, NULL last. A NULL
     text has no words and is never taken. Repeated rows are separate documents. Reruns give the same mix.
     One row for each source is held on the driver.
     """
@@ -149,6 +150,7 @@ def mix_sources(
     pieces = blocks.join(source_schedule(spark, targets, block_words), ["_source", "_block"]).select(
         "_row",
         F.col("_slot").alias("slot"),
+        start.alias("at"),
         "repeat",
         (start - F.col("_first")).alias("start"),
         (end - start).alias("words"),
@@ -162,8 +164,12 @@ def _div(a: Column, b: Column) -> Column:
 
 
 def count_taken(documents: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``documents`` of a mix with ``taken``: the words that the mix takes of each, repeats counted."""
-    taken = pieces.groupBy("_row").agg(F.sum("words").alias("taken"))
+    """``documents`` of a mix with ``first_slot`` and ``taken``.
+
+    ``first_slot`` is where the mix first takes words of the document (NULL if it never does), ``taken`` the
+    number of words that it takes, repeats counted.
+    """
+    taken = pieces.groupBy("_row").agg(F.min("slot").alias("first_slot"), F.sum("words").alias("taken"))
     return documents.join(taken, "_row", "left").drop("_row").withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 
@@ -179,13 +185,20 @@ def cut_words(text: str, start: int, words: int) -> str:
 def mixed_documents(docs: DataFrame, text_column: str = "text", **options) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: each as often as the mix takes it.
 
+    Rows come in the order of the schedule: partitions hold successive stretches of the mix, and a document
+    stands at the first slot that takes words of it. So every stretch is close to the target weights, and
+    the copies of a document are as far apart as its source's rounds.
+
     Where a source's target ends within a document, only the words up to there are kept; a column ``n_chars``
     is then set to the new length. ``options`` are those of ``mix_sources``.
     """
     keyed = stage(docs.withColumn("_key", F.monotonically_increasing_id()), "mix-documents")
     documents, pieces = mix_sources(keyed, id_column="_key", text_column=text_column, **options)
-    runs = pieces.groupBy("_row", "repeat").agg(F.min("start").alias("_start"), F.sum("words").alias("_words"))
-    runs = runs.join(documents, "_row").select("_key", "_start", "_words", (F.col("_words") == F.col("size")).alias("_whole"))
+    runs = pieces.groupBy("_row", "repeat").agg(
+        F.min("start").alias("_start"), F.sum("words").alias("_words"), F.min("slot").alias("_slot"), F.min("at").alias("_at")
+    )
+    whole = (F.col("_words") == F.col("size")).alias("_whole")
+    runs = stage(runs.join(documents, "_row").select("_key", "_start", "_words", "_slot", "_at", whole), "mix-runs")
     taken = keyed.join(runs, "_key")
 
     @F.pandas_udf("string")
@@ -195,7 +208,9 @@ def mixed_documents(docs: DataFrame, text_column: str = "text", **options) -> Da
     part = taken.where("NOT _whole").withColumn(text_column, cut(text_column, "_start", "_words"))
     if "n_chars" in docs.columns:
         part = part.withColumn("n_chars", F.length(text_column).cast(docs.schema["n_chars"].dataType))
-    return taken.where("_whole").select(*docs.columns).unionByName(part.select(*docs.columns))
+    columns = [*docs.columns, "_slot", "_at"]
+    mixed = taken.where("_whole").select(*columns).unionByName(part.select(*columns))
+    return mixed.repartitionByRange("_slot", "_at").sortWithinPartitions("_slot", "_at").select(*docs.columns)
 
 
 def run_mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,14 @@ def test_mix_meets_targets(make_docs, odd_rows):
     assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, rows), key=repr)
 
 
+def test_first_slots_of_a_source_spread_over_the_mix(make_docs):
+    docs = make_docs([(i, "a b", "x") for i in range(50)] + [(100 + i, "c d", "y") for i in range(50)] + [(200, None, "y")])
+    rows = mixing.count_taken(*mixing.mix_sources(docs, weights=(1, 1), block_words=2)).collect()
+    assert [r.first_slot for r in rows if not r.taken] == [None]
+    assert sorted(r.first_slot for r in rows if r.taken) == list(range(100))
+    assert 20 <= sum(r.first_slot < 50 for r in rows if r.taken and r.doc_id < 100) <= 30
+
+
 def test_schedule_is_even_at_every_length(spark):
     rows = mixing.source_schedule(spark, [100.0, 300.0, 600.0], 1).orderBy("_slot").collect()
     seen = [0, 0, 0]

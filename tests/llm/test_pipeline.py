@@ -35,3 +35,16 @@ def test_mixed_documents_are_whole_but_for_the_last(make_docs):
     assert len(cut) <= 2 and all(r.n_chars == len(r.text) and r.text in whole[r.doc_id] for r in cut)
     assert abs(sum(len(r.text.split()) for r in rows) - 54) <= 1
     assert cut_words(" one  two\tthree ", 1, 2) == "two\tthree"
+
+
+def test_mixed_documents_follow_the_schedule(spark, make_docs, tmp_path):
+    docs = make_docs([(i, f"w{i} " * 10, "x") for i in range(100)] + [(1000 + i, f"v{i} " * 10, "y") for i in range(500)])
+    mixed_documents(docs.coalesce(1), weights=(1, 1), block_words=10).write.parquet(str(tmp_path / "mixed"))
+    parts = [[r.doc_id for r in spark.read.parquet(str(p)).collect()] for p in sorted(tmp_path.glob("mixed/*.parquet"))]
+    ids = [i for part in parts for i in part]
+    assert len(ids) == 600 and sum(i < 1000 for i in ids) == 300  # each of the small source three times
+    for start in range(0, 600, 20):
+        assert 7 <= sum(i < 1000 for i in ids[start : start + 20]) <= 13
+    for i in range(100):
+        places = [n for n, x in enumerate(ids) if x == i]
+        assert len(places) == 3 and min(b - a for a, b in zip(places, places[1:])) > 150
