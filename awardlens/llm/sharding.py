@@ -1,9 +1,11 @@
 """Dividing documents into shards that are balanced in bytes, words and rows at once.
 
-Documents with the same text form a group that stays together, unless it is too large for that: then it is
-split into parts. Groups are packed by the vector rule: the next group, largest first, goes where the dot
-product of its needs with the capacity left is highest. Many small sets of groups are packed into bins at
-the same time; the bins, few and well filled, are then packed into the shards.
+Documents with the same text form a group that stays together, unless it exceeds a whole shard's share: then
+it is split into parts. Groups are packed by the vector rule: the next group, largest first, goes where the
+dot product of its needs with the capacity left is highest. Many small sets of groups are packed into bins at
+the same time; the bins, few and well filled, are then packed into the shards. A large group is a bin of its
+own there. Bins hold texts of similar length, so that a shard with many copies of a short text can be filled
+up with long ones.
 """
 
 from __future__ import annotations
@@ -18,9 +20,10 @@ from pyspark.sql import functions as F
 from awardlens.llm.common import read_table, running_total, spread, stage, text_or_empty, word_count
 
 SHARDS = 8
-# A group with more than this part of a shard's bytes, words or rows is split.
-LARGEST_GROUP = 1 / 16
-# Bins for each shard in every set of groups that is packed on its own.
+# A group with more than this part of a shard's bytes, words or rows is a bin of its own. Parts of a group that
+# no shard can hold have about this size.
+LARGE_GROUP = 1 / 16
+# Bins for each shard in every set of groups that is packed on its own, each for texts of another length.
 BINS_PER_SHARD = 4
 
 _NEEDS = ["_bytes", "_words", "_rows"]
@@ -41,10 +44,15 @@ def pack_vectors(needs: np.ndarray, bins: int) -> np.ndarray:
     return chosen
 
 
-def _pack_set(bins: int) -> callable:
+def _pack_set(shards: int) -> callable:
     def pack(groups: pd.DataFrame) -> pd.DataFrame:
-        groups = groups.sort_values(["_digest", "_part"])
-        groups["_bin"] = pack_vectors(groups[_NEEDS].to_numpy(dtype="float64"), bins)
+        groups = groups.assign(_length=groups["_bytes"] / groups["_rows"]).sort_values(["_length", "_digest", "_part"])
+        needs = groups[_NEEDS].to_numpy(dtype="float64")
+        before = (needs[:, 0].cumsum() - needs[:, 0]) / needs[:, 0].sum()
+        length, bins = (before * BINS_PER_SHARD).astype("int32"), np.zeros(len(groups), dtype="int32")
+        for i in np.unique(length):
+            bins[length == i] = i * shards + pack_vectors(needs[length == i], shards)
+        groups["_bin"] = bins
         return groups[["_digest", "_part", *_NEEDS, "_set", "_bin"]]
 
     return pack
@@ -75,22 +83,25 @@ def shard_documents(
     total = rows.agg(*sums).first()
     if not total["_rows"]:
         return rows.select(F.col("_id").alias(id_column), "size", "text_crc32", *(F.lit(0).alias(c) for c in ("shard", "slot")))
-    share = F.greatest(*(F.col(c) / F.lit(float(max(1, total[c]))) for c in _NEEDS))
-    parts = F.ceil(share * shards / LARGEST_GROUP)
-    # Groups above the limit are fewer than 3 * shards / LARGEST_GROUP, as each holds that part of some total.
-    large = F.broadcast(
-        stage(rows.groupBy("_digest").agg(*sums).where(parts > 1).select("_digest", parts.alias("_parts")), "shard-large")
-    )
+    share = F.greatest(*(F.col(c) / F.lit(float(max(1, total[c]))) for c in _NEEDS)) * shards
+    # Large groups are fewer than 3 * shards / LARGE_GROUP, as each holds that part of some total.
+    found = rows.groupBy("_digest").agg(*sums).where(share > LARGE_GROUP).select("_digest", share.alias("_share")).collect()
+    sets, large = max(1, math.isqrt(total["_rows"])), []
+    own = sets
+    for r in sorted(found):
+        parts = math.ceil(r["_share"] / LARGE_GROUP) if r["_share"] > 1 else 1
+        large.append((r["_digest"], parts, own))
+        own += parts
+    large = F.broadcast(spark.createDataFrame(large, "_digest string, _parts long, _own long"))
     split = rows.join(large, "_digest", "left").withColumn(
         "_part", F.pmod(F.col("_order"), F.coalesce(F.col("_parts"), F.lit(1))).cast("int")
     )
-    groups = split.groupBy("_digest", "_part").agg(*sums)
-    sets = max(1, math.isqrt(total["_rows"]))
+    groups = split.groupBy("_digest", "_part").agg(*sums, F.first("_own").alias("_own"))
     packed = stage(
-        groups.withColumn("_set", spread(F.xxhash64("_digest", "_part"), sets))
+        groups.withColumn("_set", F.coalesce(F.col("_own") + F.col("_part"), spread(F.xxhash64("_digest", "_part"), sets)))
         .groupBy("_set")
         .applyInPandas(
-            _pack_set(shards * BINS_PER_SHARD),
+            _pack_set(shards),
             "_digest string, _part int, _bytes long, _words long, _rows long, _set long, _bin int",
         ),
         "shard-bins",

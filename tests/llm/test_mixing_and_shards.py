@@ -82,3 +82,15 @@ def test_a_text_that_fills_the_corpus_is_split(make_docs):
     for r in got:
         counts[r.shard] += 1
     assert len(counts) == 4 and max(counts.values()) < 1.1 * min(counts.values())
+
+
+def test_copies_that_fit_into_a_shard_stay_together(make_docs):
+    rows = [(i, f"text {i} " * (i % 40 + 1), "a") for i in range(4000)]
+    rows += [(5000 + i, "a short text with copies", "a") for i in range(80)] + [(6000 + i, "long copy " * 60, "a") for i in range(30)]
+    text = {r[0]: r[1] for r in rows}
+    together, sums = defaultdict(set), defaultdict(lambda: [0, 0, 0])
+    for r in sharding.shard_documents(make_docs(rows)).collect():
+        together[r.text_crc32].add(r.shard)
+        sums[r.shard] = [a + b for a, b in zip(sums[r.shard], (r["size"], _words(text[r.doc_id]), 1))]
+    assert all(len(shards) == 1 for shards in together.values())
+    assert len(sums) == 8 and all(max(x) < 1.1 * min(x) for x in zip(*sums.values()))
