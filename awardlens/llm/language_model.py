@@ -442,13 +442,18 @@ def score_texts(docs: DataFrame, model: LanguageModel, row: Column, text_column:
 
 
 def run_text_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Log probability of every stored document; a fifth of them is held out from learning."""
+    """Log probability of every stored document; a fifth of them is held out from learning.
+
+    Rows that repeat a ``doc_id``, or have none, are documents of their own.
+    """
     held_out = F.coalesce(fold("doc_id", 5) == 1, F.lit(False))
     docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    docs = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "scored-documents")
     model = fit_language_model(docs.where("NOT held_out"))
-    return score_texts(docs, model, F.col("doc_id")).select(
-        F.col("_row").alias("doc_id"),
-        F.coalesce(fold("_row", 5) == 1, F.lit(False)).alias("held_out"),
+    scores = score_texts(docs, model, F.col("_row"))
+    return docs.select("_row", "doc_id", "held_out").join(scores, "_row").select(
+        "doc_id",
+        "held_out",
         "n_tokens",
         "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"),

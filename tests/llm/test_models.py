@@ -130,6 +130,14 @@ def test_scores(spark, two_languages, monkeypatch):
     assert language_model.score_texts(docs, empty, F.col("doc_id")).count() == len(rows)
 
 
+def test_every_stored_row_gets_its_own_score(spark, make_docs, odd_rows, tmp_path):
+    make_docs(odd_rows).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = language_model.run_text_scores(spark, str(tmp_path)).collect()
+    tokens = lambda text: len((text or "").encode().split()) + 1
+    assert sorted(((r.doc_id, r.n_tokens) for r in rows), key=repr) == sorted(((r[0], tokens(r[1])) for r in odd_rows), key=repr)
+    assert all(r.score < 0 for r in rows)
+
+
 def test_shares_of_a_class_add_up_to_one(spark, two_languages):
     model = language_model.fit_language_model(spark.createDataFrame([r[:2] for r in two_languages], "doc_id long, text string"))
     share = np.zeros(model.classes.number)
