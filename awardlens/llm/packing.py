@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from awardlens.llm.common import read_table, stage, text_or_empty
-from awardlens.llm.tokens import END_ID, shared_encoder
+from awardlens.llm.tokens import END_ID, encoder_in_task, shared_encoder
 
 SEQUENCE_TOKENS = 1024
 OPEN_WINDOWS = 32
@@ -97,7 +97,7 @@ def _pack(encoder: Broadcast, size: int, windows: int, shortest: int) -> callabl
         packer = WindowPacker(size, windows, shortest)
         number, rows = TaskContext.get().partitionId() << 32, []
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.value.encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder_in_task(encoder).encode(batch.column(1).to_pylist())):
                 ids += struct.pack("<I", END_ID)
                 for sequence in packer.place(doc_id, 0, len(ids) // 4, ids):
                     rows += _rows(sequence, number, False)

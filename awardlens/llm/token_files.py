@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from awardlens.llm.common import read_table, stage, text_or_empty
-from awardlens.llm.tokens import END_ID, shared_encoder
+from awardlens.llm.tokens import END_ID, encoder_in_task, shared_encoder
 from awardlens.session import run_folder
 
 FRAME_TOKENS = 1 << 16
@@ -147,7 +147,7 @@ def _writer(folder: str, encoder: Broadcast, frame_tokens: int, file_tokens: int
 
         for batch in batches:
             orders, doc_ids, texts = (batch.column(i).to_pylist() for i in range(3))
-            for order, doc_id, ids in zip(orders, doc_ids, encoder.value.encode(texts)):
+            for order, doc_id, ids in zip(orders, doc_ids, encoder_in_task(encoder).encode(texts)):
                 if writer is None or writer.tokens >= file_tokens:
                     if writer is not None:
                         close()
