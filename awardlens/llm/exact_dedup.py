@@ -102,17 +102,17 @@ def drop_copies(
     Copies of frequent texts go before the shuffle, by the broadcast list of winners; of rows repeated with
     the same id and text, one stays. The columns are those of ``docs``.
     """
-    digest = F.sha2(text_or_empty(text_column), 256)
-    digests = stage(docs.select(F.col(id_column).alias("_id"), digest.alias("_digest")), "text-digests")
-    winners = frequent_winners(digests, "_id", "_digest", counters)
-    best = Window.partitionBy("_digest").orderBy(F.desc_nulls_last(id_column))
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col(id_column).alias("_id"), F.sha2(text_or_empty(text_column), 256).alias("_digest")
+    )
+    winners = frequent_winners(stage(rows.select("_id", "_digest"), "text-digests"), "_id", "_digest", counters)
+    best = Window.partitionBy("_digest").orderBy(F.desc_nulls_last("_id"))
     return (
-        docs.withColumn("_digest", digest)
-        .join(F.broadcast(winners), "_digest", "left")
-        .where(F.col("_size").isNull() | F.col(id_column).eqNullSafe(F.col("_keep")))
+        rows.join(F.broadcast(winners), "_digest", "left")
+        .where(F.col("_size").isNull() | F.col("_id").eqNullSafe(F.col("_keep")))
         .withColumn("_rank", F.row_number().over(best))
         .where(F.col("_rank") == 1)
-        .select(*docs.columns)
+        .select("row.*")
     )
 
 

@@ -15,6 +15,7 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,6 +104,7 @@ def mix_sources(
     repeats: int = MOST_REPEATS,
     block_words: int = BLOCK_WORDS,
     seed: int = 0,
+    shuffle_column: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The mix of ``docs`` as two tables: documents and the pieces that the mix takes of them.
 
@@ -110,16 +112,20 @@ def mix_sources(
     document's own key. Pieces: ``_row``, ``slot`` (place in the mix), ``at`` (the source's words before the
     piece, repeats counted: the order within a slot), ``repeat`` (0 the first time round), ``start`` and
     ``words``. Sources are weighted in the order of their names' code points, NULL last. A NULL
-    text has no words and is never taken. Repeated rows are separate documents. Reruns give the same mix.
+    text has no words and is never taken. Repeated rows are separate documents. Documents of a source are shuffled by
+    the hash of ``shuffle_column`` (the id, if not given), so reruns give the same mix. An empty table gives empty ones.
     One row for each source is held on the driver.
     """
     spark = docs.sparkSession
     sized = docs.select(
-        F.col(id_column).alias("_id"), F.col(source_column).cast("string").alias("_name"), word_count(text_column).alias("size")
+        F.col(id_column).alias("_id"),
+        F.col(source_column).cast("string").alias("_name"),
+        word_count(text_column).alias("size"),
+        F.xxhash64(F.lit(seed), shuffle_column or id_column).alias("_by"),
     )
     placed = stage(
         sized.withColumn("_row", F.monotonically_increasing_id()).withColumn(
-            "_order", F.xxhash64(F.lit(seed), "_id", "_name", "size")
+            "_order", F.xxhash64("_by", "_name", "size")
         ),
         "mix-sizes",
     )
@@ -182,7 +188,20 @@ def cut_words(text: str, start: int, words: int) -> str:
     return text[first.start() : last.end()]
 
 
-def mixed_documents(docs: DataFrame, text_column: str = "text", **options) -> DataFrame:
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` as one column ``row`` beside ``key``, which tells rows apart however often they are read.
+
+    Rows of stored files are known by their place there; others are written first.
+    """
+    try:
+        place = F.struct("_metadata.file_path", "_metadata.row_index").alias("key")
+        return docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), place)
+    except AnalysisException:
+        row = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
+        return stage(docs.select(row, F.monotonically_increasing_id().alias("key")), "mix-documents")
+
+
+def mixed_documents(docs: DataFrame, text_column: str = "text", source_column: str = "source", **options) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: each as often as the mix takes it.
 
     Rows come in the order of the schedule: partitions hold successive stretches of the mix, and a document
@@ -190,27 +209,35 @@ def mixed_documents(docs: DataFrame, text_column: str = "text", **options) -> Da
     the copies of a document are as far apart as its source's rounds.
 
     Where a source's target ends within a document, only the words up to there are kept; a column ``n_chars``
-    is then set to the new length. ``options`` are those of ``mix_sources``.
+    is then set to the new length. ``options`` are those of ``mix_sources``, which also says what becomes of odd rows.
     """
-    keyed = stage(docs.withColumn("_key", F.monotonically_increasing_id()), "mix-documents")
-    documents, pieces = mix_sources(keyed, id_column="_key", text_column=text_column, **options)
+    keyed = _keyed(docs)
+    texts = keyed.select("key", F.col("row")[text_column].alias("text"), F.col("row")[source_column].alias("source"))
+    documents, pieces = mix_sources(texts, id_column="key", shuffle_column="text", **options)
     runs = pieces.groupBy("_row", "repeat").agg(
         F.min("start").alias("_start"), F.sum("words").alias("_words"), F.min("slot").alias("_slot"), F.min("at").alias("_at")
     )
-    whole = (F.col("_words") == F.col("size")).alias("_whole")
-    runs = stage(runs.join(documents, "_row").select("_key", "_start", "_words", "_slot", "_at", whole), "mix-runs")
-    taken = keyed.join(runs, "_key")
+    part = (F.col("_words") < F.col("size")).alias("_part")
+    runs = stage(runs.join(documents, "_row").select("key", "_start", "_words", "_slot", "_at", part), "mix-runs")
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, start: pd.Series, words: pd.Series) -> pd.Series:
-        return pd.Series([cut_words(*x) for x in zip(text, start, words)])
+        return pd.Series([None if t is None else cut_words(t, s, w) for t, s, w in zip(text, start, words)], dtype=object)
 
-    part = taken.where("NOT _whole").withColumn(text_column, cut(text_column, "_start", "_words"))
+    # Only texts that are cut go through Python.
+    shorter = cut(F.when(F.col("_part"), F.col("row")[text_column]), "_start", "_words")
+    row = F.col("row").withField(text_column, F.coalesce("_shorter", F.col("row")[text_column]))
     if "n_chars" in docs.columns:
-        part = part.withColumn("n_chars", F.length(text_column).cast(docs.schema["n_chars"].dataType))
-    columns = [*docs.columns, "_slot", "_at"]
-    mixed = taken.where("_whole").select(*columns).unionByName(part.select(*columns))
-    return mixed.repartitionByRange("_slot", "_at").sortWithinPartitions("_slot", "_at").select(*docs.columns)
+        length = F.length("_shorter").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.coalesce(length, F.col("row")["n_chars"]))
+    return (
+        keyed.join(runs, "key")
+        .withColumn("_shorter", shorter)
+        .select(row.alias("row"), "_slot", "_at")
+        .repartitionByRange("_slot", "_at")
+        .sortWithinPartitions("_slot", "_at")
+        .select("row.*")
+    )
 
 
 def run_mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -158,7 +158,7 @@ def score_quality(
 ) -> DataFrame:
     """The columns ``keep`` of ``docs`` with ``_evidence``, ``_site`` and ``_quality``, each between 0 and 1.
 
-    ``_evidence`` is the probability that the text alone is good, ``_site`` the shrunken rate of its path and
+    ``_evidence`` is the probability that the text alone is good, ``_site`` the shrunken rate of the other documents of its path and
     ``_quality`` both combined. A NULL host or path is a site of its own; a NULL text counts as empty.
     """
 
@@ -183,14 +183,17 @@ def score_quality(
     hosts = paths.groupBy("_host").agg(F.sum("_n").alias("_hn"), F.sum("_good").alias("_hgood"))
     n, good = paths.agg(F.sum("_n"), F.sum("_good")).first()
     overall = F.lit(float(good / n) if n else model.base)
-    k = _strength(hosts, "_hn", "_hgood", overall)
-    hosts = hosts.withColumn("_hrate", (F.col("_hgood") + k * overall) / (F.col("_hn") + k))
+    host_k = _strength(hosts, "_hn", "_hgood", overall)
+    hosts = hosts.withColumn("_hrate", (F.col("_hgood") + host_k * overall) / (F.col("_hn") + host_k))
     sites = paths.join(hosts, "_host")
-    k = _strength(sites, "_n", "_good", F.col("_hrate"))
-    sites = sites.select("_host", "_path", ((F.col("_good") + k * F.col("_hrate")) / (F.col("_n") + k)).alias("_site"))
+    path_k = _strength(sites, "_n", "_good", F.col("_hrate"))
+    # A document does not vouch for itself: its site's rates are those of the other documents there.
+    others = lambda good, n, k, prior: (F.col(good) - F.col("_evidence") + k * prior) / (F.col(n) - 1 + k)
+    site = others("_good", "_n", path_k, others("_hgood", "_hn", host_k, overall))
     odds = _logit(F.col("_evidence")) + _logit(F.col("_site")) - _logit(overall)
     return (
-        rows.join(sites, ["_host", "_path"])
+        rows.join(sites.drop("_hrate"), ["_host", "_path"])
+        .withColumn("_site", site)
         .withColumn("_quality", 1 / (1 + F.exp(-odds)))
         .select(*keep, "_evidence", "_site", "_quality")
     )
@@ -205,9 +208,14 @@ def fit_stored_labels(spark: SparkSession, folder: str) -> QualityModel:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = LEAST_QUALITY) -> DataFrame:
-    """The rows of ``docs`` (columns text, source and lang) that are good enough, with their own columns."""
-    scored = score_quality(docs, model, "text", F.col("source"), F.col("lang"), docs.columns)
-    return scored.where(F.col("_quality") >= least).select(*docs.columns)
+    """The rows of ``docs`` (columns text, source and lang) that are good enough, with their own columns.
+
+    A NULL text counts as empty, a NULL source or lang as a site of its own; repeated rows share their verdict. An empty
+    table stays empty.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "text", "source", "lang")
+    scored = score_quality(rows, model, "text", F.col("source"), F.col("lang"), ["row"])
+    return scored.where(F.col("_quality") >= least).select("row.*")
 
 
 def run_quality(spark: SparkSession, folder: str) -> DataFrame:

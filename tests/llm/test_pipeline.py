@@ -27,6 +27,18 @@ def test_every_stage_takes_odd_rows(spark, make_docs, odd_rows, sf01):
             assert apply(spark, docs, sf01).count() >= 0
 
 
+def test_columns_named_like_internal_ones_stay(spark, make_docs, sf01, tmp_path):
+    names = ["_digest", "_size", "_keep", "_key", "key", "row", "_slot", "_start", "_words", "_site", "_evidence", "_id", "_host"]
+    docs = make_docs([(i, f"some words of text number {i}", "ab"[i % 2]) for i in range(20)])
+    docs = docs.selectExpr("*", *[f"concat('{n}', doc_id) AS `{n}`" for n in names])
+    docs.write.parquet(str(tmp_path / "docs"))
+    for table in (docs, spark.read.parquet(str(tmp_path / "docs"))):
+        for _, apply in corpus_pipeline.STAGES[:4]:
+            result = apply(spark, table, sf01)
+            assert result.columns == docs.columns
+            assert all(r[n] == f"{n}{r.doc_id}" for r in result.collect() for n in names)
+
+
 def test_mixed_documents_are_whole_but_for_the_last(make_docs):
     docs = make_docs([(i, f"  a{i} b\tc  d ", "x") for i in range(9)] + [(10 + i, "e f", "y") for i in range(9)])
     rows = mixed_documents(docs, weights=(1, 1)).collect()
