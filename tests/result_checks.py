@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 
 import duckdb
 
-TABLES = ["completions", "completion_lines", "frequencies", "census_shares", "stem_codes", "institution_attributes"]
-
-
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        table = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
