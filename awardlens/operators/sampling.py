@@ -103,9 +103,9 @@ def unit_hash(seed: int, groups: Sequence[str], category: str, unit: str) -> Col
 
 
 def expand_units(
-    counts: DataFrame, groups: Sequence[str], category: str, count: str, seed: int, units_per_chunk: int
+    counts: DataFrame, group: str, keys: Sequence[str], category: str, count: str, seed: int, units_per_chunk: int
 ) -> DataFrame:
-    """One row per unit (numbered 1..count within its category) with its hash ``_h``.
+    """One row per unit (numbered 1..count within its category) with its hash ``_h``, made of the group's ``keys``.
 
     Counts are first cut into chunks of ``units_per_chunk`` units and the chunks are spread over the
     cluster, so a category holding most of the units is expanded by many tasks, not one.
@@ -116,12 +116,12 @@ def expand_units(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / size).cast("long")))
     )
     spread = chunks.repartition(
-        counts.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*groups, category, "_chunk")
+        counts.sparkSession.sparkContext.defaultParallelism, F.xxhash64(group, category, "_chunk")
     )
     units = spread.withColumn(
         "_unit", F.explode(F.sequence(F.col("_chunk") * size + 1, F.least((F.col("_chunk") + 1) * size, n)))
     )
-    return units.select(*groups, category, "_unit", unit_hash(seed, groups, category, "_unit").alias("_h"))
+    return units.select(group, category, "_unit", unit_hash(seed, keys, category, "_unit").alias("_h"))
 
 
 def rarefy_by_hash(
@@ -147,8 +147,11 @@ def rarefy_by_hash(
     left to order one by one. A group whose total is at most ``depth`` comes back unchanged; NULL counts
     count as 0 and a negative count raises ``ValueError``; ``depth=None`` uses the smallest group total. Work grows with the number of units.
     """
-    groups = list(groups)
-    rows = counts.select(*groups, category, F.coalesce(F.col(count), F.lit(0)).cast("long").alias("_n"))
+    # One column holds the group's keys, so a NULL key is a group like any other and matches itself in joins.
+    keys, groups = [f"_group.{g}" for g in groups], ["_group"]
+    names = [F.col(k) for k in keys]
+    group = F.struct(*[F.col(k.removeprefix("_group.")) for k in keys]).alias("_group")
+    rows = counts.select(group, category, F.coalesce(F.col(count), F.lit(0)).cast("long").alias("_n"))
     totals = stored(
         rows.groupBy(*groups).agg(F.sum("_n").alias("_total"), F.min("_n").alias("_least")), "rarefaction-totals"
     )
@@ -162,7 +165,7 @@ def rarefy_by_hash(
 
     drawn = None
     if largest:
-        units = expand_units(rows.join(over, groups, "left_semi"), groups, category, "_n", seed, units_per_chunk)
+        units = expand_units(rows.join(over, groups, "left_semi"), "_group", keys, category, "_n", seed, units_per_chunk)
         state = over.select(*groups, F.lit("").alias("_prefix"), F.lit(depth).cast("long").alias("_need"))
         taken = []
         width, expected = 0, largest
@@ -189,7 +192,7 @@ def rarefy_by_hash(
     else:
         result = result.withColumn("_drawn", F.lit(None).cast("long"))
     value = F.when(F.col("_total") <= depth, F.col("_n")).otherwise(F.coalesce(F.col("_drawn"), F.lit(0)))
-    return result.select(*groups, category, value.cast("long").alias(out))
+    return result.select(*names, category, value.cast("long").alias(out))
 
 
 def _narrow(

@@ -103,7 +103,8 @@ def facts_in_years(facts: DataFrame, first_year: int, last_year: int, check: boo
 def run_completions_current(spark: SparkSession, folder: str) -> DataFrame:
     """Current facts of every year, written as one partition per year and read back from there.
 
-    A rerun finds the store of the last run and replaces the years whose source rows have changed.
+    A rerun finds the store of the last run, replaces the years whose source rows have changed and drops those that
+    have none any more.
     """
     completions = load_tables(spark, folder).completions
     store = YearlyStore(spark, job_folder(spark, "completions_current", folder))
@@ -111,6 +112,7 @@ def run_completions_current(spark: SparkSession, folder: str) -> DataFrame:
     stale = store.stale_years(marks)
     if stale:
         store.write_years(current_facts(completions, years=stale), stale, marks)
+    store.drop_vanished(marks)
     stored = store.read().withColumn("year", F.col("year").cast("int"))
     return stored.select(*[c for c in CURRENT_COLUMNS if c in stored.columns])
 

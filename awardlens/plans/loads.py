@@ -53,11 +53,15 @@ def parsed_as_facts(parsed: DataFrame) -> DataFrame:
 
 
 def yearly_store_write(completions: DataFrame, store: YearlyStore) -> DataFrame:
-    """Write current facts as one partition per year, skipping years stored from the same rows; per-year summary."""
+    """Write current facts as one partition per year, skipping years stored from the same rows; per-year summary.
+
+    Years that ``completions`` had once and has no more leave the store.
+    """
     marks = source_marks(completions)
     pending = store.stale_years(marks)
     if pending:
         store.write_years(current_facts(completions, years=pending), pending, marks)
+    store.drop_vanished(marks)
     return store.year_summary()
 
 

@@ -51,23 +51,23 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
 def continued_batch(spark: SparkSession, root: str, batches: str, batch_id: int) -> int:
     """Number of a micro-batch over the whole life of the tables under ``root``.
 
-    A streaming query whose progress starts anew counts its batches from 0 again. Each query (told apart by
-    its id, which its progress folder keeps) is therefore given the first number after those already stored
-    in ``batches`` (folders ``batch_id=<n>``), noted as a folder name under ``root/queries``.
+    A streaming query whose progress starts anew counts its batches from 0 again. So each batch of each query (told
+    apart by its id, which its progress folder keeps) gets the next free number when it first comes, and the same one
+    when it is repeated. Numbers are noted as folder names under ``root/queries``; ``batches`` holds those already
+    stored (folders ``batch_id=<n>``).
     """
     query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    own = f"{query}_{int(batch_id)}"
     jvm = spark.sparkContext._jvm
-    queries, stored = (jvm.org.apache.hadoop.fs.Path(p) for p in (os.path.join(root, "queries"), batches))
-    fs = queries.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    noted, stored = (jvm.org.apache.hadoop.fs.Path(p) for p in (os.path.join(root, "queries"), batches))
+    fs = noted.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = lambda path: [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
-    for name in names(queries):
-        first, _, of = name.partition("_")
-        if of == query:
-            return int(first) + int(batch_id)
-    numbers = [int(n.partition("=")[2]) for n in names(stored) if n.startswith("batch_id=")]
-    first = max(numbers, default=-1) + 1
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(queries, f"{first}_{query}"))
-    return first + int(batch_id)
+    known = {of: int(number) for number, _, of in (name.partition("_") for name in names(noted))}
+    if own not in known:
+        numbers = [int(n.partition("=")[2]) for n in names(stored) if n.startswith("batch_id=")]
+        known[own] = max([*numbers, *known.values()], default=-1) + 1
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(noted, f"{known[own]}_{own}"))
+    return known[own]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

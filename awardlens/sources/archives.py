@@ -10,6 +10,7 @@ and quarantine are shared.
 from __future__ import annotations
 
 import io
+import os
 import posixpath
 import re
 import sys
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from awardlens.sources.lines import typed_rows, unreadable_lines
+
 # This module's functions run inside Python workers; they are shipped by value, so executors need
 # only pandas and NumPy, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,3 +85,16 @@ def read_archive_lines(
     return lines.select(
         F.xxhash64("archive", "file_name", "line_number").alias("line_id"), "file_name", "line_number", "line"
     )
+
+
+def load_archives(spark: SparkSession, folder: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Typed completion rows of all archives in ``folder``, and the lines that are none.
+
+    The lines are written to ``root/lines``, so each archive is unpacked once, and the unreadable ones to
+    ``root/quarantine``. A rerun replaces both.
+    """
+    lines_path, quarantine_path = os.path.join(root, "lines"), os.path.join(root, "quarantine")
+    read_archive_lines(spark, folder).write.mode("overwrite").parquet(lines_path)
+    lines = spark.read.parquet(lines_path)
+    unreadable_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    return typed_rows(lines), spark.read.parquet(quarantine_path)

@@ -6,6 +6,9 @@ small ledger records them (year, rows, awards and a mark of the source rows they
 stops part-way is resumed by writing only the years the ledger lacks; a year whose source rows have changed
 since is written again. A year whose data was committed but not yet recorded is simply written again,
 which replaces it with the same rows.
+
+A year that the source no longer has is marked as gone in the ledger, and its partition is no longer read. Its files
+stay until someone cleans up, or until the year comes back and replaces them.
 """
 
 from __future__ import annotations
@@ -29,6 +32,10 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
+# Mark of a year that the source no longer has.
+GONE = "gone"
+
+
 class YearlyStore:
     """A folder holding ``facts/year=Y`` partitions and a ``ledger`` of the years written completely."""
 
@@ -46,8 +53,8 @@ class YearlyStore:
         return {r[0]: r[1] for r in ledger.select("year", "mark").collect()}
 
     def recorded_years(self) -> set[int]:
-        """Years whose partitions were written completely (the ledger has at most one row per year)."""
-        return set(self.recorded_marks())
+        """Years whose partitions were written completely and still count."""
+        return {year for year, mark in self.recorded_marks().items() if mark != GONE}
 
     def stale_years(self, marks: dict[int, str]) -> list[int]:
         """Years of ``marks`` that are not stored yet, or were made of other source rows.
@@ -57,6 +64,24 @@ class YearlyStore:
         recorded = self.recorded_marks()
         return sorted(y for y, mark in marks.items() if recorded.get(y, "") not in (mark, None))
 
+    def drop_vanished(self, marks: dict[int, str]) -> list[int]:
+        """Drop the years that were made from a source which now has only the years of ``marks``; returns them.
+
+        A year recorded without a mark came from elsewhere and stays.
+        """
+        gone = sorted(y for y, mark in self.recorded_marks().items() if mark not in (None, GONE) and y not in marks)
+        if gone:
+            self._record(self.spark.createDataFrame([(0, None, GONE, y) for y in gone], LEDGER_SCHEMA))
+        return gone
+
+    def _record(self, ledger: DataFrame) -> None:
+        (
+            ledger.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year")
+            .parquet(self.ledger_path)
+        )
+
     def write_years(self, facts: DataFrame, years: Iterable[int], marks: dict[int, str] | None = None) -> None:
         """Replace the partitions of ``years`` with the rows of ``facts`` in those years, then record them."""
         years = sorted(set(int(y) for y in years))
@@ -70,7 +95,7 @@ class YearlyStore:
             .partitionBy("year")
             .parquet(self.facts_path)
         )
-        written = self.read().where(F.col("year").isin(years))
+        written = self.spark.read.parquet(self.facts_path).where(F.col("year").isin(years))
         summary = written.groupBy("year").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("CTOTALT").cast("long").alias("awards")
         )
@@ -80,19 +105,15 @@ class YearlyStore:
             fill = self.spark.createDataFrame([(0, None, None, y) for y in empty], LEDGER_SCHEMA).drop("mark")
             summary = summary.select("rows", "awards", "year").unionByName(fill)
         noted = self.spark.createDataFrame([(y, (marks or {}).get(y)) for y in years], "year int, mark string")
-        (
-            summary.withColumn("year", F.col("year").cast("int"))
-            .join(noted, "year")
-            .select("rows", "awards", "mark", "year")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(self.ledger_path)
+        self._record(
+            summary.withColumn("year", F.col("year").cast("int")).join(noted, "year").select("rows", "awards", "mark", "year")
         )
 
     def read(self) -> DataFrame:
-        """All stored facts (the ``year`` partition column included)."""
-        return self.spark.read.parquet(self.facts_path)
+        """All stored facts (the ``year`` partition column included) but those of years that are gone."""
+        gone = [year for year, mark in self.recorded_marks().items() if mark == GONE]
+        facts = self.spark.read.parquet(self.facts_path)
+        return facts.where(~F.col("year").isin(gone)) if gone else facts
 
     def read_years(self, first_year: int, last_year: int) -> DataFrame:
         """Stored facts of an inclusive year range; only those partitions are listed and read."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from awardlens.plans.facts import current_facts
 from awardlens.plans.loads import load_extract_lines, new_year_load, parsed_as_facts, yearly_store_write
-from awardlens.sources.lines import classify_lines, parse_extract_lines
+from awardlens.sources.lines import classify_lines, parse_extract_lines, typed_rows, unreadable_lines
 from awardlens.sources.store import YearlyStore, source_marks
 
 HEADER_A = "UNITID,CIPCODE,MAJORNUM,AWLEVEL,XCTOTALT,CTOTALT,CBKAAT,CBKAAM,CBKAAW"
@@ -124,3 +124,27 @@ def test_only_one_carriage_return_is_dropped(spark):
     df = spark.createDataFrame(lines, "line_id long, file_name string, line_number int, line string")
     reasons = {r.line_id: r.reason for r in classify_lines(df).collect()}
     assert reasons == {2: None, 3: "bad_count"}
+
+
+def test_a_vanished_year_leaves_the_store_and_may_come_back(spark, scratch, lines):
+    completions = _facts(spark)
+    store = YearlyStore(spark, os.path.join(scratch, "store"))
+    new_year_load(completions, lines, store, os.path.join(scratch, "work"))
+    without = completions.where("year <> 2021")
+    assert {r.year for r in yearly_store_write(without, store).collect()} == {2020, 2022, 2023, 2024}
+    assert store.recorded_years() == {2020, 2022, 2023, 2024} and store.read_years(2021, 2021).count() == 0
+    back = {r.year: r.awards for r in yearly_store_write(completions, store).collect()}
+    assert back[2021] == 3 and set(back) == {2020, 2021, 2022, 2023, 2024}
+
+
+def test_quoted_fields_may_hold_commas_and_quotes(spark):
+    header = 'UNITID,CIPCODE,MAJORNUM,AWLEVEL,XCTOTALT,CTOTALT'
+    texts = [header, '1,"11.0701",1,05,"R, revised",3', '2,11.0701,1,05,"say ""R""",4', '3,"11,1,05,R,5', '4,11.0701,1,05,R,6,7', "", ',"",1,"",,8']
+    rows = [(i, "c2023_a.csv", i, t) for i, t in enumerate(texts, start=1)] + [(50, "c2022_a.csv", 2, "1,2")]
+    df = spark.createDataFrame(rows, "line_id long, file_name string, line_number int, line string")
+    got = {r.CTOTALT: (r.UNITID, r.CIPCODE, r.XCTOTALT) for r in typed_rows(df).collect()}
+    assert got == {
+        3: (1, "11.0701", "R, revised"), 4: (2, "11.0701", 'say "R"'), 5: (3, '"11', "R"), 8: (None, None, None)
+    }
+    reasons = {r.line_id: (r.reason, r.n_fields) for r in unreadable_lines(df).collect()}
+    assert reasons == {5: ("field_count", 7), 6: ("empty", 1), 50: ("no_header", 2)}

@@ -199,3 +199,10 @@ def test_rarefy_by_hash_rejects_negative_counts(spark):
     df = spark.createDataFrame([("a", "x", 5), ("a", "y", -1)], "g string, c string, n long")
     with pytest.raises(ValueError):
         rarefy_by_hash(df, ["g"], "c", "n", 3)
+
+
+def test_rarefy_by_hash_keeps_groups_with_a_null_key(spark):
+    rows = [(None, "x", 60), (None, "y", 40), ("b", "x", 10), ("b", "y", 25)]
+    df = spark.createDataFrame(rows, "g string, c string, n long")
+    got = {(r.g, r.c): r.val for r in rarefy_by_hash(df, ["g"], "c", "n", 35).collect()}
+    assert got[("b", "x")] == 10 and got[(None, "x")] + got[(None, "y")] == 35

@@ -79,3 +79,15 @@ def test_nothing_is_lost_when_progress_starts_anew_over_the_same_tables(spark, s
     lines.where("line_id >= 20").coalesce(1).write.parquet(again)
     ingest = ingest_lines(line_stream(spark, again), root, os.path.join(scratch, "fourth"))
     assert sorted(r.line_id for r in ingest.parsed().collect()) == [*range(2, 9), 22]
+
+
+def test_an_older_progress_folder_may_be_used_again(spark, scratch):
+    rows = _rows(spark)
+    path = lambda name: os.path.join(scratch, name)
+    first = rows.where("UNITID = 1").withColumn("UNITID", F.lit(10).cast("long"))
+    steps = [("first", first), ("second", rows.where("UNITID = 1")), ("second", rows.where("UNITID = 2")), ("first", first.withColumn("UNITID", F.lit(11).cast("long")))]
+    for name, batch in steps:
+        batch.coalesce(1).write.mode("append").parquet(path(f"landing-{name}"))
+        stream = completions_stream(spark, path(f"landing-{name}"), rows.schema)
+        store = upsert_completions(stream, path("store"), path(f"progress-{name}"), 4)
+    assert sorted(r.UNITID for r in store.table().collect()) == [1, 2, 10, 11]
