@@ -150,7 +150,7 @@ def run_standardised_stem_rate(spark: SparkSession, folder: str, year: int = DEF
     return standardised_stem_rate(facts, t.stem_codes, t.institution_attributes)
 
 
-_TYPES_CTE = """
+TYPES_CTE = """
 types AS (
   SELECT UNITID, institution_name, nullif(lower(trim(sector)), '') AS sector,
          nullif(lower(trim(carnegie_class)), '') AS carnegie_class FROM institution_attributes
@@ -161,7 +161,7 @@ _ANY_RACE = " + ".join(f"coalesce({c}, 0)" for c in race_total_columns())
 
 def _type_part_sql(attribute: str, year: int) -> str:
     cells = ", ".join(race_total_columns())
-    return f"""SELECT * FROM ({composition_sql(f"year = {year}", race_total_columns())}, {_TYPES_CTE},
+    return f"""SELECT * FROM ({composition_sql(f"year = {year}", race_total_columns())}, {TYPES_CTE},
 typed AS (SELECT t.{attribute} AS kind, award, {cells} FROM facts LEFT JOIN types t USING (UNITID)),
 cells AS (SELECT * FROM typed UNPIVOT INCLUDE NULLS (n FOR variable IN ({cells}))),
 per AS (SELECT kind, award, variable, CAST(coalesce(sum(n), 0) AS BIGINT) AS n FROM cells GROUP BY ALL)
@@ -172,7 +172,7 @@ FROM per p JOIN comp c ON p.award = c.award AND p.variable = c.variable)"""
 
 INSTITUTION_TYPE_COMPOSITION_SQL = "\nUNION ALL\n".join(_type_part_sql(a, DEFAULT_YEAR) for a in TYPE_ATTRIBUTES)
 
-INSTITUTION_PEER_COMPARISON_SQL = f"""WITH {CURRENT_FACTS_CTE}, {STEM_CTE}, {_TYPES_CTE},
+INSTITUTION_PEER_COMPARISON_SQL = f"""WITH {CURRENT_FACTS_CTE}, {STEM_CTE}, {TYPES_CTE},
 per AS (
   SELECT UNITID, CAST(sum({_ANY_RACE}) AS BIGINT) AS awards, CAST(sum(coalesce(CBKAAT, 0)) AS BIGINT) AS group_awards
   FROM current_facts WHERE MAJORNUM = 1 AND year = {DEFAULT_YEAR} AND cip IN (SELECT cip FROM stem) GROUP BY UNITID
@@ -187,7 +187,7 @@ SELECT UNITID, institution_name, sector, carnegie_class, awards, group_awards, s
        share - peer_share AS gap, CASE WHEN share IS NOT NULL THEN peer_rank END
 FROM i LEFT JOIN peers USING (UNITID)"""
 
-STANDARDISED_STEM_RATE_SQL = f"""WITH {CURRENT_FACTS_CTE}, {STEM_CTE}, {_TYPES_CTE},
+STANDARDISED_STEM_RATE_SQL = f"""WITH {CURRENT_FACTS_CTE}, {STEM_CTE}, {TYPES_CTE},
 facts AS (
   SELECT coalesce(carnegie_class, '') AS kind, cip IN (SELECT cip FROM stem) AS in_stem, {", ".join(race_total_columns())}
   FROM current_facts LEFT JOIN types USING (UNITID)

@@ -225,25 +225,24 @@ YEARLY_STORE_WRITE_SQL = f"""WITH {CURRENT_FACTS_CTE}
 SELECT CAST(year AS INTEGER) AS year, count(*) AS rows, CAST(sum(CTOTALT) AS BIGINT) AS awards
 FROM current_facts GROUP BY year"""
 
-NEW_YEAR_LOAD_SQL = (
-    "WITH "
-    + CURRENT_FACTS_CTE
-    + ", "
-    + _LINES_CTE
-    + f""",
+
+
+def new_year_facts_cte(counts: list[str]) -> str:
+    """Common table expressions ending in ``store``: the facts that ``new_year_load`` leaves, with the given counts."""
+    columns = ", ".join(["UNITID", "cip", "MAJORNUM", "award", "CAST(year AS INTEGER) AS year", *counts])
+    return f"""{CURRENT_FACTS_CTE}, {_LINES_CTE},
 parsed AS (
   SELECT line_id, CAST(regexp_extract(lower(file_name), '^c([0-9]{{4}})', 1) AS INTEGER) AS year,
          {_pick("UNITID", "BIGINT")}, {_pick("CIPCODE")}, {_pick("MAJORNUM", "INTEGER")}, {_pick("AWLEVEL")},
-         {_pick("CTOTALT", "BIGINT")}
+         {", ".join(_pick(c, "BIGINT") for c in counts)}
   FROM c WHERE reason IS NULL
 ),
 new_facts AS (
   SELECT * FROM (SELECT *, {cip_sql('CIPCODE')} AS cip, {pad2_sql('AWLEVEL')} AS award FROM parsed)
   QUALIFY row_number() OVER (PARTITION BY UNITID, cip, MAJORNUM, award, year ORDER BY line_id DESC) = 1
 ),
-store AS (
-  SELECT year, CTOTALT FROM current_facts
-  UNION ALL SELECT year, CTOTALT FROM new_facts
-)
-SELECT CAST(year AS INTEGER), count(*) AS rows, CAST(sum(CTOTALT) AS BIGINT) AS awards FROM store GROUP BY year"""
-)
+store AS (SELECT {columns} FROM current_facts UNION ALL SELECT {columns} FROM new_facts)"""
+
+
+NEW_YEAR_LOAD_SQL = f"""WITH {new_year_facts_cte(["CTOTALT"])}
+SELECT year, count(*) AS rows, CAST(sum(CTOTALT) AS BIGINT) AS awards FROM store GROUP BY year"""

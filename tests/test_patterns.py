@@ -11,7 +11,8 @@ import pandas as pd
 import pytest
 
 from awardlens.functions.vocab import race_total_columns
-from awardlens.plans import award_map, field_diversity, field_order, institution_clusters, share_bands
+from awardlens.operators.chains import linked_groups
+from awardlens.plans import award_map, field_diversity, field_order, institution_clusters, share_bands, turning_points
 
 RACES = race_total_columns()
 
@@ -148,3 +149,35 @@ def test_bands_hold_the_chance_they_name(spark, block):
     below, above = (np.mean([f(s) for s in shares]) for f in (lambda s: s < band.lower - 1e-12, lambda s: s > band.upper + 1e-12))
     upto, from_ = (np.mean([f(s) for s in shares]) for f in (lambda s: s <= band.lower + 1e-12, lambda s: s >= band.upper - 1e-12))
     assert below <= 0.06 and above <= 0.06 and upto >= 0.005 and from_ >= 0.005
+
+
+def test_turning_points(spark):
+    rng = np.random.default_rng(5)
+    series = {("05", "a"): 12, ("05", "b"): 5, ("17", "a"): 1, ("17", "b"): 9}
+    rows = [(a, v, 2000 + 2 * i, float(y)) for (a, v), n in series.items() for i, y in enumerate(rng.normal(size=n).cumsum())]
+    rows += [("18", "flat", 2000 + i, 0.5) for i in range(10)] + [("05", "a", 1990, None)]
+    trend = spark.createDataFrame(rows, "award string, variable string, year int, sum_frac double")
+    got = {}
+    for r in turning_points.share_turning_points(trend).orderBy("piece").collect():
+        got.setdefault((r.award, r.variable), []).append(r)
+
+    def error(part):
+        x, y = np.array(part).T
+        return float(((y - np.polyval(np.polyfit(x - x[0], y, 1), x - x[0])) ** 2).sum()) if len(x) > 2 else 0.0
+
+    for key in [*series, ("18", "flat")]:
+        points = sorted((y, s) for a, v, y, s in rows if (a, v) == key and s is not None)
+        n, pieces = len(points), max(1, min(3, len(points) // 3))
+        cuts = [c for c in itertools.combinations(range(1, n), pieces - 1) if all(b - a >= 3 for a, b in zip((0, *c), (*c, n)))] or [()]
+        errors = {c: sum(error(points[a:b]) for a, b in zip((0, *c), (*c, n))) for c in cuts}
+        best = min(c for c in cuts if errors[c] <= min(errors.values()) + 1e-12)
+        assert [r.first_year for r in got[key]] == [points[i][0] for i in (0, *best)]
+        assert math.isclose(sum(r.error for r in got[key]), errors[best], abs_tol=1e-9)
+        assert math.isclose(got[key][0].unsplit_error, error(points), abs_tol=1e-9)
+    assert got[("17", "a")][0].slope is None
+
+
+def test_chains_of_pairs(spark):
+    chain = [(i, i + 1) for i in range(100, 140)] + [(5, 90), (90, 7), (3, 3), (None, 4), (60, 7)]
+    groups = linked_groups(spark.createDataFrame(chain, "a int, b int"), "a", "b").collect()
+    assert {r["value"]: r["first"] for r in groups} == {**{i: 100 for i in range(100, 141)}, 5: 5, 90: 5, 7: 5, 60: 5, 3: 3}

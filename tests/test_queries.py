@@ -74,6 +74,11 @@ CASES = [
     ("institution_types", "institution_peer_comparison"),
     ("institution_types", "standardised_stem_rate"),
     ("moved_fields", "moved_field_series"),
+    ("stable_fields", "stable_field_series"),
+    ("separation", "race_separation_stages"),
+    ("share_changes", "share_change_decomposition"),
+    ("share_changes", "stem_field_access"),
+    ("summary_cube", "award_summary_cube"),
 ]
 
 
