@@ -85,7 +85,7 @@ class Aligner:
 
     nothing = (0, 0, 0, "", b"")
 
-    def __init__(self, vocabulary: str, pieces: bytes, remembered: int = 200_000):
+    def __init__(self, vocabulary: str, pieces: bytes, remembered: int = 250_000):
         self.first = Encoder(vocabulary, remembered, special_tokens=False)
         self.second = SentencePieceProcessor(model_proto=pieces)
         first_size, size = id_ranges(self.first.tokenizer, self.second)
@@ -101,7 +101,9 @@ class Aligner:
         self.second_sizes = np.array([len(b) for b in self.second_bytes])
         self.space = self.second.piece_to_id("▁")
         self.remembered = remembered
+        # Two generations of words; those in use move to the newer.
         self.known: dict[str, tuple | None] = {}
+        self.before: dict[str, tuple | None] = {}
 
     def _learn(self, words: list[str]) -> None:
         # The second tokenizer puts a space before what it is given.
@@ -136,10 +138,13 @@ class Aligner:
 
     def align(self, texts: list[str]) -> list[tuple[int, int, int, str, bytes]]:
         split = [_WORDS.findall(f" {text}") if text else [] for text in texts]
-        new = set().union(*split) - self.known.keys()
+        words = set().union(*split)
+        if len(self.known) > self.remembered:
+            self.known, self.before = {}, self.known
+        new = words - self.known.keys()
+        self.known.update((word, self.before[word]) for word in new & self.before.keys())
+        new -= self.before.keys()
         if new:
-            if len(self.known) > self.remembered:
-                self.known, new = {}, set().union(*split)
             self._learn(list(new))
         results = []
         for words in split:
