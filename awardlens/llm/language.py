@@ -25,7 +25,6 @@ SAMPLE_CHARACTERS = 4000
 LEAST_MARGIN = 0.01
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _OTHERS = re.compile(r"[\W\d_]+")
 
 
@@ -39,26 +38,29 @@ def sample_languages(
 ) -> dict[str, bytes]:
     """Raw dictionary content for each language, the most frequent language first.
 
-    At most ``texts`` texts of a language are used, chosen by the hash of their content. Rows without text or
-    language are ignored.
+    At most ``texts`` different texts of a language are used, chosen by the hash of their content, and of a longer text
+    a stretch whose place the hash chooses. Copies count once, so a text with many copies neither fills a dictionary nor
+    keeps others out. Rows without text or language are ignored; an empty table gives no languages.
     """
     rows = labelled.where(F.col(text_column).isNotNull() & F.col(lang_column).isNotNull()).select(
-        F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text")
+        F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("_order")
     )
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    found = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct("_order").alias("different")).collect()
+    counts = {r["lang"]: r["n"] for r in found}
     if not counts:
         return {}
-    # Only hashes in the lowest part of their range can be among the first: about 4 x texts rows a language.
+    # Only hashes in the lowest part of their range can be among the first: about 4 x texts different texts a language.
     part = F.lit(None).cast("double")
-    for lang, n in counts.items():
-        part = F.when(F.col("lang") == lang, F.lit(min(1.0, 4 * texts / n))).otherwise(part)
-    order = F.xxhash64("text")
+    for r in found:
+        part = F.when(F.col("lang") == r["lang"], F.lit(min(1.0, 4 * texts / r["different"]))).otherwise(part)
+    start = F.pmod(F.xxhash64("_order"), F.greatest(F.lit(1), F.length("text") - SAMPLE_CHARACTERS + 1)).cast("int") + 1
     first = (
-        rows.withColumn("_order", order)
-        .where(F.col("_order") / F.lit(2.0**64) + 0.5 <= part)
+        rows.where(F.col("_order") / F.lit(2.0**64) + 0.5 <= part)
+        .select("lang", "_order", F.substring(F.col("text"), start, F.lit(SAMPLE_CHARACTERS)).alias("text"))
+        .groupBy("lang", "_order")
+        .agg(F.min("text").alias("text"))
         .withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_order")))
         .where(F.col("_rank") <= texts)
-        .select("lang", "_order", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
         .collect()
     )
     content = {lang: b"" for lang in sorted(counts, key=lambda lang: (-counts[lang], lang))}
@@ -85,7 +87,7 @@ def _identifier(content: dict[str, bytes], least_margin: float) -> callable:
         for batch in batches:
             found, scores, accepted = [], [], []
             for text in batch.column(batch.num_columns - 1).to_pylist():
-                if not langs or text is None or not _LETTER.search(text):
+                if not langs or text is None or not any(map(str.isalpha, text)):
                     found.append(UNKNOWN), scores.append(0.0), accepted.append(False)
                     continue
                 data = letters(text)

@@ -37,6 +37,18 @@ def test_languages(spark, two_languages):
     assert {r.lang_pred for r in nothing} == {"und"}
 
 
+def test_a_text_with_many_copies_is_learnt_once(spark, two_languages):
+    rows = [(0, "dies ist ein einziger satz", "one")] * 3000 + [r for r in two_languages if r[2] == "aa"]
+    rows += [(1, "ver" * 5000 + " " + "ung " * 5000, "long")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    content = language.sample_languages(docs)
+    assert content["one"] == b"dies ist ein einziger satz\n" and len(content["long"]) <= language.SAMPLE_CHARACTERS + 1
+    (got,) = language.identify_languages(docs.limit(1), content, ["doc_id"]).collect()
+    assert got.lang_pred == "one"
+    marks = spark.createDataFrame([(1, "½ ² 3")], "doc_id long, text string")
+    assert language.identify_languages(marks, content, ["doc_id"]).first().lang_pred == "und"
+
+
 def test_held_out_languages_of_stored_documents(spark, sf01):
     got = language.run_languages(spark, sf01).where("held_out")
     truth = spark.read.parquet(os.path.join(sf01, "documents.parquet")).select("doc_id", "lang")
