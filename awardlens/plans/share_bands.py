@@ -67,7 +67,10 @@ def share_confidence_bands(
     listed = sizes.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("_block", "_n"))).alias("_all"))
     listed = listed.select(*group, F.col("_all._block").alias("_blocks"), F.col("_all._n").alias("_sizes"))
     schema = ", ".join(f"{c} double" for c in races) + ", year int, award string, draw int"
-    drawn = dealt.join(listed, group).groupBy(*group, "_block").applyInPandas(_draw(seed, draws), schema)
+    # Blocks are few bytes but much work: a stated number of partitions keeps Spark from merging them into one task.
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = dealt.join(listed, group).repartition(tasks, *group, "_block")
+    drawn = spread.groupBy(*group, "_block").applyInPandas(_draw(seed, draws), schema)
     sums = wide_sums(drawn, [*group, "draw"], races)
     awards = sum((F.col(c) for c in races), F.lit(0))
     shares = to_long(sums.select(*group, *[(F.col(c) / awards).alias(c) for c in races]), group, races, "variable", "_share")
