@@ -1,9 +1,10 @@
 """Scoring documents with a gated recurrent language model.
 
-The model predicts a text word by word. Its output is factored: a recurrent network gives the probability of
-the next word's class, and the class gives the probability of the word. Every frequent word is a class of its
-own; the others are grouped by their endings. The word's share of its class comes from counts over the whole
-training corpus, so words of any rarity get their due, and unseen ones a part that was held back.
+The model predicts a text symbol by symbol: the end of a text, a frequent word, or an ending that rarer words
+share. Its softmax is factored by classes: from the state of a recurrent network it predicts the next
+symbol's class, and from the same state the symbol among those of its class. A rarer word's share of its
+ending comes from counts over the whole training corpus, so words of any rarity get their due, and unseen
+ones a part that was held back.
 
 Training: a first network is fitted on the driver to a bounded sample by truncated backpropagation. Every
 task then continues on all training documents of its partition, and the results are averaged.
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +25,27 @@ from pyspark.sql import functions as F
 from awardlens.llm.common import lowest_hashes, read_table, stage, text_or_empty
 from awardlens.llm.language import fold
 
-FREQUENT_WORDS = 90
+# Words with a symbol of their own: at most so many, each seen often enough to learn from.
+FREQUENT_WORDS = 2048
+LEAST_COUNT = 20
 ENDINGS = 36
+# Classes of the factored softmax, each with about the same part of all tokens.
+CLASSES = 48
 STATE = 16
 WINDOW = 24
 LANES = 512
+# The first fit has fewer documents, so narrower windows give it enough steps.
+FIRST_LANES = 128
 # Documents of the first fit on the driver.
 FIRST_DOCS = 1500
 # Words whose counts every task holds; the counts of rarer ones are joined.
 HELD_WORDS = 50_000
 # Part of a count that is held back for unseen words of the class.
 HELD_BACK = 0.5
+# Rarer words whose symbols a task remembers.
+REMEMBERED_WORDS = 200_000
+# Weights of a trained network that a task returns in one row.
+ROW_WEIGHTS = 64
 # Tokens of documents that a task scores or learns from at a time.
 CHUNK_TOKENS = 4_000_000
 
@@ -51,20 +63,28 @@ def ending(word: bytes) -> bytes:
     return word[-3:]
 
 
-class Classes(dict):
-    """Class numbers of words: 0 is the end of a text, 1 any word whose ending is not known."""
+class Symbols(dict):
+    """Symbol numbers of words: 0 is the end of a text, 1 any word whose ending is not known.
+
+    The next numbers are those of ``endings``, which rarer words share, and the last ones those of the
+    ``frequent`` words, most frequent first. Symbols of rarer words are remembered as they come up.
+    """
 
     def __init__(self, frequent: Sequence[bytes], endings: Sequence[bytes]):
-        super().__init__({END: 0} | {w: i + 2 for i, w in enumerate(frequent)})
-        self.endings = {e: i + 2 + len(frequent) for i, e in enumerate(endings)}
-        self.number = 2 + len(frequent) + len(endings)
+        self.frequent, self.endings = list(frequent), {e: i + 2 for i, e in enumerate(endings)}
+        self.shared = 2 + len(endings)
+        self.number = self.shared + len(frequent)
+        super().__init__({END: 0} | {w: i + self.shared for i, w in enumerate(frequent)})
+        self._most = len(self) + REMEMBERED_WORDS
 
     def __missing__(self, word: bytes) -> int:
-        return self.endings.get(word[-3:], 1)
+        found = self.endings.get(ending(word), 1)
+        if len(self) < self._most:
+            self[word] = found
+        return found
 
     def __reduce__(self) -> tuple:
-        frequent = [w for w, i in sorted(self.items(), key=lambda x: x[1]) if i > 1]
-        return Classes, (frequent, sorted(self.endings, key=self.endings.get))
+        return Symbols, (self.frequent, list(self.endings))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -75,41 +95,78 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _log_softmax(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Natural log probability of one column in each row; overwrites ``scores``."""
+    own = scores[np.arange(len(scores)), chosen]
+    np.exp(scores, out=scores)
+    return own - np.log(scores @ np.ones(scores.shape[1], dtype="float32"))
+
+
+def _softmax_error(scores: np.ndarray, chosen: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Gradient of the weighted loss by the scores, which it overwrites."""
+    np.exp(scores, out=scores)
+    scores *= (weight / (scores @ np.ones(scores.shape[1], dtype="float32")))[:, None]
+    scores[np.arange(len(scores)), chosen] -= weight
+    return scores
+
+
 @dataclass
 class Network:
-    """Gated recurrent units over word classes; all arrays are 32-bit floats.
+    """Gated recurrent units over symbols; all weights are 32-bit floats.
 
-    ``inputs`` holds each class's contribution to the update, reset and candidate gates, ``memory`` that of
-    the state, ``output`` and ``bias`` turn a state into the classes' scores.
+    ``inputs`` holds each symbol's contribution to the update, reset and candidate gates, ``memory`` that of
+    the state. ``output`` and ``bias`` turn a state into the classes' scores, ``words`` and ``word_bias`` into
+    those of the symbols within a class. Class c has the symbols from ``bounds[c]`` to before ``bounds[c + 1]``.
     """
 
     inputs: np.ndarray
     memory: np.ndarray
     output: np.ndarray
     bias: np.ndarray
+    words: np.ndarray
+    word_bias: np.ndarray
+    bounds: np.ndarray
+
+    def __post_init__(self):
+        self.class_of = np.repeat(np.arange(len(self.bounds) - 1, dtype="int16"), np.diff(self.bounds))
 
     @classmethod
-    def new(cls, frequencies: np.ndarray, state: int = STATE, seed: int = 0) -> Network:
+    def new(cls, frequencies: np.ndarray, state: int = STATE, classes: int = CLASSES, seed: int = 0) -> Network:
         rng = np.random.default_rng(seed)
         n = len(frequencies)
         draw = lambda *shape: rng.normal(0, 0.1, shape).astype("float32")
         share = (frequencies + 0.5) / (frequencies + 0.5).sum()
-        return cls(draw(n, 3 * state), draw(state, 3 * state), draw(state, n), np.log(share).astype("float32"))
+        part = ((share.cumsum() - share / 2) * classes).astype("int64")
+        bounds = np.append(np.flatnonzero(np.diff(part, prepend=-1)), n)
+        of_class = np.add.reduceat(share, bounds[:-1])
+        within = share / np.repeat(of_class, np.diff(bounds))
+        return cls(
+            draw(n, 3 * state),
+            draw(state, 3 * state),
+            draw(state, len(of_class)),
+            np.log(of_class).astype("float32"),
+            draw(n, state),
+            np.log(within).astype("float32"),
+            bounds,
+        )
 
     @property
     def arrays(self) -> list[np.ndarray]:
-        return [self.inputs, self.memory, self.output, self.bias]
+        return [self.inputs, self.memory, self.output, self.bias, self.words, self.word_bias]
+
+    def with_arrays(self, arrays: Iterable[np.ndarray]) -> Network:
+        return Network(*arrays, self.bounds)
 
     def run(self, before: np.ndarray, state: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
-        """States after each step of ``before`` (steps x lanes of classes), and what training needs.
+        """States after each step of ``before`` (steps x lanes of symbols), and what training needs.
 
         States are held as units x lanes, so that every gate is one contiguous block.
         """
         size, kept = len(state), []
         states = np.empty((len(before), *state.shape), dtype="float32")
         memory = np.ascontiguousarray(self.memory.T)
-        for t, classes in enumerate(before):
-            given, held = np.ascontiguousarray(self.inputs[classes].T), memory @ state
+        for t, symbols in enumerate(before):
+            given, held = np.ascontiguousarray(self.inputs[symbols].T), memory @ state
             gates = _sigmoid(given[: 2 * size] + held[: 2 * size])
             update, reset = gates[:size], gates[size:]
             candidate = reset * held[2 * size :]
@@ -131,26 +188,45 @@ class Network:
         scores += self.bias
         return np.clip(scores, -60, 60, out=scores)
 
-    def log_probability(self, states: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Natural log probability of one class after each state."""
-        scores = self.class_scores(states)
-        chosen = scores[np.arange(len(scores)), classes]
-        np.exp(scores, out=scores)
-        return chosen - np.log(scores @ np.ones(scores.shape[1], dtype="float32"))
+    def by_class(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+        """For each class of several symbols, the places that hold one of them, and the class's symbols."""
+        classes = self.class_of[symbols]
+        order = np.argsort(classes, kind="stable")
+        ends = np.bincount(classes, minlength=len(self.bounds) - 1).cumsum()
+        for start, end, first, last in zip([0, *ends[:-1]], ends, self.bounds[:-1], self.bounds[1:]):
+            if end > start and last > first + 1:
+                yield order[start:end], slice(first, last)
+
+    def word_scores(self, states: np.ndarray, symbols: slice) -> np.ndarray:
+        """Scores of a class's symbols after each state, like ``class_scores``."""
+        scores = states @ self.words[symbols].T
+        scores += self.word_bias[symbols]
+        return np.clip(scores, -60, 60, out=scores)
+
+    def log_probability(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Natural log probability of one symbol after each state: that of its class, and its own within it."""
+        found = _log_softmax(self.class_scores(states), self.class_of[symbols])
+        for places, members in self.by_class(symbols):
+            found[places] += _log_softmax(self.word_scores(states[places], members), symbols[places] - members.start)
+        return found
 
     def gradients(
         self, before: np.ndarray, after: np.ndarray, mask: np.ndarray, state: np.ndarray
     ) -> tuple[list[np.ndarray], np.ndarray]:
         """Gradients of the mean loss over one window, and the state after it."""
         states, kept = self.run(before, state, keep=True)
-        flat, real = states.transpose(0, 2, 1).reshape(-1, len(state)), mask.reshape(-1)
-        error = self.class_scores(flat)
-        np.exp(error, out=error)
-        error *= (real / max(1, real.sum()) / (error @ np.ones(error.shape[1], dtype="float32")))[:, None]
-        error[np.arange(len(flat)), after.reshape(-1)] -= real / max(1, real.sum())
+        flat, wanted = states.transpose(0, 2, 1).reshape(-1, len(state)), after.reshape(-1)
+        weight = (mask.reshape(-1) / max(1, mask.sum())).astype("float32")
         out = [np.zeros_like(a) for a in self.arrays]
+        error = _softmax_error(self.class_scores(flat), self.class_of[wanted], weight)
         out[2], out[3] = flat.T @ error, error.sum(axis=0)
-        from_output = np.ascontiguousarray((error @ self.output.T).reshape(*before.shape, -1).transpose(0, 2, 1))
+        from_output = error @ self.output.T
+        for places, members in self.by_class(wanted):
+            here = flat[places]
+            error = _softmax_error(self.word_scores(here, members), wanted[places] - members.start, weight[places])
+            out[4][members], out[5][members] = error.T @ here, error.sum(axis=0)
+            from_output[places] += error @ self.words[members]
+        from_output = np.ascontiguousarray(from_output.reshape(*before.shape, -1).transpose(0, 2, 1))
         size, back = len(state), np.zeros_like(state)
         given = np.empty((len(before), 3 * size, before.shape[1]), dtype="float32")
         for t in range(len(before) - 1, -1, -1):
@@ -164,17 +240,17 @@ class Network:
             d_held[2 * size :] *= reset
             out[1] += earlier @ d_held.T
             back = back * update + self.memory @ d_held
-        one_hot = np.zeros((before.size, len(self.inputs)), dtype="float32")
-        one_hot[np.arange(before.size), before.reshape(-1)] = 1
-        out[0] = one_hot.T @ given.transpose(0, 2, 1).reshape(before.size, -1)
+        order = np.argsort(before, axis=None, kind="stable")
+        symbols, first = np.unique(before.reshape(-1)[order], return_index=True)
+        out[0][symbols] = np.add.reduceat(given.transpose(0, 2, 1).reshape(before.size, -1)[order], first)
         return out, states[-1]
 
 
 def lanes(documents: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Documents' classes laid out one after the other in up to ``width`` lanes of about equal length.
+    """Documents' symbols laid out one after the other in up to ``width`` lanes of about equal length.
 
-    Returns (steps x lanes) the class before each token, the token's class, and the document's number (-1
-    where a lane has ended). Before its first token a document has class 0, the end of another.
+    Returns (steps x lanes) the symbol before each token, the token's symbol, and the document's number (-1
+    where a lane has ended). Before its first token a document has symbol 0, the end of another.
     """
     width = max(1, min(width, len(documents)))
     ends, places = np.zeros(width, dtype="int64"), []
@@ -191,7 +267,7 @@ def lanes(documents: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarr
 
 
 def score_documents(network: Network, documents: list[np.ndarray], width: int = LANES) -> np.ndarray:
-    """Natural log probability of each document's sequence of classes, the state carried from end to end.
+    """Natural log probability of each document's sequence of symbols, the state carried from end to end.
 
     The state starts from zero in every document.
     """
@@ -227,7 +303,7 @@ def _run_with_starts(network: Network, before: np.ndarray, state: np.ndarray, st
 
 def train(network: Network, documents: list[np.ndarray], rate: float, epochs: int = 1, width: int = LANES) -> Network:
     """The network after truncated backpropagation over the documents (Adam; windows of WINDOW steps)."""
-    network = Network(*(a.copy() for a in network.arrays))
+    network = network.with_arrays(a.copy() for a in network.arrays)
     mean, square, step = [np.zeros_like(a) for a in network.arrays], [np.zeros_like(a) for a in network.arrays], 0
     before, after, owner = lanes(documents, width)
     starts = np.vstack([np.ones((1, before.shape[1]), bool), owner[1:] != owner[:-1]])
@@ -254,8 +330,8 @@ def train(network: Network, documents: list[np.ndarray], rate: float, epochs: in
     return network
 
 
-def _classified(classes: Classes, words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(classes.__getitem__, [*words, END]), dtype="int32", count=len(words) + 1)
+def _numbered(symbols: Symbols, words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(symbols.__getitem__, [*words, END]), dtype="int32", count=len(words) + 1)
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,14 +354,17 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def _continue(network: Network, classes: Classes, rate: float) -> callable:
-    """Trains on all documents of a partition; yields the weights with the number of tokens behind them."""
+_WEIGHTS = [f"w{i}" for i in range(ROW_WEIGHTS)]
+
+
+def _continue(network: Network, symbols: Symbols, rate: float) -> callable:
+    """Trains on all documents of a partition; yields the weights times the number of tokens behind them."""
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, tokens, held, held_tokens = network, 0, [], 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                held.append(_classified(classes, words_of(text)))
+                held.append(_numbered(symbols, words_of(text)))
                 held_tokens += len(held[-1])
                 if held_tokens >= CHUNK_TOKENS:
                     own, tokens, held, held_tokens = train(own, held, rate), tokens + held_tokens, [], 0
@@ -293,68 +372,87 @@ def _continue(network: Network, classes: Classes, rate: float) -> callable:
             own, tokens = train(own, held, rate), tokens + held_tokens
         if tokens:
             flat = np.concatenate([a.ravel() for a in own.arrays]).astype("float64") * tokens
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(flat)), "int32"), pa.array(flat), pa.array([tokens] * len(flat), "int64")],
-                names=["place", "weight", "tokens"],
-            )
+            rows = np.pad(flat, (0, -len(flat) % ROW_WEIGHTS)).reshape(-1, ROW_WEIGHTS)
+            columns = [pa.array(range(len(rows)), "int32"), pa.array([tokens] * len(rows), "int64"), *map(pa.array, rows.T.copy())]
+            yield pa.RecordBatch.from_arrays(columns, names=["place", "tokens", *_WEIGHTS])
 
     return learn
 
 
+def train_on_all(texts: DataFrame, network: Network, symbols: Symbols, rate: float) -> Network:
+    """The mean, by tokens, of the networks that every partition of ``texts`` trains from ``network``."""
+    schema = ", ".join(["place int", "tokens long", *(f"{w} double" for w in _WEIGHTS)])
+    learnt = texts.mapInArrow(_continue(network, symbols, rate), schema)
+    mean = learnt.groupBy("place").agg(*((F.sum(w) / F.sum("tokens")).alias(w) for w in _WEIGHTS)).toPandas()
+    flat, arrays = mean.sort_values("place")[_WEIGHTS].to_numpy("float32").ravel(), []
+    for a in network.arrays:
+        arrays.append(flat[: a.size].reshape(a.shape))
+        flat = flat[a.size :]
+    return network.with_arrays(arrays)
+
+
 @dataclass
 class LanguageModel:
-    """The trained network with its classes and the counts of the training corpus.
+    """The trained network with its symbols and the counts of the training corpus.
 
-    ``words`` is the stored table of word, count ``n`` and class ``class``; ``tokens`` and ``types`` are its
-    totals, and ``class_tokens`` and ``class_types`` those of each class.
+    ``words`` is the stored table of word, count ``n`` and ``symbol``; ``tokens`` and ``types`` are its
+    totals, and ``symbol_tokens`` and ``symbol_types`` those of each symbol.
     """
 
     network: Network
-    classes: Classes
+    symbols: Symbols
     words: DataFrame
     tokens: int
     types: int
-    class_tokens: np.ndarray
-    class_types: np.ndarray
+    symbol_tokens: np.ndarray
+    symbol_types: np.ndarray
 
 
 def fit_language_model(docs: DataFrame, text_column: str = "text") -> LanguageModel:
-    """Learn from all texts of ``docs``; a NULL text counts as empty."""
+    """Learn from all texts of ``docs``; a NULL text counts as empty.
+
+    Without any document, every symbol is as likely as any other.
+    """
     texts = docs.select(text_or_empty(text_column).alias("text"))
     counts = stage(texts.mapInArrow(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    frequent = [bytes(r["word"]) for r in counts.where(F.col("word") != F.lit(bytearray(END))).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
-    last = F.expr("substring(word, greatest(1, length(word) - 2), 3)")
-    rare = counts.where(~F.col("word").isin([bytearray(w) for w in [END, *frequent]]))
-    endings = rare.groupBy(last.alias("_end")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "_end").limit(ENDINGS).collect()
-    classes = Classes(frequent, [bytes(r["_end"]) for r in endings])
-
-    def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [classes[w] for w in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, "int32")], names=["word", "n", "class"])
-
-    words = stage(counts.mapInArrow(classify, "word binary, n long, class int"), "word-classes")
-    class_tokens, class_types = np.zeros(classes.number), np.zeros(classes.number)
-    for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
-        class_tokens[r["class"]], class_types[r["class"]] = r["n"], r["v"]
-    network = Network.new(class_tokens)
-    if class_tokens.sum():
-        first = lowest_hashes(texts, "text", FIRST_DOCS, int(class_tokens[0])).collect()
-        network = train(network, [_classified(classes, words_of(r["text"])) for r in first], 0.01, epochs=3)
-        learnt = texts.mapInArrow(_continue(network, classes, 0.002), "place int, weight double, tokens long")
-        mean = learnt.groupBy("place").agg((F.sum("weight") / F.sum("tokens")).alias("weight")).toPandas()
-        flat, arrays = mean.sort_values("place")["weight"].to_numpy("float32"), []
-        for a in network.arrays:
-            arrays.append(flat[: a.size].reshape(a.shape))
-            flat = flat[a.size :]
-        network = Network(*arrays)
-    return LanguageModel(network, classes, words, int(class_tokens.sum()), int(class_types.sum()), class_tokens, class_types)
+    often = counts.where((F.col("word") != F.lit(bytearray(END))) & (F.col("n") >= LEAST_COUNT))
+    top = often.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
+    frequent = [bytes(r["word"]) for r in top.collect()]
+
+    def number(symbols: Symbols) -> callable:
+        def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [symbols[w] for w in batch.column(0).to_pylist()]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, "int32")], names=["word", "n", "symbol"])
+
+        return find
+
+    numbered = "word binary, n long, symbol int"
+    rare = counts.mapInArrow(number(Symbols(frequent, [])), numbered).where("symbol = 1")
+    endings = rare.groupBy(_last_bytes().alias("_end")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "_end").limit(ENDINGS)
+    symbols = Symbols(frequent, [bytes(r["_end"]) for r in endings.collect()])
+    words = stage(counts.mapInArrow(number(symbols), numbered), "word-symbols")
+    symbol_tokens, symbol_types = np.zeros(symbols.number), np.zeros(symbols.number)
+    for r in words.groupBy("symbol").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
+        symbol_tokens[r["symbol"]], symbol_types[r["symbol"]] = r["n"], r["v"]
+    network = Network.new(symbol_tokens)
+    if symbol_tokens.sum():
+        first = lowest_hashes(texts, "text", FIRST_DOCS, int(symbol_tokens[0])).collect()
+        first = [_numbered(symbols, words_of(r["text"])) for r in first]
+        network = train_on_all(texts, train(network, first, 0.01, epochs=3, width=FIRST_LANES), symbols, 0.002)
+    tokens, types = int(symbol_tokens.sum()), int(symbol_types.sum())
+    return LanguageModel(network, symbols, words, tokens, types, symbol_tokens, symbol_types)
+
+
+def _last_bytes() -> Column:
+    """``ending`` of the column ``word``."""
+    return F.expr("substring(word, greatest(1, length(word) - 2), 3)")
 
 
 _SCORED = "_row long, word binary, _times long, n_tokens long, n_known long, base_score double, score double"
 
 
-def _score(network: Network, classes: Classes, held: dict, base_of: callable, share_of: callable) -> callable:
+def _score(network: Network, symbols: Symbols, held: dict[bytes, int], base_of: callable, share_of: callable) -> callable:
     """For each document, a row with what is known in the task, and a row for each rarer word with its number."""
     schema = pa.schema(
         [("_row", "int64"), ("word", "binary"), ("_times", "int64"), ("n_tokens", "int64"), ("n_known", "int64")]
@@ -368,23 +466,25 @@ def _score(network: Network, classes: Classes, held: dict, base_of: callable, sh
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contributions = {w: (base_of(n), share_of(n, classes[w])) for w, n in held.items()}
+        # The last place stands for words that are not held; they add nothing here.
+        places = {w: i for i, w in enumerate(held)}
+        bases = np.array([*(base_of(n) for n in held.values()), 0.0])
+        shares = np.array([*(share_of(n, symbols[w]) for w, n in held.items()), 0.0])
         rows, documents, known, tokens = [], [], [], 0
         for batch in batches:
             rare_rows, rare_words, rare_times = [], [], []
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = words_of(text)
-                documents.append(_classified(classes, words))
+                words = [*words_of(text), END]
+                documents.append(np.fromiter(map(symbols.__getitem__, words), "int32", len(words)))
                 rows.append(row)
-                tokens += len(words) + 1
-                here, base, share = 0, 0.0, 0.0
-                for word, times in Counter([*words, END]).items():
-                    if word in contributions:
-                        b, s = contributions[word]
-                        here, base, share = here + times, base + times * b, share + times * s
-                    else:
-                        rare_rows.append(row), rare_words.append(word), rare_times.append(times)
-                known.append((here, base, share))
+                tokens += len(words)
+                found = np.fromiter(map(places.get, words, repeat(len(places))), "int32", len(words))
+                rare = np.flatnonzero(found == len(places)).tolist()
+                known.append((len(words) - len(rare), float(bases[found].sum()), float(shares[found].sum())))
+                times = Counter([words[i] for i in rare])
+                rare_rows += [row] * len(times)
+                rare_words += times.keys()
+                rare_times += times.values()
                 if tokens >= CHUNK_TOKENS:
                     yield flush(rows, documents, known)
                     rows, documents, known, tokens = [], [], [], 0
@@ -402,35 +502,37 @@ def score_texts(docs: DataFrame, model: LanguageModel, row: Column, text_column:
 
     ``row`` is a whole number that tells the documents apart. ``score`` is the model's log10 probability of
     the whole text and its end, ``base_score`` that of single-word counts (each plus a half). ``n_known``
-    counts the tokens that the training corpus has. A NULL text counts as empty.
+    counts the tokens that the training corpus has. A NULL text counts as empty; an empty table gives no rows.
     """
-    tokens, types = model.tokens, model.types
-    class_tokens, class_types = model.class_tokens, model.class_types
+    tokens, types, shared = model.tokens, model.types, model.symbols.shared
+    symbol_tokens = model.symbol_tokens
     total = np.log10(tokens + 0.5 * (types + 1))
 
     def base_of(n: int) -> float:
         return float(np.log10(n + 0.5) - total)
 
-    def share_of(n: int, class_: int) -> float:
-        return float(np.log10((n - HELD_BACK) / class_tokens[class_]))
+    def share_of(n: int, symbol: int) -> float:
+        return float(np.log10((n - HELD_BACK) / symbol_tokens[symbol]))
 
     top = model.words.orderBy(F.desc("n"), "word").limit(HELD_WORDS).select("word", "n").toPandas()
     held = {bytes(w): int(n) for w, n in zip(top["word"], top["n"])}
     texts = docs.select(row.cast("long").alias("_row"), text_or_empty(text_column).alias("_text"))
-    scored = texts.mapInArrow(_score(model.network, model.classes, held, base_of, share_of), _SCORED)
-
-    # A rare word's class decides its share; unseen words of a class have what is held back of its words.
-    unseen = [
-        float(np.log10(HELD_BACK * v / n)) if n else 0.0 for n, v in zip(class_tokens.tolist(), class_types.tolist())
-    ]
-    sizes = F.array(*(F.lit(float(max(1, n))) for n in class_tokens))
-    ends = F.create_map(*(F.lit(x) for e, c in model.classes.endings.items() for x in (bytearray(e), c))) if model.classes.endings else None
-    last = F.expr("substring(word, greatest(1, length(word) - 2), 3)")
-    class_ = F.coalesce(ends[last], F.lit(1)) if ends is not None else F.lit(1)
+    scored = texts.mapInArrow(_score(model.network, model.symbols, held, base_of, share_of), _SCORED)
+
+    # A rare word has its share of its ending's count, a frequent one its symbol to itself. Unseen words of a
+    # symbol have what is held back of its words.
+    of_ending = list(zip(symbol_tokens[:shared].tolist(), model.symbol_types[:shared].tolist()))
+    unseen = [float(np.log10(HELD_BACK * v / n)) if n else 0.0 for n, v in of_ending]
+    sizes = F.array(*(F.lit(float(max(1, n))) for n, _ in of_ending))
+    size = F.when(F.col("symbol") < shared, F.get(sizes, F.col("symbol"))).otherwise(F.col("n"))
+    symbol = F.lit(1)
+    if model.symbols.endings:
+        ends = F.create_map(*(F.lit(x) for e, i in model.symbols.endings.items() for x in (bytearray(e), i)))
+        symbol = F.coalesce(ends[_last_bytes()], symbol)
     times = F.col("_times")
-    share = F.when(
-        F.col("n").isNotNull(), F.log10((F.col("n") - HELD_BACK) / F.element_at(sizes, F.col("class") + 1))
-    ).otherwise(F.element_at(F.array(*map(F.lit, unseen)), class_ + 1))
+    share = F.when(F.col("n").isNotNull(), F.log10((F.col("n") - HELD_BACK) / size)).otherwise(
+        F.get(F.array(*map(F.lit, unseen)), symbol)
+    )
     joined = scored.join(model.words, "word", "left").select(
         "_row",
         F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"),

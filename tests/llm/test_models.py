@@ -90,7 +90,8 @@ def test_sparse_sites_lean_on_the_corpus(spark):
 
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
-    network = language_model.Network.new(np.arange(1.0, 8.0), state=3)
+    network = language_model.Network.new(np.arange(1.0, 8.0), state=3, classes=3)
+    assert len(network.bounds) == 4 and max(np.diff(network.bounds)) > 1
     before, after = rng.integers(0, 7, (5, 4)), rng.integers(0, 7, (5, 4))
     mask, state = (rng.random((5, 4)) < 0.8).astype("float32"), rng.normal(size=(3, 4)).astype("float32") * 0.3
 
@@ -150,11 +151,49 @@ def test_every_stored_row_gets_its_own_score(spark, make_docs, odd_rows, tmp_pat
     assert all(r.score < 0 for r in rows)
 
 
-def test_shares_of_a_class_add_up_to_one(spark, two_languages):
+def test_shares_of_a_symbol_add_up_to_one(spark, two_languages, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 30)
     model = language_model.fit_language_model(spark.createDataFrame([r[:2] for r in two_languages], "doc_id long, text string"))
-    share = np.zeros(model.classes.number)
+    share = np.zeros(model.symbols.number)
     for r in model.words.collect():
-        share[r["class"]] += (r["n"] - language_model.HELD_BACK) / model.class_tokens[r["class"]]
-    used = model.class_tokens > 0
-    unseen = language_model.HELD_BACK * model.class_types[used] / model.class_tokens[used]
+        share[r["symbol"]] += (r["n"] - language_model.HELD_BACK) / model.symbol_tokens[r["symbol"]]
+    used = model.symbol_tokens > 0
+    unseen = language_model.HELD_BACK * model.symbol_types[used] / model.symbol_tokens[used]
     assert np.allclose(share[used] + unseen, 1)
+
+
+def _plain_score(network, symbols):
+    """Natural log probability of a sequence of symbols, one step and one symbol at a time."""
+    size, state, before, total = len(network.memory), np.zeros(len(network.memory)), 0, 0.0
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+    softmax = lambda x: np.exp(x) / np.exp(x).sum()
+    for symbol in symbols:
+        given, held = network.inputs[before].astype("float64"), state @ network.memory
+        update, reset = sigmoid(given[:size] + held[:size]), sigmoid(given[size : 2 * size] + held[size : 2 * size])
+        state = update * state + (1 - update) * np.tanh(given[2 * size :] + reset * held[2 * size :])
+        class_ = int(np.searchsorted(network.bounds, symbol, side="right")) - 1
+        first, last = network.bounds[class_], network.bounds[class_ + 1]
+        within = softmax(network.words[first:last] @ state + network.word_bias[first:last])
+        total += math.log(softmax(state @ network.output + network.bias)[class_]) + math.log(within[symbol - first])
+        before = symbol
+    return total
+
+
+def test_scores_equal_a_plain_recomputation():
+    rng = np.random.default_rng(2)
+    documents = [np.append(rng.integers(1, 60, n), 0) for n in rng.integers(0, 70, 30)]
+    network = language_model.Network.new(np.arange(60.0, 0, -1), classes=7)
+    network = language_model.train(network, documents, 0.05, epochs=3, width=8)
+    assert max(np.diff(network.bounds)) > 5
+    assert np.allclose(language_model.score_documents(network, documents), [_plain_score(network, d) for d in documents], atol=1e-2)
+
+
+def test_words_of_a_class_are_told_apart_by_what_came_before():
+    """Symbols 3 and 4 are equally frequent and share a class; each follows another word."""
+    rng = np.random.default_rng(3)
+    documents = [np.append(np.repeat(rng.integers(0, 2, 30), 2) + np.tile([1, 3], 30), 0) for _ in range(200)]
+    network = language_model.Network.new(np.array([1, 15, 15, 15, 15]), classes=2)
+    assert network.class_of[3] == network.class_of[4]
+    network = language_model.train(network, documents, 0.03, epochs=20, width=20)
+    right, wrong = (network.log_probability(network.run(np.array([[1]]), np.zeros((language_model.STATE, 1), "float32"))[0][:, :, 0], np.array([i])) for i in (3, 4))
+    assert right > math.log(0.9) and wrong < math.log(0.1)
