@@ -26,11 +26,11 @@ from awardlens.llm.common import lowest_hashes, read_table, stage, text_or_empty
 from awardlens.llm.language import fold
 
 # Words with a symbol of their own: at most so many, each seen often enough to learn from.
-FREQUENT_WORDS = 2048
+FREQUENT_WORDS = 1024
 LEAST_COUNT = 20
 ENDINGS = 36
 # Classes of the factored softmax, each with about the same part of all tokens.
-CLASSES = 48
+CLASSES = 32
 STATE = 16
 WINDOW = 24
 LANES = 512
@@ -39,11 +39,13 @@ FIRST_LANES = 128
 # Documents of the first fit on the driver.
 FIRST_DOCS = 1500
 # Words whose counts every task holds; the counts of rarer ones are joined.
-HELD_WORDS = 50_000
+HELD_WORDS = 100_000
 # Part of a count that is held back for unseen words of the class.
 HELD_BACK = 0.5
 # Rarer words whose symbols a task remembers.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 50_000
+# Rows of rarer words that a task holds before it hands them on.
+RARE_ROWS = 100_000
 # Weights of a trained network that a task returns in one row.
 ROW_WEIGHTS = 64
 # Tokens of documents that a task scores or learns from at a time.
@@ -240,9 +242,9 @@ class Network:
             d_held[2 * size :] *= reset
             out[1] += earlier @ d_held.T
             back = back * update + self.memory @ d_held
-        order = np.argsort(before, axis=None, kind="stable")
-        symbols, first = np.unique(before.reshape(-1)[order], return_index=True)
-        out[0][symbols] = np.add.reduceat(given.transpose(0, 2, 1).reshape(before.size, -1)[order], first)
+        symbols = before.reshape(-1)
+        for unit in range(3 * size):
+            out[0][:, unit] = np.bincount(symbols, given[:, unit].reshape(-1), len(self.inputs))
         return out, states[-1]
 
 
@@ -275,16 +277,17 @@ def score_documents(network: Network, documents: list[np.ndarray], width: int =
     state = np.zeros((network.memory.shape[0], before.shape[1]), dtype="float32")
     found = np.zeros(len(documents) + 1)
     starts = np.vstack([np.ones((1, before.shape[1]), bool), owner[1:] != owner[:-1]])
+    lane = np.arange(before.shape[1])
     for t in range(0, len(before), WINDOW):
-        live = owner[t] >= 0
-        if not live.all():  # lanes that have ended drop out
-            before, after, owner, starts, state = (x[:, live] for x in (before, after, owner, starts, state))
+        live = owner[t, lane] >= 0
+        lane, state = lane[live], state[:, live]  # lanes that have ended drop out
         part = slice(t, t + WINDOW)
-        states = _run_with_starts(network, before[part], state, starts[part])
+        window, wanted, whose = before[part, lane], after[part, lane], owner[part, lane]
+        states = _run_with_starts(network, window, state, starts[part, lane])
         state = states[-1]
-        used = owner[part] >= 0
-        likely = network.log_probability(states.transpose(0, 2, 1)[used], after[part][used])
-        found += np.bincount(owner[part][used], weights=likely, minlength=len(found))
+        used = whose >= 0
+        likely = network.log_probability(states.transpose(0, 2, 1)[used], wanted[used])
+        found += np.bincount(whose[used], weights=likely, minlength=len(found))
     return found[:-1]
 
 
@@ -308,16 +311,15 @@ def train(network: Network, documents: list[np.ndarray], rate: float, epochs: in
     before, after, owner = lanes(documents, width)
     starts = np.vstack([np.ones((1, before.shape[1]), bool), owner[1:] != owner[:-1]])
     for _ in range(epochs):
-        state = np.zeros((network.memory.shape[0], before.shape[1]), dtype="float32")
+        lane = np.arange(before.shape[1])
+        state = np.zeros((network.memory.shape[0], len(lane)), dtype="float32")
         for t in range(0, len(before), WINDOW):
             part = slice(t, t + WINDOW)
-            live = (owner[part] >= 0).any(axis=0)
-            if not live.all():  # lanes that have ended drop out
-                before, after, owner, starts, state = (x[:, live] for x in (before, after, owner, starts, state))
-                if not before.shape[1]:
-                    break
-            state = np.where(starts[t], np.float32(0), state)
-            found, state = network.gradients(before[part], after[part], (owner[part] >= 0).astype("float32"), state)
+            live = owner[t, lane] >= 0
+            lane, state = lane[live], state[:, live]  # lanes that have ended drop out
+            state = np.where(starts[t, lane], np.float32(0), state)
+            real = (owner[part, lane] >= 0).astype("float32")
+            found, state = network.gradients(before[part, lane], after[part, lane], real, state)
             step += 1
             norm = np.sqrt(sum(float((g**2).sum()) for g in found))
             for a, g, m, s in zip(network.arrays, found, mean, square):
@@ -325,8 +327,6 @@ def train(network: Network, documents: list[np.ndarray], rate: float, epochs: in
                 m += 0.1 * (g - m)
                 s += 0.01 * (g * g - s)
                 a -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-6)
-        before, after, owner = lanes(documents, width)
-        starts = np.vstack([np.ones((1, before.shape[1]), bool), owner[1:] != owner[:-1]])
     return network
 
 
@@ -470,27 +470,39 @@ def _score(network: Network, symbols: Symbols, held: dict[bytes, int], base_of:
         places = {w: i for i, w in enumerate(held)}
         bases = np.array([*(base_of(n) for n in held.values()), 0.0])
         shares = np.array([*(share_of(n, symbols[w]) for w, n in held.items()), 0.0])
+        numbers = np.array([*(symbols[w] for w in held), 1], dtype="int32")
         rows, documents, known, tokens = [], [], [], 0
+        rare_rows, rare_words, rare_times = [], [], []
+
+        def hand_on() -> pa.RecordBatch:
+            found = [pa.array(rare_rows, "int64"), pa.array(rare_words, "binary"), pa.array(rare_times, "int64")]
+            found += [pa.nulls(len(rare_rows), f.type) for f in list(schema)[3:]]
+            for column in (rare_rows, rare_words, rare_times):
+                column.clear()
+            return pa.RecordBatch.from_arrays(found, schema=schema)
+
         for batch in batches:
-            rare_rows, rare_words, rare_times = [], [], []
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = [*words_of(text), END]
-                documents.append(np.fromiter(map(symbols.__getitem__, words), "int32", len(words)))
+            for row, text in zip(batch.column(0), batch.column(1)):
+                row, words = row.as_py(), [*words_of(text.as_py()), END]
+                found = np.fromiter(map(places.get, words, repeat(len(places))), "int32", len(words))
+                rare = np.flatnonzero(found == len(places))
+                rare_here = [words[i] for i in rare.tolist()]
+                documents.append(numbers[found])
+                documents[-1][rare] = [symbols[w] for w in rare_here]
                 rows.append(row)
                 tokens += len(words)
-                found = np.fromiter(map(places.get, words, repeat(len(places))), "int32", len(words))
-                rare = np.flatnonzero(found == len(places)).tolist()
                 known.append((len(words) - len(rare), float(bases[found].sum()), float(shares[found].sum())))
-                times = Counter([words[i] for i in rare])
+                times = Counter(rare_here)
                 rare_rows += [row] * len(times)
                 rare_words += times.keys()
                 rare_times += times.values()
+                if len(rare_rows) >= RARE_ROWS:
+                    yield hand_on()
                 if tokens >= CHUNK_TOKENS:
                     yield flush(rows, documents, known)
                     rows, documents, known, tokens = [], [], [], 0
-            if rare_rows:
-                found = [pa.array(rare_rows, "int64"), pa.array(rare_words, "binary"), pa.array(rare_times, "int64")]
-                yield pa.RecordBatch.from_arrays([*found, *(pa.nulls(len(rare_rows), f.type) for f in list(schema)[3:])], schema=schema)
+        if rare_rows:
+            yield hand_on()
         if rows:
             yield flush(rows, documents, known)
 
