@@ -44,6 +44,28 @@ def pack_vectors(needs: np.ndarray, bins: int) -> np.ndarray:
     return chosen
 
 
+def even_out(sizes: np.ndarray, chosen: np.ndarray, bins: int, most: int = 200) -> np.ndarray:
+    """``chosen`` after up to ``most`` swaps between the fullest and the emptiest bin, each making them more alike."""
+    chosen = chosen.copy()
+    for _ in range(most):
+        full = np.bincount(chosen, sizes, bins)
+        high, low = int(full.argmax()), int(full.argmin())
+        gap = full[high] - full[low]
+        ours, theirs = np.flatnonzero(chosen == high), np.flatnonzero(chosen == low)
+        if not len(theirs) or gap <= 0:
+            break
+        theirs = theirs[np.argsort(sizes[theirs], kind="stable")]
+        # The best partner of each row is smaller by half the gap; it lies next to that place in the order.
+        place = np.searchsorted(sizes[theirs], sizes[ours] - gap / 2)
+        partners = np.stack([np.clip(place - 1, 0, len(theirs) - 1), np.clip(place, 0, len(theirs) - 1)])
+        left = np.abs(gap - 2 * (sizes[ours] - sizes[theirs[partners]]))
+        side, i = np.unravel_index(left.argmin(), left.shape)
+        if left[side, i] >= gap:
+            break
+        chosen[ours[i]], chosen[theirs[partners[side, i]]] = low, high
+    return chosen
+
+
 def _pack_set(shards: int) -> callable:
     def pack(groups: pd.DataFrame) -> pd.DataFrame:
         groups = groups.assign(_length=groups["_bytes"] / groups["_rows"]).sort_values(["_length", "_digest", "_part"])
@@ -108,7 +130,8 @@ def shard_documents(
     )
     bins = packed.groupBy("_set", "_bin").agg(*(F.sum(c).alias(c) for c in _NEEDS)).toPandas()
     bins = bins.sort_values(["_set", "_bin"], ignore_index=True)
-    bins["shard"] = pack_vectors(bins[_NEEDS].to_numpy(dtype="float64"), shards)
+    needs = bins[_NEEDS].to_numpy(dtype="float64")
+    bins["shard"] = even_out(needs[:, 0], pack_vectors(needs, shards), shards)
     chosen = packed.join(spark.createDataFrame(bins[["_set", "_bin", "shard"]]), ["_set", "_bin"]).select(
         "_digest", "_part", F.col("shard").cast("int").alias("shard")
     )

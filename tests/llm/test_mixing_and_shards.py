@@ -94,3 +94,10 @@ def test_copies_that_fit_into_a_shard_stay_together(make_docs):
         sums[r.shard] = [a + b for a, b in zip(sums[r.shard], (r["size"], _words(text[r.doc_id]), 1))]
     assert all(len(shards) == 1 for shards in together.values())
     assert len(sums) == 8 and all(max(x) < 1.1 * min(x) for x in zip(*sums.values()))
+
+
+def test_stored_documents_are_within_one_percent(spark, sf001):
+    sizes = defaultdict(int)
+    for r in sharding.run_document_shards(spark, sf001).collect():
+        sizes[r.shard] += r["size"]
+    assert len(sizes) == 8 and max(sizes.values()) < 1.01 * min(sizes.values())
