@@ -12,13 +12,12 @@ task then continues on all training documents of its partition, and the results
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,51 +41,55 @@ FIRST_DOCS = 1500
 HELD_WORDS = 100_000
 # Part of a count that is held back for unseen words of the class.
 HELD_BACK = 0.5
-# Rarer words whose symbols a task remembers.
-REMEMBERED_WORDS = 50_000
-# Rows of rarer words that a task holds before it hands them on.
-RARE_ROWS = 100_000
 # Weights of a trained network that a task returns in one row.
 ROW_WEIGHTS = 64
 # Tokens of documents that a task scores or learns from at a time.
 CHUNK_TOKENS = 4_000_000
+# Texts whose words are split at a time.
+TEXTS = 1000
 
 # The end of a text is a token of its own; no word can be equal to it, as words hold no white space.
 END = b"\n"
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """The text's words in UTF-8, A to Z in lower case (other letters as they are)."""
-    return (text or "").encode("utf-8", "replace").lower().split()
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words in UTF-8, A to Z in lower case (other letters as they are), and each word's text by place."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words, owner = split.flatten().cast("binary"), pc.list_parent_indices(split)
+    real = pc.greater(pc.binary_length(words), 0)  # white space at either end of a text leaves an empty piece
+    return words.filter(real), owner.filter(real).to_numpy()
 
 
-def ending(word: bytes) -> bytes:
+def places(words: pa.Array, among: pa.Array) -> np.ndarray:
+    """Each word's place in ``among``; the length of ``among`` for a word that it lacks."""
+    return pc.fill_null(pc.index_in(words, value_set=among), len(among)).to_numpy()
+
+
+def endings_of(words: pa.Array) -> pa.Array:
     """What groups rare words: the last three bytes."""
-    return word[-3:]
+    return pc.binary_slice(words, -3)
 
 
-class Symbols(dict):
+class Symbols:
     """Symbol numbers of words: 0 is the end of a text, 1 any word whose ending is not known.
 
     The next numbers are those of ``endings``, which rarer words share, and the last ones those of the
-    ``frequent`` words, most frequent first. Symbols of rarer words are remembered as they come up.
+    ``frequent`` words, most frequent first.
     """
 
     def __init__(self, frequent: Sequence[bytes], endings: Sequence[bytes]):
-        self.frequent, self.endings = list(frequent), {e: i + 2 for i, e in enumerate(endings)}
+        self.endings = {e: i + 2 for i, e in enumerate(endings)}
         self.shared = 2 + len(endings)
         self.number = self.shared + len(frequent)
-        super().__init__({END: 0} | {w: i + self.shared for i, w in enumerate(frequent)})
-        self._most = len(self) + REMEMBERED_WORDS
-
-    def __missing__(self, word: bytes) -> int:
-        found = self.endings.get(ending(word), 1)
-        if len(self) < self._most:
-            self[word] = found
-        return found
+        self._known, self._ends = pa.array([END, *frequent], "binary"), pa.array(endings, "binary")
 
-    def __reduce__(self) -> tuple:
-        return Symbols, (self.frequent, list(self.endings))
+    def of(self, words: pa.Array) -> np.ndarray:
+        found = places(words, self._known)
+        rare = found == len(self._known)
+        ends = places(endings_of(words.filter(pa.array(rare))), self._ends)
+        symbols = np.where(found == 0, 0, found + self.shared - 1).astype("int32")
+        symbols[rare] = np.where(ends == len(self._ends), 1, ends + 2)
+        return symbols
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -330,27 +333,40 @@ def train(network: Network, documents: list[np.ndarray], rate: float, epochs: in
     return network
 
 
-def _numbered(symbols: Symbols, words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(symbols.__getitem__, [*words, END]), dtype="int32", count=len(words) + 1)
+def _sequences(symbols: np.ndarray, owner: np.ndarray, texts: int) -> list[np.ndarray]:
+    """Each text's symbols and its end."""
+    flat = np.zeros(len(symbols) + texts, dtype="int32")
+    flat[np.arange(len(symbols)) + owner] = symbols
+    return np.split(flat, np.cumsum(np.bincount(owner, minlength=texts) + 1)[:-1])
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and their numbers, added up within bounded memory."""
-    counts: Counter = Counter()
+def _numbered(symbols: Symbols, texts: pa.Array) -> list[np.ndarray]:
+    words, owner = words_of(texts)
+    return _sequences(symbols.of(words), owner, len(texts))
 
-    def flush() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(counts), "binary"), pa.array(list(counts.values()), "int64")], names=["word", "n"]
-        )
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most TEXTS at a time."""
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            counts.update(words_of(text))
-            counts[END] += 1
-            if len(counts) > 500_000:
-                yield flush()
-                counts.clear()
-    if counts:
+        for start in range(0, len(batch), TEXTS):
+            yield batch.slice(start, TEXTS)
+
+
+def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words and their numbers, added up over CHUNK_TOKENS tokens at a time."""
+    held, tokens = [], 0
+
+    def flush() -> pa.RecordBatch:
+        counts = pa.chunked_array(held, "binary").value_counts()
+        return pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], names=["word", "n"])
+
+    for part in _parts(batches):
+        held += [words_of(part.column(0))[0], pa.array([END] * len(part), "binary")]
+        tokens += len(held[-2]) + len(part)
+        if tokens >= CHUNK_TOKENS:
+            yield flush()
+            held, tokens = [], 0
+    if held:
         yield flush()
 
 
@@ -362,12 +378,12 @@ def _continue(network: Network, symbols: Symbols, rate: float) -> callable:
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, tokens, held, held_tokens = network, 0, [], 0
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                held.append(_numbered(symbols, words_of(text)))
-                held_tokens += len(held[-1])
-                if held_tokens >= CHUNK_TOKENS:
-                    own, tokens, held, held_tokens = train(own, held, rate), tokens + held_tokens, [], 0
+        for part in _parts(batches):
+            documents = _numbered(symbols, part.column(0))
+            held += documents
+            held_tokens += sum(map(len, documents))
+            if held_tokens >= CHUNK_TOKENS:
+                own, tokens, held, held_tokens = train(own, held, rate), tokens + held_tokens, [], 0
         if held:
             own, tokens = train(own, held, rate), tokens + held_tokens
         if tokens:
@@ -422,8 +438,8 @@ def fit_language_model(docs: DataFrame, text_column: str = "text") -> LanguageMo
     def number(symbols: Symbols) -> callable:
         def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = [symbols[w] for w in batch.column(0).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, "int32")], names=["word", "n", "symbol"])
+                found = pa.array(symbols.of(batch.column(0)))
+                yield pa.RecordBatch.from_arrays([*batch.columns, found], names=["word", "n", "symbol"])
 
         return find
 
@@ -438,73 +454,80 @@ def fit_language_model(docs: DataFrame, text_column: str = "text") -> LanguageMo
     network = Network.new(symbol_tokens)
     if symbol_tokens.sum():
         first = lowest_hashes(texts, "text", FIRST_DOCS, int(symbol_tokens[0])).collect()
-        first = [_numbered(symbols, words_of(r["text"])) for r in first]
+        first = _numbered(symbols, pa.array([r["text"] for r in first], "string"))
         network = train_on_all(texts, train(network, first, 0.01, epochs=3, width=FIRST_LANES), symbols, 0.002)
     tokens, types = int(symbol_tokens.sum()), int(symbol_types.sum())
     return LanguageModel(network, symbols, words, tokens, types, symbol_tokens, symbol_types)
 
 
 def _last_bytes() -> Column:
-    """``ending`` of the column ``word``."""
+    """``endings_of`` the column ``word``."""
     return F.expr("substring(word, greatest(1, length(word) - 2), 3)")
 
 
 _SCORED = "_row long, word binary, _times long, n_tokens long, n_known long, base_score double, score double"
 
 
-def _score(network: Network, symbols: Symbols, held: dict[bytes, int], base_of: callable, share_of: callable) -> callable:
+@dataclass
+class HeldWords:
+    """What a task knows of the most frequent words, and of the end of a text (in the last place).
+
+    ``bases`` and ``shares`` are the parts that a word adds to the base score and, by its share of its symbol,
+    to the score. ``known`` tells whether the training corpus has it.
+    """
+
+    words: pa.Array
+    symbols: np.ndarray
+    bases: np.ndarray
+    shares: np.ndarray
+    known: np.ndarray
+
+
+def _score(network: Network, symbols: Symbols, held: HeldWords) -> callable:
     """For each document, a row with what is known in the task, and a row for each rarer word with its number."""
     schema = pa.schema(
         [("_row", "int64"), ("word", "binary"), ("_times", "int64"), ("n_tokens", "int64"), ("n_known", "int64")]
         + [("base_score", "float64"), ("score", "float64")]
     )
 
-    def flush(rows: list[int], documents: list[np.ndarray], known: list[tuple]) -> pa.RecordBatch:
-        network_scores = score_documents(network, documents) / np.log(10)
-        columns = [rows, [b"\n%d" % r for r in rows], [0] * len(rows), [len(d) for d in documents]]
-        columns += [[k[0] for k in known], [k[1] for k in known], [k[2] + s for k, s in zip(known, network_scores.tolist())]]
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+    def rows_of(*columns: object) -> pa.RecordBatch:
+        found = [pa.array(c, f.type) for c, f in zip(columns, schema)]
+        found += [pa.nulls(len(found[0]), f.type) for f in list(schema)[len(found) :]]
+        return pa.RecordBatch.from_arrays(found, schema=schema)
+
+    def flush(documents: list[np.ndarray], facts: list[np.ndarray]) -> pa.RecordBatch:
+        rows, known, bases, shares = (np.concatenate(f) for f in zip(*facts))
+        scores = shares + score_documents(network, documents) / np.log(10)
+        return rows_of(rows, [b"\n%d" % r for r in rows], np.zeros(len(rows)), [len(d) for d in documents], known, bases, scores)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last place stands for words that are not held; they add nothing here.
-        places = {w: i for i, w in enumerate(held)}
-        bases = np.array([*(base_of(n) for n in held.values()), 0.0])
-        shares = np.array([*(share_of(n, symbols[w]) for w, n in held.items()), 0.0])
-        numbers = np.array([*(symbols[w] for w in held), 1], dtype="int32")
-        rows, documents, known, tokens = [], [], [], 0
-        rare_rows, rare_words, rare_times = [], [], []
-
-        def hand_on() -> pa.RecordBatch:
-            found = [pa.array(rare_rows, "int64"), pa.array(rare_words, "binary"), pa.array(rare_times, "int64")]
-            found += [pa.nulls(len(rare_rows), f.type) for f in list(schema)[3:]]
-            for column in (rare_rows, rare_words, rare_times):
-                column.clear()
-            return pa.RecordBatch.from_arrays(found, schema=schema)
-
-        for batch in batches:
-            for row, text in zip(batch.column(0), batch.column(1)):
-                row, words = row.as_py(), [*words_of(text.as_py()), END]
-                found = np.fromiter(map(places.get, words, repeat(len(places))), "int32", len(words))
-                rare = np.flatnonzero(found == len(places))
-                rare_here = [words[i] for i in rare.tolist()]
-                documents.append(numbers[found])
-                documents[-1][rare] = [symbols[w] for w in rare_here]
-                rows.append(row)
-                tokens += len(words)
-                known.append((len(words) - len(rare), float(bases[found].sum()), float(shares[found].sum())))
-                times = Counter(rare_here)
-                rare_rows += [row] * len(times)
-                rare_words += times.keys()
-                rare_times += times.values()
-                if len(rare_rows) >= RARE_ROWS:
-                    yield hand_on()
-                if tokens >= CHUNK_TOKENS:
-                    yield flush(rows, documents, known)
-                    rows, documents, known, tokens = [], [], [], 0
-        if rare_rows:
-            yield hand_on()
-        if rows:
-            yield flush(rows, documents, known)
+        documents, facts, tokens = [], [], 0
+        for part in _parts(batches):
+            rows, number = part.column(0).to_numpy(), len(part)
+            words, owner = words_of(part.column(1))
+            found = places(words, held.words)
+            rare = found == len(held.words)
+            rare_words, rare_owner = words.filter(pa.array(rare)), owner[rare]
+            numbers = held.symbols[found]
+            numbers[rare] = symbols.of(rare_words)
+            documents += _sequences(numbers, owner, number)
+            tokens += len(words) + number
+            # A rarer word adds nothing here; every text has one end.
+            sums = [
+                np.bincount(owner, np.where(rare, 0, values[found]), number) + values[-1]
+                for values in (held.known, held.bases, held.shares)
+            ]
+            facts.append((rows, *sums))
+            if len(rare_words):
+                coded = rare_words.dictionary_encode()
+                distinct = len(coded.dictionary)
+                pairs, times = np.unique(rare_owner.astype("int64") * distinct + coded.indices.to_numpy(), return_counts=True)
+                yield rows_of(rows[pairs // distinct], coded.dictionary.take(pa.array(pairs % distinct)), times)
+            if tokens >= CHUNK_TOKENS:
+                yield flush(documents, facts)
+                documents, facts, tokens = [], [], 0
+        if documents:
+            yield flush(documents, facts)
 
     return score
 
@@ -520,16 +543,19 @@ def score_texts(docs: DataFrame, model: LanguageModel, row: Column, text_column:
     symbol_tokens = model.symbol_tokens
     total = np.log10(tokens + 0.5 * (types + 1))
 
-    def base_of(n: int) -> float:
-        return float(np.log10(n + 0.5) - total)
-
-    def share_of(n: int, symbol: int) -> float:
-        return float(np.log10((n - HELD_BACK) / symbol_tokens[symbol]))
-
-    top = model.words.orderBy(F.desc("n"), "word").limit(HELD_WORDS).select("word", "n").toPandas()
-    held = {bytes(w): int(n) for w, n in zip(top["word"], top["n"])}
+    top = model.words.where(F.col("word") != F.lit(bytearray(END))).orderBy(F.desc("n"), "word").limit(HELD_WORDS).toPandas()
+    counts = np.append(top["n"].to_numpy("float64"), symbol_tokens[0])
+    numbers = np.append(top["symbol"].to_numpy("int32"), np.int32(0))
+    known = counts > 0
+    held = HeldWords(
+        pa.array([bytes(w) for w in top["word"]], "binary"),
+        numbers,
+        np.log10(counts + 0.5) - total,
+        np.log10(np.where(known, (counts - HELD_BACK) / np.maximum(1, symbol_tokens[numbers]), 1)),
+        known.astype("int64"),
+    )
     texts = docs.select(row.cast("long").alias("_row"), text_or_empty(text_column).alias("_text"))
-    scored = texts.mapInArrow(_score(model.network, model.symbols, held, base_of, share_of), _SCORED)
+    scored = texts.mapInArrow(_score(model.network, model.symbols, held), _SCORED)
 
     # A rare word has its share of its ending's count, a frequent one its symbol to itself. Unseen words of a
     # symbol have what is held back of its words.
