@@ -79,13 +79,10 @@ def find_copies(
     )
     winners = F.broadcast(frequent_winners(digests, id_column, "text_sha256", counters))
     frequent = digests.join(winners, "text_sha256")
-    group = Window.partitionBy("text_sha256")
-    others = (
-        digests.join(winners, "text_sha256", "left_anti")
-        .withColumn("_keep", F.max(id_column).over(group))
-        .withColumn("_size", F.count(F.lit(1)).over(group))
-    )
-    return frequent.unionByName(others).select(
+    # Each map task adds up its copies before they are shuffled, and a large group is joined in several tasks.
+    others = digests.join(winners, "text_sha256", "left_anti")
+    groups = others.groupBy("text_sha256").agg(F.max(id_column).alias("_keep"), F.count(F.lit(1)).alias("_size"))
+    return frequent.unionByName(others.join(groups, "text_sha256")).select(
         id_column,
         F.col("_keep").alias("keep_id"),
         F.col("_size").alias("group_size"),
