@@ -156,8 +156,22 @@ def _nearest_centre(centres: dict[tuple, tuple[int, np.ndarray]]) -> callable:
     return assign
 
 
+def _least_connected(edges: np.ndarray) -> np.ndarray:
+    """For each node of ``edges`` (rows of two nodes) but the least of its component, the node and that least one."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        least = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], least)
+        np.minimum.at(root, root[b], least)
+        while (root[root] != root).any():
+            root = root[root]
+    return np.column_stack([nodes, nodes[root]])[root != np.arange(len(nodes))]
+
+
 def _count_block_pair(cosine: float) -> callable:
-    """Links of one pair of blocks: rows of (vector, partners' weight) and of (vector, connected vector)."""
+    """Links of one pair of blocks: rows of (vector, partners' weight) and of (vector, least connected vector)."""
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["_side", "_rep"])
@@ -171,8 +185,7 @@ def _count_block_pair(cosine: float) -> callable:
             counts, _, groups = count_links(x, None, weight_x, None, cosine)
             counts = counts - 1
         tied = [np.column_stack([ids[g], np.full(len(g), ids[root])]) for g, root in groups]
-        edges = np.unique(np.concatenate([*tied, np.empty((0, 2), dtype="int64")]), axis=0)
-        edges = edges[edges[:, 0] != edges[:, 1]]
+        edges = _least_connected(np.concatenate([*tied, np.empty((0, 2), dtype="int64")]))
         linked = counts > 0
         return pd.concat(
             [

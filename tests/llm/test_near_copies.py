@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 
 from awardlens.llm import embeddings, near_text
 from awardlens.llm.links import components
@@ -36,6 +37,20 @@ def test_components(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_a_block_pair_returns_fewer_links_than_vectors():
+    rng = np.random.default_rng(5)
+    units = np.repeat(rng.normal(size=(4, 16)), 50, axis=0) + rng.normal(scale=0.09, size=(200, 16))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    rows = pd.DataFrame({"_side": 0, "_rep": np.arange(200) * 3, "_weight": 1, "_unit": [u.tobytes() for u in units]})
+    found = embeddings._count_block_pair(0.98)(rows)
+    linked = units @ units.T >= 0.98
+    pairs = [(3 * int(a), 3 * int(b)) for a, b in zip(*np.nonzero(np.triu(linked, 1)))]
+    links, counts = found[found["a"] != found["b"]], found[found["a"] == found["b"]]
+    assert len(pairs) > 1000 and 0 < len(links) < 200
+    assert _roots(range(0, 600, 3), links[["a", "b"]].to_numpy().tolist()) == _roots(range(0, 600, 3), pairs)
+    assert dict(zip(counts["a"], counts["n"])) == {3 * i: n - 1 for i, n in enumerate(linked.sum(axis=0)) if n > 1}
+
+
 def _edited(rng, words, edits):
     words = list(words)
     for _ in range(edits):
