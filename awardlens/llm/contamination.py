@@ -8,6 +8,9 @@ length and positional bounds), and the words there are compared.
 Most documents never reach the join. One pass over the texts looks up their shingles in a bitmap of the benchmark's
 (of fixed size, whatever the benchmark's) and keeps only stretches with as many hits in a row as a window has
 shingles. Equal stretches are searched once.
+
+All tables that grow with the documents are joined by sorting (``hint("merge")``). Their stored files are small and unfold
+to many times that size, so Spark would gather them on the driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -186,7 +189,7 @@ def find_windows(texts: DataFrame, windows: DataFrame) -> DataFrame:
     rarest = F.min(F.struct("_times", "shingle", "place")).alias("_least")
     prefix = (
         unique.select("window", "length", F.inline(_shingles("_words", size)))
-        .join(frequency, "shingle")
+        .join(frequency.hint("merge"), "shingle")
         .groupBy("window", "length")
         .agg(rarest)
         .select("window", "length", "_least.shingle", F.col("_least.place").alias("_offset"))
@@ -194,7 +197,7 @@ def find_windows(texts: DataFrame, windows: DataFrame) -> DataFrame:
     at = F.col("place") - F.col("_offset")
     within = F.least("place", F.lit(longest)) - F.col("_offset")
     return (
-        held.join(prefix, "shingle")
+        held.hint("merge").join(prefix, "shingle")
         .where((at >= 0) & (at + F.col("length") <= F.col("_n")))
         .where(F.array_join(F.slice("near", within + 1, F.col("length")), " ") == F.col("window"))
         .select("text", at.alias("at"), "window", "length")
@@ -230,10 +233,10 @@ def find_benchmark_words(
     texts = stretches.select("text").distinct()
     found = stage(find_windows(texts, windows), "benchmark-found")
     # One row for each distinct stretch: where windows lie in it, and the items they come from.
-    of_items = found.join(windows.select(F.col("text").alias("window"), "item"), "window")
+    of_items = found.hint("merge").join(windows.select(F.col("text").alias("window"), "item"), "window")
     items_of = of_items.groupBy("text").agg(F.collect_set("item").alias("_items"))
     spans_of = found.groupBy("text").agg(F.collect_set(F.struct("at", F.col("length").cast("long").alias("length"))).alias("_spans"))
-    hits = stretches.join(spans_of.join(items_of, "text"), "text").drop("text")
+    hits = stretches.hint("merge").join(spans_of.hint("merge").join(items_of, "text"), "text").drop("text")
 
     # Words of overlapping windows count once.
     spans = hits.select("_row", F.col("at").alias("_from"), F.inline("_spans")).select(
@@ -249,7 +252,7 @@ def find_benchmark_words(
     named_items = F.coalesce("items", F.array().cast("array<string>"))
     return (
         documents.drop("stretches")
-        .join(n_hit.join(named, "_row"), "_row", "left")
+        .join(n_hit.hint("merge").join(named, "_row").hint("merge"), "_row", "left")
         .select(
             F.col("_id").alias(id_column),
             "n_words",

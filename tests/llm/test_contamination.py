@@ -64,3 +64,14 @@ def test_empty_tables(spark, make_docs):
     assert contamination.find_benchmark_words(make_docs([]), none).count() == 0
     (row,) = contamination.find_benchmark_words(make_docs([(1, "two words")]), none).collect()
     assert tuple(row) == (1, 2, 0, 0, [])
+
+
+def test_no_growing_table_is_gathered_on_the_driver(spark, make_docs, cases):
+    docs, items = cases
+    table = spark.createDataFrame(items, "item_id long, text string")
+    texts = spark.createDataFrame([(" ".join(_words(t)),) for _, t in docs if t], "text string")
+    for df in (
+        contamination.find_windows(texts, contamination.item_windows(table)),
+        contamination.find_benchmark_words(make_docs(docs), table),
+    ):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
