@@ -100,6 +100,13 @@ def test_latest_revision_wins(spark):
     assert got == {1: 6, 2: 1, None: 8}
 
 
+def test_revisions_are_sorted_once_after_they_are_dealt(spark):
+    df = spark.createDataFrame([(1, 2, 10), (1, 2, 20), (1, 3, 5)], "k long, g long, at long")
+    latest = latest_per_key(df, ["g", "k"], ["at"], ["g"])
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    assert sorted(map(tuple, latest.collect())) == [(1, 2, 20), (1, 3, 5)]
+
+
 def test_rarefy_contract(spark):
     counts = spark.createDataFrame(
         [("g1", "a", 60), ("g1", "b", 40), ("g1", "c", 0), ("g2", "a", 3), ("g2", "b", 2)],
