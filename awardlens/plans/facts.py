@@ -24,6 +24,10 @@ from awardlens.sources.tables import load_tables
 # Natural key of a fact: institution, canonical field, major number, canonical award level, report year.
 FACT_KEY = ["UNITID", "cip", "MAJORNUM", "award", "year"]
 
+# The same key led by the columns that rows are dealt by, so that facts come out sorted by year and can be written so.
+DEALT_BY = ["year", "UNITID"]
+DEALT_KEY = DEALT_BY + [c for c in FACT_KEY if c not in DEALT_BY]
+
 # Newest revision first; the file name and raw codes only order rows extracted at the same instant.
 REVISION_ORDER = ["extracted_at", "source_file", "CIPCODE", "AWLEVEL"]
 
@@ -75,7 +79,7 @@ def current_facts(
         rows = rows.where(F.col("award").isin(list(awards)))
     if cip_codes is not None:
         rows = keep_codes(rows, "cip", cip_codes)
-    latest = latest_per_key(rows, FACT_KEY, REVISION_ORDER)
+    latest = latest_per_key(rows, DEALT_KEY, REVISION_ORDER, DEALT_BY)
     present = set(latest.columns)
     return latest.select(*[c for c in CURRENT_COLUMNS if c in present])
 

@@ -83,12 +83,15 @@ class YearlyStore:
         )
 
     def write_years(self, facts: DataFrame, years: Iterable[int], marks: dict[int, str] | None = None) -> None:
-        """Replace the partitions of ``years`` with the rows of ``facts`` in those years, then record them."""
+        """Replace the partitions of ``years`` with the rows of ``facts`` in those years, then record them.
+
+        Rows are written as they are dealt over tasks, without another shuffle; each task adds one file to each year it
+        holds.
+        """
         years = sorted(set(int(y) for y in years))
         if not years:
             return
-        # Rows of a year are brought together, and large years split, so files follow the size of the data.
-        rows = facts.where(F.col("year").isin(years)).hint("rebalance", "year")
+        rows = facts.where(F.col("year").isin(years))
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

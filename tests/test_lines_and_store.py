@@ -95,6 +95,14 @@ def test_store_resumes_and_replaces_whole_years(spark, scratch):
     assert after == {2020: (1, 6), 2021: (1, 9), 2022: (1, None)}
 
 
+def test_store_writes_facts_as_they_are_dealt(spark, scratch):
+    facts = spark.range(0, 300, 1, 3).selectExpr("id AS CTOTALT", "2020 AS year")
+    store = YearlyStore(spark, scratch)
+    store.write_years(facts, [2020])
+    assert len([f for f in os.listdir(os.path.join(scratch, "facts", "year=2020")) if f.endswith(".parquet")]) == 3
+    assert store.read().count() == 300
+
+
 def test_new_year_load_is_idempotent(spark, scratch, lines):
     completions = _facts(spark)
     store = YearlyStore(spark, os.path.join(scratch, "store"))
