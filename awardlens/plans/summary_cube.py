@@ -27,17 +27,25 @@ def award_summary_cube(facts: DataFrame, stem_codes: DataFrame, attributes: Data
 
     ``by_year`` and so on tell which dimensions a row is divided by; the columns of the others are NULL. Institutions
     without a known sector form one group, with a NULL sector. Only first majors in valid fields count, total rows over
-    all fields do not. Facts are summed by institution first, so the cube is built of few rows.
+    all fields do not. Facts are summed by institution first, and each institution's sums are added up for every
+    combination where they lie, so only totals of the combinations are shuffled after that.
     """
     races = race_total_columns()
     kept = facts.where((F.col("MAJORNUM") == 1) & (F.col("cip") != ALL_FIELDS_CIP))
     flagged = flag_codes(kept, "cip", stem_code_list(stem_codes), "stem")
     per = wide_sums(flagged, ["UNITID", "year", "award", "stem"], races).fillna(0, races)
     typed = per.join(institution_types(attributes).select("UNITID", "sector"), "UNITID", "left")
-    cube = typed.cube(*DIMENSIONS).agg(
-        *[(F.grouping(d) == 0).alias(f"by_{d}") for d in DIMENSIONS],
-        F.count_distinct("UNITID").alias("institutions"),
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in races],
+    # A combination is a number whose bits tell by which dimensions it is divided.
+    divided = lambda i: F.col("_by").bitwiseAND(1 << i) != 0
+    combinations = F.explode(F.array(*[F.lit(n) for n in range(1 << len(DIMENSIONS))])).alias("_by")
+    sums = [F.sum(c).alias(c) for c in races]
+    cube = (
+        typed.repartition("UNITID")
+        .select("*", combinations)
+        .select("UNITID", "_by", *[F.when(divided(i), F.col(d)).alias(d) for i, d in enumerate(DIMENSIONS)], *races)
+        .groupBy("UNITID", "_by", *DIMENSIONS).agg(*sums)
+        .groupBy("_by", *DIMENSIONS).agg(F.count("UNITID").alias("institutions"), *sums)
+        .withColumns({f"by_{d}": divided(i) for i, d in enumerate(DIMENSIONS)})
     )
     awards = reduce(Column.__add__, map(F.col, races)).alias("awards")
     return cube.select(*[f"by_{d}" for d in DIMENSIONS], F.col("year").cast("int").alias("year"), *DIMENSIONS[1:], "institutions", awards, *races)

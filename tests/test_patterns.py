@@ -9,10 +9,19 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from awardlens.functions.vocab import race_total_columns
 from awardlens.operators.chains import linked_groups
-from awardlens.plans import award_map, field_diversity, field_order, institution_clusters, share_bands, turning_points
+from awardlens.plans import (
+    award_map,
+    field_diversity,
+    field_order,
+    institution_clusters,
+    share_bands,
+    summary_cube,
+    turning_points,
+)
 
 RACES = race_total_columns()
 
@@ -21,6 +30,20 @@ def _shares(spark, table, keys):
     return spark.createDataFrame(pd.DataFrame(table, columns=[*keys, *RACES]))
 
 
+def test_cube_adds_up_institutions_before_rows_are_multiplied(spark, sf001):
+    rows = [(7, 2020, "05", "11.0701", 1, 5), (7, 2021, "05", "11.0701", 1, 2), (8, 2020, "05", "52.0201", 1, 4)]
+    facts = spark.createDataFrame(rows, "UNITID long, year int, award string, cip string, MAJORNUM int, n long")
+    facts = facts.select("*", *[F.col("n").alias(c) for c in RACES])
+    codes = spark.createDataFrame([(11, "11.0701", "x")], "CIP_Series int, CIP_Code string, CIP_description string")
+    types = spark.read.parquet(os.path.join(sf001, "institution_attributes.parquet")).limit(0)
+    cube = summary_cube.award_summary_cube(facts, codes, types)
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+    by_year = cube.where("by_year AND NOT by_award AND NOT by_stem AND NOT by_sector").collect()
+    assert sorted((r.year, r.institutions, r.awards) for r in by_year) == [(2020, 2, 81), (2021, 1, 18)]
+    (total,) = cube.where("NOT by_year AND NOT by_award AND NOT by_stem AND NOT by_sector").collect()
+    assert (total.institutions, total.awards) == (2, 99)
+
+
 @pytest.fixture(scope="module")
 def points(spark, sf001):
     return award_map._stored_points(spark, sf001)
