@@ -7,6 +7,8 @@ those results once more (a few rows per year).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,37 +76,44 @@ def race_total_mismatches(facts: DataFrame) -> DataFrame:
     )
 
 
+def row_hashes(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes, ``_hash`` and ``_hash2``, that together tell rows apart; NULLs count by their place."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return [F.xxhash64(nulls, *columns).alias("_hash"), F.xxhash64(F.lit(1), *columns, nulls).alias("_hash2")]
+
+
 def facts_validation_report(completions: DataFrame) -> DataFrame:
     """Per report year: rows, exact repeats, superseded revisions, bad field codes, unpadded award
     codes, NULL race cells, and rows with inconsistent sex splits or all-races totals.
 
-    Exact repeats are counted by grouping on every column, which collapses repeats on the map side
-    before the shuffle, so a row repeated very often never lands whole in one task; the distinct rows
-    are then grouped on the natural key (again with partial aggregation) for the revision count.
+    Exact repeats are counted by grouping on the natural key and a 128-bit hash of the whole row, which
+    collapses repeats on the map side before the shuffle, so a row repeated very often never lands whole in
+    one task, and the row's many columns stay out of it; the distinct rows are then grouped on the natural key
+    (again with partial aggregation) for the revision count.
     """
     rows = with_canonical_codes(completions)
     raw_cols = completions.columns
     null_cells = sum((F.col(c).isNull().cast("long") for c in race_count_columns()), F.lit(0).cast("long"))
-    sex_any = F.lit(False)
-    for r in RACE_CODES:
-        sex_any = sex_any | F.coalesce(sex_split_broken(r), F.lit(False))
+    # A test over an array keeps these long expressions out of the code generated for the aggregate, which would grow
+    # beyond what the JVM compiles.
+    sex_any = F.exists(F.array(*[F.coalesce(sex_split_broken(r), F.lit(False)) for r in RACE_CODES]), lambda broken: broken)
+    # Faults of a row, which are the same in its repeats.
+    faults = {
+        "_bad_cip": F.col("cip").isNull(),
+        "_unpadded": F.trim("AWLEVEL").rlike("^[0-9]$"),
+        "_nulls": null_cells,
+        "_sex": sex_any,
+        "_total": F.coalesce(total_broken(), F.lit(False)),
+    }
     distinct_rows = (
-        rows.groupBy(*FACT_KEY, *[c for c in raw_cols if c not in FACT_KEY])
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(
-            *FACT_KEY,
-            "_n",
-            (F.col("cip").isNull().cast("long") * F.col("_n")).alias("_bad_cip"),
-            (F.trim("AWLEVEL").rlike("^[0-9]$").cast("long") * F.col("_n")).alias("_unpadded"),
-            (null_cells * F.col("_n")).alias("_nulls"),
-            (sex_any.cast("long") * F.col("_n")).alias("_sex"),
-            (F.coalesce(total_broken(), F.lit(False)).cast("long") * F.col("_n")).alias("_total"),
-        )
+        rows.select(*FACT_KEY, *row_hashes(raw_cols), *[v.cast("long").alias(c) for c, v in faults.items()])
+        .groupBy(*FACT_KEY, "_hash", "_hash2")
+        .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(c) for c in faults])
     )
     per_key = distinct_rows.groupBy(*FACT_KEY).agg(
         F.sum("_n").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct"),
-        *[F.sum(c).alias(c) for c in ["_bad_cip", "_unpadded", "_nulls", "_sex", "_total"]],
+        *[F.sum(c).alias(c) for c in faults],
     )
     return per_key.groupBy("year").agg(
         F.sum("_rows").cast("long").alias("rows"),

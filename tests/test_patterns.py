@@ -18,6 +18,7 @@ from awardlens.plans import (
     field_diversity,
     field_order,
     institution_clusters,
+    quality,
     share_bands,
     summary_cube,
     turning_points,
@@ -44,6 +45,12 @@ def test_cube_adds_up_institutions_before_rows_are_multiplied(spark, sf001):
     assert (total.institutions, total.awards) == (2, 99)
 
 
+def test_row_hashes_tell_where_a_null_is(spark):
+    df = spark.createDataFrame([(1, None), (None, 1), (1, 1), (None, None), (1, None)], "a long, b long")
+    for name in ("_hash", "_hash2"):
+        assert df.select(*quality.row_hashes(["a", "b"])).select(name).distinct().count() == 4
+
+
 @pytest.fixture(scope="module")
 def points(spark, sf001):
     return award_map._stored_points(spark, sf001)
