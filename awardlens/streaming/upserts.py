@@ -1,8 +1,7 @@
 """Upserting completion rows that arrive as a stream, so the stored table always holds the latest revision.
 
 The stored table is partitioned by report year and a hash bucket of the natural key. For each
-micro-batch, the batch is reduced to its latest row per key, the stored partitions it touches are read,
-the two are merged (latest ``extracted_at`` wins, so an older row arriving late never overwrites a newer
+micro-batch, the stored partitions it touches are read and merged with its rows in one shuffle (latest ``extracted_at`` wins, so an older row arriving late never overwrites a newer
 one and exact repeats change nothing), and only those partitions are replaced. The merged partitions are
 first written to a staging folder named by the batch id and then copied into the table; a batch replayed
 after a failure reuses its complete staging folder, so the replay writes the same partitions again.
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from awardlens.operators.revisions import latest_per_key
-from awardlens.plans.facts import CURRENT_COLUMNS, FACT_KEY, REVISION_ORDER, with_canonical_codes
+from awardlens.plans.facts import CURRENT_COLUMNS, DEALT_BY, DEALT_KEY, FACT_KEY, REVISION_ORDER, with_canonical_codes
 from awardlens.session import continued_batch, path_exists
 
 # Raw code columns are kept so that rows extracted at the same instant order the same way as in batch.
@@ -45,19 +44,14 @@ class UpsertStore:
             rows = with_canonical_codes(batch)
             present = set(rows.columns)
             rows = rows.select(*[c for c in STORED_COLUMNS if c in present]).withColumn("key_bucket", self._bucket())
-            incoming = latest_per_key(rows, FACT_KEY, REVISION_ORDER)
-            touched = [
-                f"{r[0]}:{r[1]}" for r in incoming.select("year", "key_bucket").distinct().collect()
-            ]
+            touched = [f"{r[0]}:{r[1]}" for r in rows.select("year", "key_bucket").distinct().collect()]
             if not touched:
                 return
-            merged = incoming
             if path_exists(spark, self.table_path):
                 part = F.concat_ws(":", F.col("year"), F.col("key_bucket"))
                 current = spark.read.parquet(self.table_path).where(part.isin(touched))
-                merged = latest_per_key(
-                    current.unionByName(incoming, allowMissingColumns=True), FACT_KEY, REVISION_ORDER
-                )
+                rows = current.unionByName(rows, allowMissingColumns=True)
+            merged = latest_per_key(rows, DEALT_KEY, REVISION_ORDER, DEALT_BY)
             merged.write.mode("overwrite").parquet(staged)
         (
             spark.read.parquet(staged)

@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from awardlens.operators.revisions import latest_per_key
 from awardlens.plans.facts import current_facts
 from awardlens.sources.lines import parse_extract_lines
+from awardlens.streaming import upserts
 from awardlens.streaming.lines import LINE_SCHEMA, ingest_lines, line_stream
 from awardlens.streaming.upserts import completions_stream, upsert_completions
 
@@ -63,6 +65,16 @@ def test_upserts_keep_the_latest_revision_in_any_order(spark, scratch):
     assert got == want == [(1, "11.0701", 6), (2, "14.0901", 4)]
 
 
+def test_a_batch_is_merged_in_one_shuffle(spark, scratch, monkeypatch):
+    merges = []
+    monkeypatch.setattr(upserts, "latest_per_key", lambda *a: merges.append(1) or latest_per_key(*a))
+    store = upserts.UpsertStore(spark, scratch, 4)
+    for number, counts in enumerate([(6, 3), (5, 4)]):
+        store.process_batch(_rows(spark).where(F.col("CTOTALT").isin(*counts)), number)
+    assert len(merges) == 2
+    assert sorted((r.UNITID, r.CTOTALT) for r in store.table().collect()) == [(1, 6), (2, 4)]
+
+
 def test_nothing_is_lost_when_progress_starts_anew_over_the_same_tables(spark, scratch):
     rows = _rows(spark)
     landing, again, root = (os.path.join(scratch, p) for p in ("landing", "again", "store"))
