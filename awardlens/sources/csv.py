@@ -25,6 +25,12 @@ COUNTS_TYPES: dict[str, T.DataType] = {"UNITID": T.LongType(), "MAJORNUM": T.Int
 }
 
 
+def data_set_name(path: str) -> Column:
+    """Base name of a file, or of the folder that a part file lies in; cheap, as it is found anew for each row."""
+    name, folder = F.substring_index(path, "/", -1), F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return F.when(name.startswith("part-"), folder).otherwise(name)
+
+
 def read_counts(spark: SparkSession, paths: Sequence[str], *, tag_year: bool = True) -> DataFrame:
     """Yearly completions CSV files stacked by column name, with declared types and ``year`` from the name.
 
@@ -40,15 +46,14 @@ def read_counts(spark: SparkSession, paths: Sequence[str], *, tag_year: bool = T
         layouts.setdefault(tuple(reader().csv(path).columns), []).append(path)
 
     def typed(name: str) -> Column:
-        cell, clean = F.nullif(F.col(f"`{name}`"), F.lit("")), name.lstrip("\ufeff").strip()
-        return (cell.try_cast(COUNTS_TYPES[clean]) if clean in COUNTS_TYPES else cell).alias(clean)
+        cell, clean = F.col(f"`{name}`"), name.lstrip("\ufeff").strip()
+        return (cell.try_cast(COUNTS_TYPES[clean]) if clean in COUNTS_TYPES else F.nullif(cell, F.lit(""))).alias(clean)
 
     parts = []
     for names, group in layouts.items():
         schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
         rows = reader().schema(schema).option("enforceSchema", False).csv(group)
-        source = F.regexp_extract("_metadata.file_path", r"([^/]+)(/part-[^/]+)?$", 1).alias("source_file")
-        parts.append(rows.select(*[typed(n) for n in names], source))
+        parts.append(rows.select(*[typed(n) for n in names], data_set_name("_metadata.file_path").alias("source_file")))
     out = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
     return out.withColumn("year", year_from_name("source_file")) if tag_year else out
 

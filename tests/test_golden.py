@@ -125,3 +125,17 @@ def test_missing_cell_can_make_the_total_missing(golden, spark):
     keep = {(r.award, r.variable): r.var_total for r in composition(holed, codes, book, [2019], skip_nulls=False).collect()}
     assert skip[("05", "CBKAAT")] == 14 and keep[("05", "CBKAAT")] is None
     assert keep[("05", "CWHITT")] == 70
+
+
+def test_part_files_take_the_year_of_their_folder_without_a_search_in_each_row(spark, scratch):
+    folder = os.path.join(scratch, "c2021_a.csv")
+    os.mkdir(folder)
+    with open(os.path.join(folder, "part-00000.csv"), "w") as fh:
+        fh.write('UNITID,AWLEVEL,CTOTALT\n7,05,\n8," 5",""\n')
+    rows = read_counts(spark, [folder])
+    assert sorted(map(tuple, rows.select("UNITID", "AWLEVEL", "CTOTALT", "source_file", "year").collect())) == [
+        (7, "05", None, "c2021_a.csv", 2021),
+        (8, " 5", None, "c2021_a.csv", 2021),
+    ]
+    plan = read_counts(spark, [folder], tag_year=False)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan
