@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import zipfile
 
-from awardlens.sources.archives import read_archive_lines
+from awardlens.sources.archives import load_archives, read_archive_lines
 from awardlens.sources.lines import parse_extract_lines
 from awardlens.sources.workbooks import read_code_books, read_workbooks
 
@@ -23,6 +23,16 @@ def test_archive_member_lines_are_parsed_by_header(spark, scratch):
     assert rows == {1: (2021, "11.0701", "5", 4), 2: (2021, "14.0901", "17", 2)}
 
 
+def test_archives_are_loaded_with_stored_headers(spark, scratch):
+    with zipfile.ZipFile(os.path.join(scratch, "C2021_A.zip"), "w") as z:
+        z.writestr("c2021_a.csv", CSV + "3,14.0901,1,7,R,,2\r\nbroken\r\n")
+    rows, bad = load_archives(spark, scratch, os.path.join(scratch, "loaded"))
+    got = rows.select("UNITID", "year", "AWLEVEL", "CTOTALT", "CBKAAT")
+    assert sorted(map(tuple, got.collect())) == [(1, 2021, "5", 4, 1), (2, 2021, "17", 2, 0), (3, 2021, "7", None, 2)]
+    assert [(r.line_number, r.reason) for r in bad.collect()] == [(5, "field_count")]
+    assert any("file-headers" in name for name in rows.inputFiles())
+
+
 def _workbook(path: str) -> None:
     book = (
         '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
