@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from awardlens.functions.codes import canonical_award
 from awardlens.functions.vocab import ALL_FIELDS_CIP, RACE_CODES, RACE_NAMES, race_count_columns, race_total_columns
 from awardlens.operators.joins import lookup
-from awardlens.plans.facts import FACT_KEY, REVISION_ORDER, current_facts, with_canonical_codes
+from awardlens.operators.revisions import latest_per_key
+from awardlens.plans.facts import DEALT_BY, DEALT_KEY, FACT_KEY, REVISION_ORDER, current_facts, with_canonical_codes
 from awardlens.plans.keys import award_key, award_labels_by_code
 from awardlens.plans.sql_common import AWARD_KEY_CTE, CURRENT_FACTS_CTE, pad2_sql
 from awardlens.sources.tables import load_tables
@@ -48,8 +49,8 @@ def total_broken() -> Column:
     return all_present & (F.col("CTOTALT") != race_sum())
 
 
-def sex_split_mismatches(facts: DataFrame) -> DataFrame:
-    """One row per fact and race whose total disagrees with men + women (cells with a NULL are skipped)."""
+def broken_sex_splits() -> Column:
+    """The race cells of a row whose total disagrees with men + women (cells with a NULL are skipped)."""
     cells = F.array(
         *[
             F.struct(
@@ -61,14 +62,31 @@ def sex_split_mismatches(facts: DataFrame) -> DataFrame:
             for r in RACE_CODES
         ]
     )
-    broken = F.filter(
+    return F.filter(
         cells, lambda x: x["t"].isNotNull() & x["m"].isNotNull() & x["w"].isNotNull() & (x["t"] != x["m"] + x["w"])
     )
-    flagged = facts.where(F.size(broken) > 0)
-    out = flagged.select(*FACT_KEY, F.inline(broken))
+
+
+def _listed(checked: DataFrame) -> DataFrame:
+    out = checked.where(F.size("_broken") > 0).select(*FACT_KEY, F.inline("_broken"))
     return out.select(*FACT_KEY, "race", "t", "m", "w", (F.col("t") - F.col("m") - F.col("w")).alias("diff"))
 
 
+def sex_split_mismatches(facts: DataFrame) -> DataFrame:
+    """One row per fact and race whose total disagrees with men + women (cells with a NULL are skipped)."""
+    return _listed(facts.withColumn("_broken", broken_sex_splits()))
+
+
+def current_sex_split_mismatches(completions: DataFrame) -> DataFrame:
+    """``sex_split_mismatches`` of the current facts, from all releases.
+
+    Each release is checked before the latest one is found, so rows are sorted with their few broken cells only, not
+    with all their counts.
+    """
+    checked = with_canonical_codes(completions).select(*FACT_KEY, *REVISION_ORDER, broken_sex_splits().alias("_broken"))
+    return _listed(latest_per_key(checked, DEALT_KEY, REVISION_ORDER, DEALT_BY))
+
+
 def race_total_mismatches(facts: DataFrame) -> DataFrame:
     """Facts whose all-races total differs from the sum of the nine race totals (all present)."""
     return facts.where(total_broken()).select(
@@ -201,7 +219,7 @@ def award_levels_present(completions: DataFrame, frequencies: DataFrame) -> Data
 
 
 def run_sex_split_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    return sex_split_mismatches(current_facts(load_tables(spark, folder).completions))
+    return current_sex_split_mismatches(load_tables(spark, folder).completions)
 
 
 def run_race_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:

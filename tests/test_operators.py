@@ -5,13 +5,16 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from awardlens.functions.vocab import race_count_columns
 from awardlens.operators.aggregate import share_within, six_number_summary, total
 from awardlens.operators.joins import keep_codes, lookup
 from awardlens.operators.reshape import matching_columns, to_long, to_matrix, transpose_matrix
 from awardlens.operators.revisions import latest_per_key
 from awardlens.operators.sampling import draw_without_replacement, rarefy, rarefy_by_hash
 from awardlens.operators.segments import allocate_cells, fill_segments, stack_segments
+from awardlens.plans.quality import current_sex_split_mismatches
 
 
 def test_six_number_summary_interpolates(spark):
@@ -107,6 +110,20 @@ def test_revisions_are_sorted_once_after_they_are_dealt(spark):
     assert sorted(map(tuple, latest.collect())) == [(1, 2, 20), (1, 3, 5)]
 
 
+def test_sex_splits_are_checked_before_revisions_are_sorted(spark):
+    releases = spark.createDataFrame(
+        [(1, 1, 5, 2, 2), (1, 2, 5, 3, 2), (2, 1, 5, 3, 2), (2, 2, 5, 1, 2), (3, 1, 5, None, 2)],
+        "UNITID long, at long, CBKAAT long, CBKAAM long, CBKAAW long",
+    )
+    others = {c: F.lit(None).cast("long") for c in race_count_columns() if not c.startswith("CBKAA")}
+    codes = {"CIPCODE": F.lit("11.0701"), "AWLEVEL": F.lit("5"), "MAJORNUM": F.lit(1), "year": F.lit(2020)}
+    named = {"source_file": F.lit("c2020_a.csv"), "extracted_at": F.timestamp_seconds("at")}
+    listed = current_sex_split_mismatches(releases.withColumns(others | codes | named))
+    assert [(r.UNITID, r.t, r.m, r.w, r["diff"]) for r in listed.collect()] == [(2, 5, 1, 2, 2)]
+    plan = listed._jdf.queryExecution().optimizedPlan().toString()
+    assert "CBKAAM" not in plan.split("RepartitionByExpression")[0]
+
+
 def test_rarefy_contract(spark):
     counts = spark.createDataFrame(
         [("g1", "a", 60), ("g1", "b", 40), ("g1", "c", 0), ("g2", "a", 3), ("g2", "b", 2)],
